@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.bins import round_widths
 from orderlens.operators import cycles
+from orderlens.operators.approx import approx_quantiles
 from orderlens.operators.chart_data import histogram
 from orderlens.operators.sales import category_lines
 from orderlens.sources.client import preview
@@ -234,3 +235,17 @@ REPEAT_CUSTOMER_SHARE_SQL = _repeat_share_sql("p.brand", "JOIN products p ON ol.
 REPEAT_CUSTOMER_SHARE_BY_CATEGORY_SQL = _repeat_share_sql(
     "c.category_name",
     "JOIN products p ON ol.product_id = p.product_id JOIN categories c ON p.category_id = c.category_id")
+
+
+# Quantiles reported for the gap distribution.
+GAP_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the shop order gaps.
+
+    The quantile summaries merge across partitions; the rank error is at most one
+    ten-thousandth of the number of gaps.
+    """
+    return approx_quantiles(order_gaps(spark, data_dir), "days_since_prev_order", GAP_QUANTILES,
+                            accuracy=10_000, out="gap_days")

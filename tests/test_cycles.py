@@ -83,3 +83,17 @@ def test_jobs_match_sql(spark, folder, name):
 def test_preview_rows_order(spark):
     df = jobs.preview_rows(spark, data_dir("odd"))
     assert_matches_sql(df, jobs.PREVIEW_ROWS_SQL, data_dir("odd"), ordered=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_gap_quantiles_within_rank_error(spark, folder):
+    from tests.conftest import duck
+    got = [(r.quantile, r.gap_days) for r in jobs.approx_gap_quantiles(spark, data_dir(folder)).collect()]
+    gaps = sorted(v for (v,) in duck(data_dir(folder)).sql(
+        f"SELECT days_since_prev_order FROM ({jobs.ORDER_GAPS_SQL}) g").fetchall())
+    n = len(gaps)
+    assert [q for q, _ in got] == [0.5, 0.9, 0.99]
+    assert [v for _, v in got] == sorted(v for _, v in got)
+    for q, v in got:
+        ranks = [i + 1 for i, g in enumerate(gaps) if g == v]
+        assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n
