@@ -30,11 +30,22 @@ def floor_div(x: Column, w: Column) -> Column:
 
 
 def bin_width(lo: Column, hi: Column, nbins: int) -> Column:
-    """The smallest round width giving at most ``nbins`` bins over ``[lo, hi]``."""
+    """The smallest round width giving at most ``nbins`` bins over ``[lo, hi]``.
+
+    Any width ``w`` with ``(hi - lo) / w >= nbins`` gives too many bins and any
+    ``w >= (hi - lo) / (nbins - 1)`` gives few enough, so the answer lies between
+    ``(hi - lo) / nbins`` and about twice that.  Only the round widths of the powers of
+    ten around that estimate are tested (one power either side, for rounding of the
+    logarithm), which keeps the expression small.
+    """
     if nbins < 2:
         raise ValueError("nbins must be at least 2")
-    choices = [
-        F.when(floor_div(hi, F.lit(w)) - floor_div(lo, F.lit(w)) + 1 <= nbins, F.lit(w))
-        for w in round_widths()
-    ]
+    estimate = F.greatest((hi - lo).cast("double") / F.lit(float(nbins)), F.lit(1.0))
+    exponent = F.floor(F.log10(estimate)).cast("int")
+    choices = []
+    for step in (-1, 0, 1, 2):
+        power = F.pow(F.lit(10.0), F.greatest(exponent + step, F.lit(0))).cast("bigint")
+        for m in ROUND_MANTISSAS:
+            w = power * m
+            choices.append(F.when(floor_div(hi, w) - floor_div(lo, w) + 1 <= nbins, w))
     return F.coalesce(*choices).cast("bigint")

@@ -18,25 +18,29 @@ from orderlens.functions.bins import bin_width, floor_div
 def histogram(df: DataFrame, column: str, nbins: int) -> DataFrame:
     """Counts of a whole-number column in round-width bins, empty inner bins included.
 
-    The width follows :func:`orderlens.functions.bins.bin_width`.  The one-row min/max
-    statistics reach the bin expression as a scalar subquery, so the values are read in
-    two passes without collecting anything.  NULLs are skipped; no values gives no rows.
+    The width follows :func:`orderlens.functions.bins.bin_width`.  The input is first
+    reduced to one row per distinct value with its count (partially aggregated before
+    the shuffle) and that table is checkpointed to ``spark.checkpoint.dir``, so the
+    possibly expensive input is computed once; the min/max statistics, the bin counts and
+    the list of bins are all taken from it.  The width reaches the bin expression as a
+    scalar subquery.  NULLs are skipped; no values gives no rows.
     Output: ``bin_start, bin_end, row_count`` (bigint).
     """
     values = df.select(F.col(column).cast("bigint").alias("_v")).where(F.col("_v").isNotNull())
-    stats = values.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    freq = values.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    stats = freq.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     stats = stats.where(F.col("_lo").isNotNull()).select(
         "_lo", "_hi", bin_width(F.col("_lo"), F.col("_hi"), nbins).alias("_w"))
     width = stats.select("_w").scalar()
-    counts = (values.groupBy(floor_div(F.col("_v"), width).alias("_bin"))
-              .agg(F.count(F.lit(1)).alias("row_count")))
+    counts = (freq.groupBy(floor_div(F.col("_v"), width).alias("_bin"))
+              .agg(F.sum("_n").alias("row_count")))
     bins = stats.select(F.explode(F.sequence(floor_div(F.col("_lo"), F.col("_w")),
                                              floor_div(F.col("_hi"), F.col("_w")))).alias("_bin"),
                         "_w")
     return (bins.join(counts, "_bin", "left")
             .select((F.col("_bin") * F.col("_w")).alias("bin_start"),
                     ((F.col("_bin") + 1) * F.col("_w")).alias("bin_end"),
-                    F.coalesce(F.col("row_count"), F.lit(0)).alias("row_count")))
+                    F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")))
 
 
 def hierarchy_totals(df: DataFrame, path: Sequence[str], value: str, root: str = "total",

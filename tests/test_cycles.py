@@ -97,3 +97,29 @@ def test_gap_quantiles_within_rank_error(spark, folder):
     for q, v in got:
         ranks = [i + 1 for i, g in enumerate(gaps) if g == v]
         assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n
+
+
+def test_bin_width_is_smallest_round_width(spark):
+    from pyspark.sql import functions as F
+    from orderlens.functions.bins import bin_width, round_widths
+
+    def brute(lo, hi, nbins):
+        return next(w for w in round_widths() if hi // w - lo // w + 1 <= nbins)
+
+    cases = [(0, 0, 10), (0, 9, 10), (0, 10, 10), (3, 12, 10), (-7, 5, 2), (1, 1000, 100),
+             (0, 999, 100), (0, 1000, 100), (5, 12345, 10), (0, 10 ** 15, 100), (-250, 250, 3),
+             (17, 18, 2), (0, 199, 100), (0, 200, 100)]
+    df = spark.createDataFrame(cases, "lo bigint, hi bigint, n int")
+    ns = sorted({c[2] for c in cases})
+    rows = df.select(*[bin_width(F.col("lo"), F.col("hi"), n).alias(f"w{n}") for n in ns]).collect()
+    for (lo, hi, n), row in zip(cases, rows):
+        assert row[f"w{n}"] == brute(lo, hi, n), (lo, hi, n)
+
+
+def test_histogram_edge_cases(spark):
+    from orderlens.operators.chart_data import histogram
+    df = spark.createDataFrame([(3,), (4,), (0,), (20,), (None,)], "g int")
+    rows = [tuple(r) for r in histogram(df, "g", 10).orderBy("bin_start").collect()]
+    assert rows == [(0, 5, 3), (5, 10, 0), (10, 15, 0), (15, 20, 0), (20, 25, 1)]
+    assert histogram(df.where("g is null"), "g", 10).count() == 0
+    assert [tuple(r) for r in histogram(df.where("g = 4"), "g", 10).collect()] == [(4, 5, 1)]
