@@ -93,6 +93,24 @@ def order_gaps(orders: DataFrame, key: str = "customer_id", date: str = "order_d
     return gaps_from_days(firsts, others, out)
 
 
+def previous_order_dates(orders: DataFrame, key: str = "customer_id", date: str = "order_date",
+                         order_id: str = "order_id", out: str = "prev_order_date") -> DataFrame:
+    """Every order row with the date of the customer's previous row (NULL for the first).
+
+    Same result as ``lag(date)`` over the customer's rows ordered by date then order id,
+    without ordering a customer's rows in one task: the first row of a day follows the
+    previous order day, every other row of the day (identical copies included) follows
+    a row of the same day.  Output: ``order_id, <key>, <date>, <out>``.
+    """
+    firsts, others = customer_days(orders, key, F.col(date), ties=[order_id])
+    first_prev = F.concat(F.array(F.col(_PREV)),
+                          F.array_repeat(F.col(_DAY), (F.col(_COPIES) - 1).cast("int")))
+    a = firsts.select(order_id, key, F.col(_DAY).alias(date), F.explode(first_prev).alias(out))
+    b = others.select(order_id, key, F.col(_DAY).alias(date),
+                      F.explode(F.array_repeat(F.col(_DAY), F.col(_COPIES).cast("int"))).alias(out))
+    return a.unionByName(b)
+
+
 def timed_order_gaps(orders: DataFrame, key: str = "user_id", time: str = "order_time",
                      order_id: str = "order_id") -> DataFrame:
     """Calendar days between consecutive orders of a user ordered by timestamp.

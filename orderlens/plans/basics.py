@@ -7,10 +7,11 @@ over views named after the tables; the test suite compares both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import calendar_day, date_lit, days_between
+from orderlens.operators import cycles
 from orderlens.operators.sales import MONEY, category_lines
 from orderlens.sources.tables import OrderTables, scan_shop_orders
 
@@ -118,13 +119,10 @@ def group_by_expr(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop order row with the customer's previous order date (NULL on the first).
 
-    Unlike the gap jobs this keeps every row with its own predecessor, so the lag runs
-    over the customer's rows; adaptive execution splits skewed partitions of the shuffle,
-    but one customer's rows are ordered in one task.
+    Computed from per-day rows (see :func:`orderlens.operators.cycles.previous_order_dates`)
+    so that a customer with a large share of all orders is not ordered in one task.
     """
-    orders = scan_shop_orders_job(spark, data_dir)
-    w = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
-    return orders.withColumn("prev_order_date", F.lag("order_date").over(w))
+    return cycles.previous_order_dates(scan_shop_orders_job(spark, data_dir))
 
 
 def window_first_value(spark: SparkSession, data_dir: str) -> DataFrame:

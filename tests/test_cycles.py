@@ -123,3 +123,12 @@ def test_histogram_edge_cases(spark):
     assert rows == [(0, 5, 3), (5, 10, 0), (10, 15, 0), (15, 20, 0), (20, 25, 1)]
     assert histogram(df.where("g is null"), "g", 10).count() == 0
     assert [tuple(r) for r in histogram(df.where("g = 4"), "g", 10).collect()] == [(4, 5, 1)]
+
+
+def test_previous_order_dates_equal_row_lag(spark):
+    from pyspark.sql import Window, functions as F
+    df = orders_frame(spark, EDGE_ORDERS)
+    got = cycles.previous_order_dates(df).collect()
+    w = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
+    expected = df.withColumn("prev_order_date", F.lag("order_date").over(w)).collect()
+    assert_rows_equal([tuple(r) for r in got], [tuple(r) for r in expected])
