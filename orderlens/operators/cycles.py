@@ -9,9 +9,9 @@ a shared walk-in account can hold a large share of all orders, so that task woul
 all.  Instead the work is split by day:
 
 1. rows are hash-partitioned by ``(customer, day)`` -- the only full-size shuffle -- and
-   identical rows are counted once with a copy count;
-2. within a customer-day only the first row (smallest tie-break) can have a non-zero gap;
-   every other row of that day has gap 0;
+   numbered within each customer-day by the tie-break columns;
+2. within a customer-day only the first row can have a non-zero gap; every other row of
+   that day, identical copies of the first included, has gap 0;
 3. the first rows, one per customer-day, take ``lag(day)`` over the customer.  A
    customer has at most one such row per calendar day, so this window stays small however
    many orders the customer places.
@@ -31,7 +31,7 @@ from orderlens.functions.numbers import int_div
 
 _DAY = "_day"
 _COPIES = "_copies"
-_FIRST = "_first"
+_RANK = "_rank"
 _PREV = "_prev_day"
 
 
@@ -43,32 +43,40 @@ def customer_days(orders: DataFrame, key: str, day: str | Column, ties: Sequence
                   keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Split order rows into first-of-day rows (with the previous day) and the rest.
 
-    Returns ``(firsts, others)``.  Both have ``key``, ``_day``, the tie-break columns,
-    ``keep`` columns and ``_copies`` (how many identical rows were read).  ``firsts`` has
-    one row per customer-day and ``_prev_day``, the customer's previous order day or NULL
-    on the first day.  A NULL ``key`` is one customer of its own, as in ``GROUP BY``.
+    Returns ``(firsts, others)``, both with ``key``, ``_day``, the tie-break columns and
+    ``keep`` columns.  ``firsts`` has exactly one row per customer-day -- the first by the
+    tie-break columns; of identical rows only one -- and ``_prev_day``, the customer's
+    previous order day or NULL on the first day.  ``others`` has every other row.
+    A NULL ``key`` is one customer of its own, as in ``GROUP BY``.
     """
     cols = list(dict.fromkeys([key, *ties, *keep]))
-    rows = orders.select(*cols, _day_expr(day).alias(_DAY))
-    copies = (rows.repartition(key, _DAY)
-              .groupBy(key, _DAY, *[c for c in cols if c != key])
-              .agg(F.count(F.lit(1)).alias(_COPIES)))
-    tie = F.struct(*[F.col(c) for c in ties])
-    ranked = copies.withColumn(_FIRST, F.min(tie).over(Window.partitionBy(key, _DAY)))
-    is_first = tie == F.col(_FIRST)
-    firsts = (ranked.where(is_first).drop(_FIRST)
+    rows = orders.select(*cols, _day_expr(day).alias(_DAY)).repartition(key, _DAY)
+    ranked = rows.withColumn(_RANK, F.row_number().over(Window.partitionBy(key, _DAY).orderBy(*ties)))
+    firsts = (ranked.where(F.col(_RANK) == 1).drop(_RANK)
               .withColumn(_PREV, F.lag(_DAY).over(Window.partitionBy(key).orderBy(_DAY))))
-    others = ranked.where(~is_first).drop(_FIRST)
+    others = ranked.where(F.col(_RANK) > 1).drop(_RANK)
     return firsts, others
 
 
-def gaps_from_days(firsts: DataFrame, others: DataFrame, out_cols: Sequence[str],
+def gaps_from_days(firsts: DataFrame, others: DataFrame, out_cols: Sequence,
                    gap_col: str = "days_since_prev_order") -> DataFrame:
-    """Expand first-of-day and other rows back to one row per order row with its gap.
+    """One row per order row with its gap, from :func:`customer_days` rows.
 
-    A first-of-day row gets the gap to the previous day once (none on the customer's first
-    day, which has no predecessor); its identical copies and every other row of the day
-    get gap 0.
+    A first-of-day row gets the gap to the previous day (a customer's very first row has
+    no predecessor and no row); every other row of the day gets 0.
+    """
+    a = (firsts.where(F.col(_PREV).isNotNull())
+         .select(*out_cols, days_between(F.col(_DAY), F.col(_PREV)).alias(gap_col)))
+    b = others.select(*out_cols, F.lit(0).alias(gap_col))
+    return a.unionByName(b)
+
+
+def gaps_from_counted_days(firsts: DataFrame, others: DataFrame, out_cols: Sequence[str],
+                           gap_col: str = "days_since_prev_order") -> DataFrame:
+    """As :func:`gaps_from_days` for rows stored once with a ``_copies`` count.
+
+    The first-of-day row gets the gap once (none on the customer's first day); its
+    identical copies and every other row of the day get gap 0.
     """
     gap = days_between(F.col(_DAY), F.col(_PREV))
     first_gaps = F.concat(
@@ -103,11 +111,8 @@ def previous_order_dates(orders: DataFrame, key: str = "customer_id", date: str
     a row of the same day.  Output: ``order_id, <key>, <date>, <out>``.
     """
     firsts, others = customer_days(orders, key, F.col(date), ties=[order_id])
-    first_prev = F.concat(F.array(F.col(_PREV)),
-                          F.array_repeat(F.col(_DAY), (F.col(_COPIES) - 1).cast("int")))
-    a = firsts.select(order_id, key, F.col(_DAY).alias(date), F.explode(first_prev).alias(out))
-    b = others.select(order_id, key, F.col(_DAY).alias(date),
-                      F.explode(F.array_repeat(F.col(_DAY), F.col(_COPIES).cast("int"))).alias(out))
+    a = firsts.select(order_id, key, F.col(_DAY).alias(date), F.col(_PREV).alias(out))
+    b = others.select(order_id, key, F.col(_DAY).alias(date), F.col(_DAY).alias(out))
     return a.unionByName(b)
 
 
@@ -175,10 +180,10 @@ def customer_order_profile(orders: DataFrame, key: str = "customer_id", date: st
     """
     firsts, others = customer_days(orders, key, F.col(date), ties=[order_id])
     day_gap = days_between(F.col(_DAY), F.col(_PREV))
-    rows = firsts.select(key, _DAY, _COPIES, day_gap.alias("_gap"), F.lit(1).alias("_days")).unionByName(
-        others.select(key, _DAY, _COPIES, F.lit(None).cast("int").alias("_gap"), F.lit(0).alias("_days")))
+    rows = firsts.select(key, _DAY, day_gap.alias("_gap"), F.lit(1).alias("_days")).unionByName(
+        others.select(key, _DAY, F.lit(None).cast("int").alias("_gap"), F.lit(0).alias("_days")))
     per = rows.groupBy(key).agg(
-        F.sum(_COPIES).alias("cnt_order"), F.min(_DAY).alias("first_order_date"),
+        F.count(F.lit(1)).alias("cnt_order"), F.min(_DAY).alias("first_order_date"),
         F.max(_DAY).alias("last_order_date"), F.max("_gap").alias("_max_day_gap"),
         F.sum("_days").alias("_n_days"))
     cnt = F.col("cnt_order")

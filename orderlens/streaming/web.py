@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.dates import as_date, calendar_day, days_between
-from orderlens.operators.cycles import gaps_from_days
+from orderlens.operators.cycles import gaps_from_counted_days
 from orderlens.operators.sales import MONEY, RUNNING_MONEY
 from orderlens.streaming.store import TableStore
 
@@ -168,7 +168,7 @@ def read_order_gaps(spark, store_root: str) -> DataFrame:
     is_first = (F.col("order_time") == F.col("_first_time")) & (F.col("order_id") == F.col("_first_id"))
     firsts = joined.where(is_first).withColumnRenamed("_prev_day", "_prev_day")
     others = joined.where(~is_first)
-    return gaps_from_days(firsts, others, ["order_id", "user_id", "order_time"])
+    return gaps_from_counted_days(firsts, others, ["order_id", "user_id", "order_time"])
 
 
 # --- RFM metrics ----------------------------------------------------------------------
