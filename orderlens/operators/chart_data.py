@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.bins import bin_width, floor_div
+from orderlens.session import write_and_read_back
 
 
 def histogram(df: DataFrame, column: str, nbins: int) -> DataFrame:
@@ -20,14 +21,14 @@ def histogram(df: DataFrame, column: str, nbins: int) -> DataFrame:
 
     The width follows :func:`orderlens.functions.bins.bin_width`.  The input is first
     reduced to one row per distinct value with its count (partially aggregated before
-    the shuffle) and that table is checkpointed to ``spark.checkpoint.dir``, so the
+    the shuffle) and that table is written once below ``spark.checkpoint.dir``, so the
     possibly expensive input is computed once; the min/max statistics, the bin counts and
     the list of bins are all taken from it.  The width reaches the bin expression as a
     scalar subquery.  NULLs are skipped; no values gives no rows.
     Output: ``bin_start, bin_end, row_count`` (bigint).
     """
     values = df.select(F.col(column).cast("bigint").alias("_v")).where(F.col("_v").isNotNull())
-    freq = values.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    freq = write_and_read_back(values.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")), "histogram-values")
     stats = freq.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     stats = stats.where(F.col("_lo").isNotNull()).select(
         "_lo", "_hi", bin_width(F.col("_lo"), F.col("_hi"), nbins).alias("_w"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "orderlens",
@@ -40,3 +40,18 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; stateful jobs need a shared folder")
     return path.rstrip("/")
+
+
+def write_and_read_back(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder below ``spark.checkpoint.dir`` and read it back.
+
+    Cuts the lineage after one computation: later readers of the result, however many,
+    read the written files instead of recomputing ``df``, and a lost executor does not
+    force a recomputation.  The folder name is unique to this call.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{shared_checkpoint_dir(spark)}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
