@@ -63,12 +63,7 @@ def hierarchy_totals(df: DataFrame, path: Sequence[str], value: str, root: str =
     depth = (F.lit(n) - F.bit_count(F.col("_gid"))).cast("int")
     labels = [F.coalesce(F.col(c).cast("string"), F.lit(null_label)) for c in path]
     present = [depth > i for i in range(n)]
-
-    def joined(levels: int):
-        parts = [F.lit(root)] + [F.when(present[i] & F.lit(i < levels), labels[i]) for i in range(n)]
-        return F.concat_ws("/", *parts)
-
-    node_id = joined(n)
+    node_id = F.concat_ws("/", F.lit(root), *[F.when(present[i], labels[i]) for i in range(n)])
     parent = None
     label = F.lit(root)
     for d in range(1, n + 1):
