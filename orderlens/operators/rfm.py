@@ -254,3 +254,29 @@ def kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7, user: str = "
     return model.transform(feats).select(user, "recency", "freq", "money",
                                          F.col("segment").cast("int"))
 
+
+
+def band_fit(metrics: DataFrame, bands: GradeBands = DEFAULT_BANDS) -> DataFrame:
+    """Where each metric's values fall against the bands: users per metric and position.
+
+    Positions are the grade of the band holding the value, ``below`` the lowest band,
+    ``above`` the highest, ``between`` two bands, or ``missing`` for NULL.  Many users
+    outside every band mean the bands no longer fit the data.
+    Output: ``metric, position, users``.
+    """
+    def position(value: Column, metric_bands: Sequence[Band]) -> Column:
+        lows = min(b.low for b in metric_bands)
+        highs = max(b.high for b in metric_bands)
+        graded = band_grade(value, metric_bands)
+        return (F.when(value.isNull(), F.lit("missing"))
+                .when(graded.isNotNull(), graded)
+                .when(value < F.lit(lows), F.lit("below"))
+                .when(value > F.lit(highs), F.lit("above"))
+                .otherwise(F.lit("between")))
+
+    tagged = metrics.select(
+        position(F.col("recency"), bands.recency).alias("recency"),
+        position(F.col("freq"), bands.frequency).alias("freq"),
+        position(F.col("money"), bands.money).alias("money"))
+    long = tagged.unpivot([], ["recency", "freq", "money"], "metric", "position")
+    return long.groupBy("metric", "position").agg(F.count(F.lit(1)).alias("users"))

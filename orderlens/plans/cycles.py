@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.bins import round_widths
-from orderlens.operators import cycles
+from orderlens.operators import cycles, retention
 from orderlens.operators.approx import approx_quantiles
 from orderlens.operators.chart_data import histogram
 from orderlens.operators.sales import category_lines
@@ -249,3 +249,39 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return approx_quantiles(order_gaps(spark, data_dir), "days_since_prev_order", GAP_QUANTILES,
                             accuracy=10_000, out="gap_days")
+
+
+def returning_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: shop buyers and the share who had already ordered in an earlier month."""
+    return retention.returning_buyers(scan_shop_orders(OrderTables(spark, data_dir).shop_orders))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop customers of each first-order month still ordering n months later."""
+    return retention.cohort_retention(scan_shop_orders(OrderTables(spark, data_dir).shop_orders))
+
+
+_CUSTOMER_MONTHS = """
+WITH cm AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month_day
+            FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT customer_id, min(month_day) AS first_month FROM cm GROUP BY 1),
+j AS (SELECT cm.customer_id, cm.month_day, f.first_month FROM cm JOIN f USING (customer_id))"""
+
+# Buyers per month and those who ordered in an earlier month.
+RETURNING_BUYERS_BY_MONTH_SQL = f"""{_CUSTOMER_MONTHS}
+SELECT month_day, count(*) AS buyers, count(*) FILTER (WHERE first_month < month_day) AS returning_buyers,
+       100.0 * count(*) FILTER (WHERE first_month < month_day) / count(*) AS returning_pct
+FROM j GROUP BY month_day
+"""
+
+# Active customers per first-order month and months since it.
+CUSTOMER_COHORT_RETENTION_SQL = f"""{_CUSTOMER_MONTHS},
+a AS (SELECT first_month AS cohort_month,
+             CAST((year(month_day) * 12 + month(month_day)) - (year(first_month) * 12 + month(first_month))
+                  AS INTEGER) AS months_since_first,
+             count(*) AS customers
+      FROM j GROUP BY 1, 2)
+SELECT a.cohort_month, a.months_since_first, a.customers, s.customers AS cohort_size,
+       100.0 * a.customers / s.customers AS retention_pct
+FROM a JOIN a s ON s.cohort_month = a.cohort_month AND s.months_since_first = 0
+"""

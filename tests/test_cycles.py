@@ -74,6 +74,7 @@ def test_customer_profile_cycle_not_above_max_gap(spark):
     "order_gap_histogram", "purchase_cycle_histogram", "filter_after_window",
     "web_order_gaps", "web_purchase_cycle", "web_order_gap_histogram",
     "repeat_customer_share", "repeat_customer_share_by_category",
+    "returning_buyers_by_month", "customer_cohort_retention",
 ])
 def test_jobs_match_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, data_dir(folder))
@@ -132,3 +133,14 @@ def test_previous_order_dates_equal_row_lag(spark):
     w = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
     expected = df.withColumn("prev_order_date", F.lag("order_date").over(w)).collect()
     assert_rows_equal([tuple(r) for r in got], [tuple(r) for r in expected])
+
+
+def test_returning_buyers_and_cohorts_on_edge_rows(spark):
+    from orderlens.operators import retention
+    df = orders_frame(spark, EDGE_ORDERS + [(12, "c2", D(2024, 3, 3)), (13, "c1", D(2024, 3, 9))])
+    got = {r.month_day: (r.buyers, r.returning_buyers) for r in retention.returning_buyers(df).collect()}
+    assert got == {D(2023, 12, 1): (1, 0), D(2024, 1, 1): (5, 1), D(2024, 3, 1): (2, 2)}
+    cohorts = {(r.cohort_month, r.months_since_first): (r.customers, r.cohort_size)
+               for r in retention.cohort_retention(df).collect()}
+    assert cohorts[(D(2024, 1, 1), 0)] == (4, 4) and cohorts[(D(2024, 1, 1), 2)] == (2, 4)
+    assert cohorts[(D(2023, 12, 1), 1)] == (1, 1)

@@ -69,7 +69,7 @@ def test_metrics_count_distinct_orders_and_repeated_lines(spark):
 @pytest.mark.parametrize("name", [
     "rfm_metrics", "rfm_grades", "rfm_total_grade", "rfm_segments", "rfm_treemap",
     "client_result_fetch", "predicate_in_and", "join_left_range", "rfm_monthly_snapshots",
-    "rfm_grade_migration",
+    "rfm_grade_migration", "rfm_band_fit",
 ])
 def test_jobs_match_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, data_dir(folder))
@@ -88,3 +88,10 @@ def test_kmeans_assigns_every_user_one_segment(spark):
     assert df.count() == metrics.count() == df.select("user_id").distinct().count()
     segs = {r.segment for r in df.select("segment").distinct().collect()}
     assert segs <= set(range(jobs.KMEANS_K)) and len(segs) > 1
+
+
+def test_band_fit_positions(spark):
+    got = {(r.metric, r.position): r.users for r in rfm.band_fit(edge_metrics(spark)).collect()}
+    assert got[("recency", "below")] == 1 and got[("money", "between")] == 1
+    assert got[("money", "above")] == 1
+    assert sum(v for (m, _), v in got.items() if m == "freq") == len(EDGE_USERS)
