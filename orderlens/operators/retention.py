@@ -7,7 +7,7 @@ per month -- and each customer's first order month, a per-customer minimum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_index, month_start
@@ -48,8 +48,10 @@ def cohort_retention(orders: DataFrame, key: str = "customer_id", date: str = "o
     offset = (month_index(F.col("month_day")) - month_index(F.col("first_month"))).cast("int")
     active = cm.groupBy(F.col("first_month").alias("cohort_month"), offset.alias("months_since_first")) \
         .agg(F.count(F.lit(1)).alias("customers"))
-    sizes = active.where(F.col("months_since_first") == 0).select(
-        "cohort_month", F.col("customers").alias("cohort_size"))
-    return active.join(sizes, "cohort_month").select(
+    # One row per cohort and offset, bounded by the calendar: the cohort size is read off
+    # the offset-0 row with a window instead of a self-join.
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
         "cohort_month", "months_since_first", "customers", "cohort_size",
         (F.col("customers") * 100.0 / F.col("cohort_size")).alias("retention_pct"))

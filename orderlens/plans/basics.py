@@ -88,11 +88,14 @@ def agg_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: exact distinct orders, joined line rows and revenue.
 
     Lines are reduced per (order, product) before the join, so the distinct count is a
-    count of per-order rows after the join: one shuffle by order id instead of the extra
-    shuffle of a distinct aggregate.
+    count of per-order rows after the join.  Line data is shuffled once, by order id;
+    only the per-product partial totals are shuffled again.
     """
     t = OrderTables(spark, data_dir)
-    per_order = (t.order_lines.groupBy("order_id", "product_id")
+    # Partitioned by order id once: the per-(order, product) totals and the join with the
+    # order headers then need no further shuffle of line data.
+    per_order = (t.order_lines.select("order_id", "product_id", "amount").repartition("order_id")
+                 .groupBy("order_id", "product_id")
                  .agg(F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_amount")))
     heads = t.shop_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_copies"))
     joined = per_order.join(heads, "order_id")

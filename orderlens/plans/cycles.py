@@ -14,7 +14,7 @@ from orderlens.functions.bins import round_widths
 from orderlens.operators import cycles, retention
 from orderlens.operators.approx import approx_quantiles
 from orderlens.operators.chart_data import histogram
-from orderlens.operators.sales import category_lines
+from orderlens.operators.sales import bounded_broadcast, category_lookup
 from orderlens.sources.client import preview
 from orderlens.sources.tables import OrderTables, scan_shop_orders
 
@@ -94,25 +94,34 @@ def web_order_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(web_order_gaps(spark, data_dir), "days_since_prev_order", GAP_BINS)
 
 
-def _shop_order_lines(t: OrderTables) -> DataFrame:
+def _orders_with_attribute(t: OrderTables, lookup: DataFrame, attribute: str) -> DataFrame:
+    """Shop order rows paired with each distinct ``attribute`` of their lines' products.
+
+    The product lookup is broadcast when bounded, so lines never shuffle by product id (a
+    single product can be on a large share of lines).  Lines are partitioned by order id
+    once; the per-order distinct attributes, the join with the order headers and the
+    per-(attribute, customer, order) grouping that follows all reuse that partitioning.
+    """
+    lines = (t.order_lines.select("order_id", "product_id")
+             .join(bounded_broadcast(lookup, 1_000_000), "product_id")
+             .repartition("order_id")
+             .groupBy("order_id", attribute).agg(F.count(F.lit(1)).alias("_lines")))
     heads = t.shop_orders.select("order_id", "customer_id", "order_date")
-    return heads.join(t.order_lines.select("order_id", "product_id"), "order_id")
+    return heads.join(lines, "order_id")
 
 
 def repeat_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product brand: buying customers, repeat customers, their share and mean cycle."""
     t = OrderTables(spark, data_dir)
-    brands = t.products.select("product_id", "brand")
-    rows = _shop_order_lines(t).join(brands, "product_id")
+    rows = _orders_with_attribute(t, t.products.select("product_id", "brand"), "brand")
     return cycles.repeat_customer_share(rows, by="brand")
 
 
 def repeat_customer_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product category: buying customers, repeat customers, their share and mean cycle."""
     t = OrderTables(spark, data_dir)
-    heads = t.shop_orders.select("order_id", "customer_id", "order_date")
-    lines = category_lines(t.order_lines.select("order_id", "product_id"), t.products, t.categories)
-    rows = heads.join(lines, "order_id")
+    lookup = category_lookup(t.products, t.categories).select("product_id", "category_name")
+    rows = _orders_with_attribute(t, lookup, "category_name")
     return cycles.repeat_customer_share(rows, by="category_name")
 
 
