@@ -121,7 +121,7 @@ def category_yoy_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_z_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, 1997 monthly revenue with year-to-date and twelve-row moving totals."""
     monthly = _category_monthly_all(spark, data_dir, "label").withColumnRenamed("month_day", "year_month")
-    return sales.z_chart(monthly, year=Z_YEAR, partition=["category_name"])
+    return sales.z_chart(monthly, year=Z_YEAR, partition=["category_name"]).drop("year")
 
 
 def window_moving_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +253,7 @@ WINDOW w AS (PARTITION BY category_name ORDER BY month_day
 """
 
 
-def _z_sql(source: str, where: str, moving: str, partition: str = "") -> str:
+def _z_sql(source: str, where: str, moving: str, partition: str = "", columns: str = "*") -> str:
     part = f"PARTITION BY {partition} " if partition else ""
     lead = f"{partition}, " if partition else ""
     return f"""
@@ -263,7 +263,7 @@ t AS (SELECT {lead}year_month, substring(year_month, 1, 4) AS year, sum_amount,
              AS DECIMAL(38,4)) AS acc_amount,
         CAST(sum(sum_amount) OVER ({part}{moving}) AS DECIMAL(38,4)) AS year_ma_amount
       FROM m)
-SELECT * FROM t WHERE {where}
+SELECT {columns} FROM t WHERE {where}
 """
 
 
@@ -301,7 +301,8 @@ FROM t WHERE prev_month_1year IS NOT NULL
 CATEGORY_Z_CHART_SQL = _z_sql(
     f"""SELECT c.category_name, strftime(o.order_date, '%Y%m') AS year_month,
                CAST(sum(l.amount) AS DECIMAL(28,4)) AS sum_amount {_CATEGORY_JOIN} GROUP BY 1, 2""",
-    "year = '1997'", _ROWS_12, partition="category_name")
+    "year = '1997'", _ROWS_12, partition="category_name",
+    columns="category_name, year_month, sum_amount, acc_amount, year_ma_amount")
 
 # Daily shop revenue with a twelve-row moving total.
 WINDOW_MOVING_SUM_SQL = """
