@@ -24,6 +24,7 @@ LATE_AFTER_DAY_END_HOURS = 48
 DAILY_TABLE, DAILY_SCHEMA = "daily_revenue", \
     "order_day date, order_rows bigint, revenue decimal(28,4)"
 LATE_TABLE, LATE_SCHEMA = "late_rows", "order_day date, late_rows bigint"
+EMITTED_TABLE, EMITTED_SCHEMA = "emitted_days", DAILY_SCHEMA
 
 ROWS_TABLE, ROWS_SCHEMA = "order_rows", \
     "user_id bigint, _day date, order_time timestamp_ntz, order_id bigint, _copies bigint"
@@ -47,10 +48,15 @@ def _add(a, b):
 
 # --- daily revenue with a 48-hour arrival rule ---------------------------------------
 
+def day_deadline(day) -> F.Column:
+    """Latest on-time arrival for orders of a day: 48 hours after the day ends."""
+    day_start = F.to_timestamp_ntz(F.date_format(day, "yyyy-MM-dd"))
+    return day_start + F.expr(f"INTERVAL {24 + LATE_AFTER_DAY_END_HOURS} HOURS")
+
+
 def arrival_deadline(time: str = "order_time") -> F.Column:
     """Latest on-time arrival for an order: 48 hours after the end of its calendar day."""
-    day_start = F.to_timestamp_ntz(F.date_format(calendar_day(time), "yyyy-MM-dd"))
-    return day_start + F.expr(f"INTERVAL {24 + LATE_AFTER_DAY_END_HOURS} HOURS")
+    return day_deadline(calendar_day(time))
 
 
 def start_daily_revenue_stream(orders_stream: DataFrame, line_totals: DataFrame, store_root: str,
@@ -60,8 +66,10 @@ def start_daily_revenue_stream(orders_stream: DataFrame, line_totals: DataFrame,
     A row counts for the calendar day of its ``order_time`` when its ``ingested_at`` is
     at most 48 hours after that day ends; later rows are counted per day in a side table
     instead.  Each day's ``order_rows`` counts order rows with a line once, ``revenue``
-    sums their line revenue.  A day is final (``closed``) once arrivals have moved past
-    its deadline; its numbers cannot change after that, because any later row is late.
+    sums their line revenue.  A day is final once arrivals have moved past its deadline
+    -- its numbers cannot change after that, because any later row is late -- and is
+    then emitted, once, to the emitted-days table; the daily table holds every day's
+    current numbers.
     """
     spark = orders_stream.sparkSession
 
@@ -90,7 +98,14 @@ def start_daily_revenue_stream(orders_stream: DataFrame, line_totals: DataFrame,
         previous = store.notes().get("max_arrival")
         newest = max(x for x in (previous, seen.isoformat() if seen else None) if x) \
             if (previous or seen) else None
-        store.commit(batch_id, replace={DAILY_TABLE: daily, LATE_TABLE: late_all},
+        append = {}
+        if newest is not None:
+            # Days whose deadline has passed are final: emit each of them once.
+            emitted = store.read(EMITTED_TABLE, EMITTED_SCHEMA).select("order_day")
+            closing = (daily.where(day_deadline("order_day") < F.lit(newest).cast("timestamp_ntz"))
+                       .join(emitted, "order_day", "left_anti"))
+            append[EMITTED_TABLE] = closing
+        store.commit(batch_id, replace={DAILY_TABLE: daily, LATE_TABLE: late_all}, append=append,
                      notes={"max_arrival": newest})
 
     return _start(orders_stream, handle, checkpoint, available_now)
@@ -103,12 +118,15 @@ def read_daily_revenue(spark, store_root: str, with_status: bool = False) -> Dat
     if not with_status:
         return daily
     newest = store.notes().get("max_arrival")
-    deadline = F.to_timestamp_ntz(F.date_format("order_day", "yyyy-MM-dd")) + \
-        F.expr(f"INTERVAL {24 + LATE_AFTER_DAY_END_HOURS} HOURS")
-    closed = F.lit(False) if newest is None else deadline < F.lit(newest).cast("timestamp_ntz")
+    closed = F.lit(False) if newest is None else day_deadline("order_day") < F.lit(newest).cast("timestamp_ntz")
     return daily.withColumn("closed", closed)
 
 
+def read_emitted_days(spark, store_root: str) -> DataFrame:
+    """Days emitted as final, each once, in the batch where arrivals passed their deadline."""
+    return TableStore(spark, store_root).read(EMITTED_TABLE, EMITTED_SCHEMA)
+
+
 def read_late_rows(spark, store_root: str) -> DataFrame:
     """Rows dropped for arriving late, per order day (the side output)."""
     return TableStore(spark, store_root).read(LATE_TABLE, LATE_SCHEMA)

@@ -121,6 +121,8 @@ def test_daily_revenue_drops_rows_after_the_deadline(spark, tmp_path):
     assert got == {D(2016, 5, 1): (3, Decimal("25"), True), D(2016, 5, 2): (1, None, False)}
     late = {r.order_day: r.late_rows for r in web.read_late_rows(spark, store).collect()}
     assert late == {D(2016, 5, 1): 1}
+    emitted = [tuple(r) for r in web.read_emitted_days(spark, store).collect()]
+    assert emitted == [(D(2016, 5, 1), 3, Decimal("25"))]
 
 
 def test_order_gap_stream_corrects_the_gap_after_a_late_row(spark, tmp_path):
