@@ -99,3 +99,31 @@ def test_histogram_laws(spark, values, nbins):
     assert sum(b[2] for b in bins) == len(present)
     for start, end, n in bins:
         assert n == sum(start <= v < end for v in present)
+
+
+@SETTINGS
+@given(st.lists(st.integers(-1000, 100000), min_size=12, max_size=12),
+       st.lists(st.one_of(st.none(), st.integers(0, 5000)), min_size=12, max_size=12))
+def test_december_year_to_date_equals_moving_sum_in_a_full_year(spark, this_year, last_year):
+    from decimal import Decimal
+
+    from orderlens.operators.sales import z_chart
+    rows = [(dt.date(2023, m + 1, 1), Decimal(v)) for m, v in enumerate(this_year)]
+    rows += [(dt.date(2022, m + 1, 1), Decimal(v)) for m, v in enumerate(last_year) if v is not None]
+    df = spark.createDataFrame(rows, "month_day date, sum_amount decimal(28,4)")
+    dec = z_chart(df, year="2023").where("year_month = '202312'").first()
+    assert dec.acc_amount == dec.year_ma_amount == sum(this_year)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(-5, 120), st.integers(1, 12),
+                          st.one_of(st.none(), st.decimals(-10, 2000, places=3))), max_size=30))
+def test_segment_counts_and_tree_root_equal_graded_users(spark, users):
+    from orderlens.operators import rfm
+    from orderlens.operators.chart_data import hierarchy_totals
+    df = spark.createDataFrame([(i, r, f, m) for i, (r, f, m) in enumerate(users)],
+                               "user_id bigint, recency int, freq bigint, money decimal(28,4)")
+    segments = rfm.rfm_segments(rfm.total_grade(rfm.rfm_grades(df)))
+    assert sum(r.grade_cnt for r in segments.collect()) == len(users)
+    tree = {r.id: r.value for r in hierarchy_totals(segments, ["total_grade", "rfm_gubun"], "grade_cnt").collect()}
+    assert tree.get("total", 0) == len(users)
