@@ -22,6 +22,10 @@ from orderlens.functions.numbers import percent, rounded_percent
 
 MONEY = "decimal(28,4)"
 RUNNING_MONEY = "decimal(38,4)"
+# Largest dimension table (products, categories and their lookups) broadcast to every
+# task; about 50 bytes a row, so well under a hundred megabytes.  Larger tables are
+# joined with a shuffle, where adaptive execution splits skewed keys.
+DIMENSION_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -65,14 +69,15 @@ def monthly_sales(orders: DataFrame, lines: DataFrame, date: str = "order_date",
             .groupBy("month_day").agg(F.sum("_amount").cast(MONEY).alias("sum_amount")))
 
 
-def category_lookup(products: DataFrame, categories: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def category_lookup(products: DataFrame, categories: DataFrame,
+                    max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """``product_id -> category_id, category_name`` for products of a known category."""
     cats = bounded_broadcast(categories.select("category_id", "category_name"), max_rows)
     return products.select("product_id", "category_id").join(cats, "category_id")
 
 
 def category_lines(lines: DataFrame, products: DataFrame, categories: DataFrame,
-                   max_rows: int = 1_000_000) -> DataFrame:
+                   max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Order lines with their product's category; lines of uncategorised products drop.
 
     The product-to-category map is broadcast only when its size is within ``max_rows``.

@@ -14,7 +14,7 @@ from orderlens.functions.bins import round_widths
 from orderlens.operators import cycles, retention
 from orderlens.operators.approx import approx_quantiles
 from orderlens.operators.chart_data import histogram
-from orderlens.operators.sales import bounded_broadcast, category_lookup
+from orderlens.operators.sales import DIMENSION_BROADCAST_ROWS, bounded_broadcast, category_lookup
 from orderlens.sources.client import preview
 from orderlens.sources.tables import OrderTables, scan_shop_orders
 
@@ -103,7 +103,7 @@ def _orders_with_attribute(t: OrderTables, lookup: DataFrame, attribute: str) ->
     per-(attribute, customer, order) grouping that follows all reuse that partitioning.
     """
     lines = (t.order_lines.select("order_id", "product_id")
-             .join(bounded_broadcast(lookup, 1_000_000), "product_id")
+             .join(bounded_broadcast(lookup, DIMENSION_BROADCAST_ROWS), "product_id")
              .repartition("order_id")
              .groupBy("order_id", attribute).agg(F.count(F.lit(1)).alias("_lines")))
     heads = t.shop_orders.select("order_id", "customer_id", "order_date")
