@@ -9,11 +9,13 @@ a batch after a failure changes nothing.
 Layout under ``root``::
 
     <table>/<seq>-<id>/   Parquet data of one version (or appended part) of a table
-    _commits/             one JSON text line per commit
+    _commits/<seq>.json   one small JSON file per commit, written through the Hadoop
+                          FileSystem API; readers list the names and open the newest
 
 A commit records the batch id, the version folders that make up each table, and any
 small notes (such as the latest arrival time seen).  Tables are either replaced (one
-folder per version) or appended to (the table is the union of its parts).
+folder per version) or appended to (the table is the union of its parts; once it has
+``max_parts`` parts the next append rewrites them as one).
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 class TableStore:
     """A set of result tables committed together, batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_parts: int = 32):
         self.spark = spark
+        self.max_parts = max_parts
         self.root = root.rstrip("/")
         self._last: dict | None = None
         self._loaded = False
@@ -45,15 +48,36 @@ class TableStore:
             self._loaded = True
         return self._last
 
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.commits_dir)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
     def _read_last_commit(self) -> dict | None:
+        fs, folder = self._fs()
+        if not fs.exists(folder):
+            return None
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        markers = sorted(n for n in names if n.endswith(".json") and n[:-5].isdigit())
+        if not markers:
+            return None
+        jvm = self.spark.sparkContext._jvm
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, markers[-1]))
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def _write_marker(self, marker: dict) -> None:
+        """Create ``_commits/<seq>.json``; creation fails if another writer got there first."""
+        fs, folder = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, f"{marker['seq']:020d}.json"), False)
         try:
-            lines = self.spark.read.text(self.commits_dir).collect()
-        except Exception as exc:  # the folder does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        commits = [json.loads(r.value) for r in lines if r.value.strip()]
-        return max(commits, key=lambda c: c["seq"]) if commits else None
+            out.write(bytearray(json.dumps(marker).encode("utf-8")))
+        finally:
+            out.close()
 
     def last_batch(self):
         """Id of the newest committed batch, or None."""
@@ -87,10 +111,14 @@ class TableStore:
             df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{name}")
             tables[table] = [name]
         for table, df in (append or {}).items():
+            parts = tables.get(table, [])
+            if len(parts) >= self.max_parts:
+                # Compact: the old parts and the new rows become one version.
+                old = self.spark.read.schema(df.schema).parquet(*[f"{self.root}/{table}/{p}" for p in parts])
+                df, parts = old.unionByName(df), []
             df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{name}")
-            tables[table] = tables.get(table, []) + [name]
+            tables[table] = parts + [name]
         marker = {"seq": seq, "batch": batch, "tables": tables, "notes": dict(notes or {})}
-        (self.spark.createDataFrame([(json.dumps(marker),)], "value string").coalesce(1)
-         .write.mode("append").text(self.commits_dir))
+        self._write_marker(marker)
         self._last, self._loaded = marker, True
         return True

@@ -172,3 +172,13 @@ def test_dedup_stream_emits_each_row_once_across_restarts(spark, tmp_path):
     web.start_dedup_stream(read_arrivals(spark, src, "web_orders"), sink, ckpt).awaitTermination()
     ids = sorted(r.order_id for r in spark.read.schema(SCHEMAS["web_orders"]).parquet(sink).collect())
     assert ids == [1, 2, 3]
+
+
+def test_store_compacts_appended_parts(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"), max_parts=3)
+    for batch in range(1, 8):
+        store.commit(batch, append={"t": spark.createDataFrame([(batch,)], "x int")})
+    reread = TableStore(spark, str(tmp_path / "store"), max_parts=3)
+    assert reread.last_batch() == 7
+    assert len(reread.last_commit()["tables"]["t"]) <= 3
+    assert sorted(r.x for r in reread.read("t", "x int").collect()) == list(range(1, 8))
