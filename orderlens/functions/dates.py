@@ -34,8 +34,12 @@ def date_lit(value) -> Column:
 
 
 def ts_ntz_lit(value) -> Column:
-    """A time-zone-less timestamp literal for comparisons with ``timestamp_ntz`` columns."""
-    return F.lit(as_timestamp(value)).cast("timestamp_ntz")
+    """A time-zone-less timestamp literal for comparisons with ``timestamp_ntz`` columns.
+
+    Built from text, so neither the Python process's zone nor the session zone can
+    shift it.
+    """
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def calendar_day(ts: Column | str) -> Column:
