@@ -22,9 +22,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+# Commit number of an upserted row version.
+SEQ = "_commit_seq"
 
 
 class TableStore:
@@ -96,10 +100,24 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{table}/{p}" for p in parts])
 
+    def read_latest(self, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
+        """The newest version of every key of an upserted table (see :meth:`commit`)."""
+        log = self.read(table, f"{schema}, {SEQ} bigint")
+        newest = F.max(SEQ).over(Window.partitionBy(*keys))
+        return log.withColumn("_newest", newest).where(F.col(SEQ) == F.col("_newest")).drop(SEQ, "_newest")
+
     def commit(self, batch, replace: Mapping[str, DataFrame] | None = None,
-               append: Mapping[str, DataFrame] | None = None, notes: Mapping | None = None) -> bool:
+               append: Mapping[str, DataFrame] | None = None, notes: Mapping | None = None,
+               upsert: Mapping[str, tuple[DataFrame, Sequence[str]]] | None = None) -> bool:
         """Write new table versions, then the commit marker.  Returns False (and writes
-        nothing) when ``batch`` is not newer than the last committed batch."""
+        nothing) when ``batch`` is not newer than the last committed batch.
+
+        ``replace`` tables get a new full version, ``append`` tables a new part.
+        ``upsert`` maps a table to ``(rows, keys)``: the rows replace every earlier row of
+        their keys, but only they are written -- tagged with the commit number -- so a
+        batch touching few keys writes little; :meth:`read_latest` resolves the versions
+        and compaction drops the superseded ones.
+        """
         last = self.last_commit()
         if last is not None and batch <= last["batch"]:
             return False
@@ -118,6 +136,19 @@ class TableStore:
                 df, parts = old.unionByName(df), []
             df.write.mode("errorifexists").parquet(f"{self.root}/{table}/{name}")
             tables[table] = parts + [name]
+        for table, (df, keys) in (upsert or {}).items():
+            parts = tables.get(table, [])
+            rows = df.withColumn(SEQ, F.lit(seq).cast("bigint"))
+            if len(parts) >= self.max_parts:
+                # Compact: keep only the newest version of each key, plus the new rows.
+                schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
+                log = self.read(table, f"{schema}, {SEQ} bigint")
+                newest = F.max(SEQ).over(Window.partitionBy(*keys))
+                current = log.withColumn("_newest", newest).where(F.col(SEQ) == F.col("_newest")).drop("_newest")
+                current = current.join(df.select(*keys).distinct(), list(keys), "left_anti")
+                rows, parts = current.unionByName(rows), []
+            rows.write.mode("errorifexists").parquet(f"{self.root}/{table}/{name}")
+            tables[table] = parts + [name]
         marker = {"seq": seq, "batch": batch, "tables": tables, "notes": dict(notes or {})}
         self._write_marker(marker)
         self._last, self._loaded = marker, True

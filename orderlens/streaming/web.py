@@ -141,9 +141,10 @@ def start_order_gaps_stream(orders_stream: DataFrame, store_root: str, checkpoin
     Two tables are kept: the order rows (appended, identical rows counted once with a
     copy count) and one row per user-day with the day's first order (by time, then id)
     and the user's previous order day.  A batch recomputes the day rows only of the
-    users it touches, from their stored days plus the new ones, so a late row gets its
-    gap and the day after it gets a new one.  The work per batch grows with the days of
-    the touched users, not with their orders.
+    users it touches, from their stored days plus the new ones, and upserts just those
+    users' rows, so a late row gets its gap and the day after it gets a new one.  The
+    work per batch grows with the days of the touched users, not with their orders or
+    with all users.
     """
     spark = orders_stream.sparkSession
 
@@ -156,10 +157,9 @@ def start_order_gaps_stream(orders_stream: DataFrame, store_root: str, checkpoin
                     .agg(F.count(F.lit(1)).alias("_copies")))
         new_days = new_rows.groupBy("user_id", "_day").agg(
             F.min(F.struct("order_time", "order_id")).alias("_f"))
-        old_days = store.read(DAYS_TABLE, DAYS_SCHEMA)
         touched = new_days.select("user_id").distinct()
-        kept = old_days.join(touched, "user_id", "left_anti")
-        redo = (old_days.join(touched, "user_id", "left_semi")
+        old_days = store.read_latest(DAYS_TABLE, DAYS_SCHEMA, ["user_id"]).join(touched, "user_id", "left_semi")
+        redo = (old_days
                 .select("user_id", "_day", F.struct(F.col("_first_time").alias("order_time"),
                                                     F.col("_first_id").alias("order_id")).alias("_f"))
                 .unionByName(new_days)
@@ -168,8 +168,7 @@ def start_order_gaps_stream(orders_stream: DataFrame, store_root: str, checkpoin
             "user_id", "_day", F.col("_f.order_time").alias("_first_time"),
             F.col("_f.order_id").alias("_first_id"),
             F.lag("_day").over(Window.partitionBy("user_id").orderBy("_day")).alias("_prev_day"))
-        store.commit(batch_id, replace={DAYS_TABLE: kept.unionByName(redone)},
-                     append={ROWS_TABLE: new_rows})
+        store.commit(batch_id, upsert={DAYS_TABLE: (redone, ["user_id"])}, append={ROWS_TABLE: new_rows})
 
     return _start(orders_stream.select("user_id", "order_time", "order_id"), handle, checkpoint,
                   available_now)
@@ -181,7 +180,7 @@ def read_order_gaps(spark, store_root: str) -> DataFrame:
     rows = store.read(ROWS_TABLE, ROWS_SCHEMA)
     # Identical rows stored by different batches are merged into one copy count.
     rows = rows.groupBy("user_id", "_day", "order_time", "order_id").agg(F.sum("_copies").alias("_copies"))
-    days = store.read(DAYS_TABLE, DAYS_SCHEMA)
+    days = store.read_latest(DAYS_TABLE, DAYS_SCHEMA, ["user_id"])
     joined = rows.join(days, ["user_id", "_day"])
     is_first = (F.col("order_time") == F.col("_first_time")) & (F.col("order_id") == F.col("_first_id"))
     firsts = joined.where(is_first).withColumnRenamed("_prev_day", "_prev_day")
@@ -199,7 +198,8 @@ def start_rfm_metrics_stream(orders_stream: DataFrame, line_totals: DataFrame, s
     Orders are matched to their line totals (orders without lines count nowhere).  Money
     adds the line revenue of every arriving order row, repeated rows included; frequency
     adds only order ids not seen before, found by an anti-join with the stored ids (a
-    join by order id, spread over all tasks).  No arrival is too late.
+    join by order id, spread over all tasks).  Only the touched users' metrics are
+    written per batch (an upsert).  No arrival is too late.
     """
     spark = orders_stream.sparkSession
 
@@ -214,13 +214,15 @@ def start_rfm_metrics_stream(orders_stream: DataFrame, line_totals: DataFrame, s
         fresh = per_order.join(seen, "order_id", "left_anti")
         delta = per_order.groupBy("user_id").agg(F.max("_t").alias("_t"), F.sum("_rev").alias("_rev")) \
             .join(fresh.groupBy("user_id").agg(F.count(F.lit(1)).alias("_new")), "user_id", "left")
-        c, d = store.read(USERS_TABLE, USERS_SCHEMA).alias("c"), delta.alias("d")
+        current = store.read_latest(USERS_TABLE, USERS_SCHEMA, ["user_id"]).join(
+            delta.select("user_id"), "user_id", "left_semi")
+        c, d = current.alias("c"), delta.alias("d")
         users = c.join(d, F.col("c.user_id") == F.col("d.user_id"), "full_outer").select(
             F.coalesce("c.user_id", "d.user_id").alias("user_id"),
             F.greatest(F.col("c._last"), F.col("d._t")).alias("_last"),
             (F.coalesce(F.col("c.freq"), F.lit(0)) + F.coalesce(F.col("d._new"), F.lit(0))).alias("freq"),
             _add(F.col("c.money"), F.col("d._rev")).cast(RUNNING_MONEY).alias("money"))
-        store.commit(batch_id, replace={USERS_TABLE: users},
+        store.commit(batch_id, upsert={USERS_TABLE: (users, ["user_id"])},
                      append={SEEN_TABLE: fresh.select("order_id")})
 
     return _start(orders_stream, handle, checkpoint, available_now)
@@ -228,7 +230,7 @@ def start_rfm_metrics_stream(orders_stream: DataFrame, line_totals: DataFrame, s
 
 def read_rfm_metrics(spark, store_root: str, as_of) -> DataFrame:
     """Stored user metrics as RFM metrics as of ``as_of``."""
-    users = TableStore(spark, store_root).read(USERS_TABLE, USERS_SCHEMA)
+    users = TableStore(spark, store_root).read_latest(USERS_TABLE, USERS_SCHEMA, ["user_id"])
     max_day = calendar_day("_last")
     return users.select("user_id", max_day.alias("max_ord_date"),
                         days_between(F.lit(as_date(as_of)), max_day).alias("recency"),

@@ -182,3 +182,12 @@ def test_store_compacts_appended_parts(spark, tmp_path):
     assert reread.last_batch() == 7
     assert len(reread.last_commit()["tables"]["t"]) <= 3
     assert sorted(r.x for r in reread.read("t", "x int").collect()) == list(range(1, 8))
+
+
+def test_store_upserts_keep_the_newest_version_per_key(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"), max_parts=2)
+    schema = "k int, v int"
+    for batch, rows in enumerate([[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21), (2, 22)], [(1, 12)]], 1):
+        store.commit(batch, upsert={"t": (spark.createDataFrame(rows, schema), ["k"])})
+    got = sorted(tuple(r) for r in TableStore(spark, str(tmp_path / "store")).read_latest("t", schema, ["k"]).collect())
+    assert got == [(1, 12), (2, 21), (2, 22), (3, 30)]
