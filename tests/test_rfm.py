@@ -2,7 +2,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlens.operators import rfm
 from orderlens.operators.chart_data import hierarchy_totals

@@ -3,7 +3,6 @@ import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import cycles, rfm, sales
