@@ -22,25 +22,25 @@ def histogram(df: DataFrame, column: str, nbins: int) -> DataFrame:
     The width follows :func:`orderlens.functions.bins.bin_width`.  The input is first
     reduced to one row per distinct value with its count (partially aggregated before
     the shuffle) and that table is written once below ``spark.checkpoint.dir``, so the
-    possibly expensive input is computed once; the min/max statistics, the bin counts and
-    the list of bins are all taken from it.  The width reaches the bin expression as a
-    scalar subquery.  NULLs are skipped; no values gives no rows.
-    Output: ``bin_start, bin_end, row_count`` (bigint).
+    possibly expensive input is computed once.  Its minimum, maximum and the width --
+    one row -- are then read, and the bins are counted from the written table and
+    completed with the empty bins of the range.  NULLs are skipped; no values gives no
+    rows.  Output: ``bin_start, bin_end, row_count`` (bigint).
     """
+    spark = df.sparkSession
     values = df.select(F.col(column).cast("bigint").alias("_v")).where(F.col("_v").isNotNull())
     freq = write_and_read_back(values.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")), "histogram-values")
-    stats = freq.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    stats = stats.where(F.col("_lo").isNotNull()).select(
-        "_lo", "_hi", bin_width(F.col("_lo"), F.col("_hi"), nbins).alias("_w"))
-    width = stats.select("_w").scalar()
-    counts = (freq.groupBy(floor_div(F.col("_v"), width).alias("_bin"))
+    stats = freq.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    row = stats.select("lo", "hi", bin_width(F.col("lo"), F.col("hi"), nbins).alias("w")).first()
+    schema = "bin_start bigint, bin_end bigint, row_count bigint"
+    if row is None or row.lo is None:
+        return spark.createDataFrame([], schema)
+    w = int(row.w)
+    counts = (freq.groupBy(floor_div(F.col("_v"), F.lit(w)).alias("_bin"))
               .agg(F.sum("_n").alias("row_count")))
-    bins = stats.select(F.explode(F.sequence(floor_div(F.col("_lo"), F.col("_w")),
-                                             floor_div(F.col("_hi"), F.col("_w")))).alias("_bin"),
-                        "_w")
+    bins = spark.range(row.lo // w, row.hi // w + 1).withColumnRenamed("id", "_bin")
     return (bins.join(counts, "_bin", "left")
-            .select((F.col("_bin") * F.col("_w")).alias("bin_start"),
-                    ((F.col("_bin") + 1) * F.col("_w")).alias("bin_end"),
+            .select((F.col("_bin") * w).alias("bin_start"), ((F.col("_bin") + 1) * w).alias("bin_end"),
                     F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")))
 
 
