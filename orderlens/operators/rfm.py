@@ -114,25 +114,26 @@ def rfm_metrics_as_of(orders: DataFrame, lines: DataFrame, as_of_dates: Sequence
     """:func:`rfm_metrics` for several as-of dates in one pass, keyed by ``as_of``.
 
     With ``only_before`` an order counts for an as-of date only when its time is before
-    midnight of that date, which gives snapshots of the metrics as they were then.  Each
-    order row is tagged with the dates it belongs to (an explode bounded by the number of
-    dates), so the tables are read and joined once for all dates.
+    midnight of that date, which gives snapshots of the metrics as they were then.  The
+    tables are read and joined once for all dates: each order, reduced to one row, is
+    tagged with the dates it counts for (an explode bounded by the number of dates).
     """
     dates = [as_date(d) for d in as_of_dates]
     line_totals = lines.groupBy(order_id).agg(F.sum(revenue).alias("_rev"))
-    rows = orders.select(order_id, user, time)
+    per_order = (orders.select(order_id, user, time).join(line_totals, order_id)
+                 .groupBy(user, order_id)
+                 .agg(F.max(time).alias("_last"), F.sum("_rev").alias("_rev")))
     if len(dates) == 1 and not only_before:
-        rows = rows.withColumn("as_of", F.lit(dates[0]))
+        tagged = per_order.withColumn("as_of", F.lit(dates[0]))
     else:
         tags = F.array(*[F.lit(d) for d in dates])
         if only_before:
-            t = F.col(time)
+            t = F.col("_last")
             tags = F.filter(tags, lambda d: t < d.cast("timestamp_ntz"))
-        rows = rows.withColumn("as_of", F.explode(tags))
-    per_order = (rows.join(line_totals, order_id)
-                 .groupBy("as_of", user, order_id)
-                 .agg(F.max(time).alias("_last"), F.sum("_rev").alias("_rev")))
-    per_user = per_order.groupBy("as_of", user).agg(
+        # One row per order and as-of date it counts for, after the join and the
+        # per-order reduction, so the join input is not multiplied by the dates.
+        tagged = per_order.withColumn("as_of", F.explode(tags))
+    per_user = tagged.groupBy("as_of", user).agg(
         F.max("_last").alias("_last"), F.count(F.lit(1)).alias("freq"),
         F.sum("_rev").cast("decimal(28,4)").alias("money"))
     max_day = calendar_day("_last")
