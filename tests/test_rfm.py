@@ -94,3 +94,16 @@ def test_band_fit_positions(spark):
     assert got[("recency", "below")] == 1 and got[("money", "between")] == 1
     assert got[("money", "above")] == 1
     assert sum(v for (m, _), v in got.items() if m == "freq") == len(EDGE_USERS)
+
+
+def test_kmeans_users_sit_nearest_their_own_centroid(spark):
+    import numpy as np
+    pdf = jobs.rfm_kmeans_segments(spark, data_dir("sf0.01")).toPandas()
+    x = np.column_stack([pdf.recency.astype(float), pdf.freq.astype(float),
+                         pdf.money.fillna(0).astype(float)])
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    seg = pdf.segment.to_numpy()
+    centers = np.stack([z[seg == k].mean(axis=0) for k in sorted(set(seg))])
+    labels = sorted(set(seg))
+    nearest = np.array(labels)[np.argmin(((z[:, None, :] - centers[None]) ** 2).sum(axis=2), axis=1)]
+    assert (nearest == seg).mean() >= 0.99
