@@ -173,19 +173,21 @@ def customer_order_profile(orders: DataFrame, key: str = "customer_id", date: st
                            order_id: str = "order_id") -> DataFrame:
     """Per customer over all time: orders, first and last date, cycle and longest gap.
 
-    The longest gap is the largest :func:`order_gaps` value of the customer, taken from
-    the per-day rows: gaps between days, or 0 when some day holds more than one row.
+    Works on customer-days: rows are counted per (customer, day) -- partially aggregated
+    before the shuffle, so a very active customer adds at most one row per day and map
+    task -- and one ``lag`` over each customer's days gives the gaps between days.  The
+    longest :func:`order_gaps` value is the largest gap between days, or 0 when a day
+    holds more than one row.
     Output: ``<key>, cnt_order, first_order_date, last_order_date, purchasing_cycle,
     max_gap_days``; the last two are NULL for a single order.
     """
-    firsts, others = customer_days(orders, key, F.col(date), ties=[order_id])
-    day_gap = days_between(F.col(_DAY), F.col(_PREV))
-    rows = firsts.select(key, _DAY, day_gap.alias("_gap"), F.lit(1).alias("_days")).unionByName(
-        others.select(key, _DAY, F.lit(None).cast("int").alias("_gap"), F.lit(0).alias("_days")))
-    per = rows.groupBy(key).agg(
-        F.count(F.lit(1)).alias("cnt_order"), F.min(_DAY).alias("first_order_date"),
-        F.max(_DAY).alias("last_order_date"), F.max("_gap").alias("_max_day_gap"),
-        F.sum("_days").alias("_n_days"))
+    days = orders.groupBy(key, F.col(date).alias(_DAY)).agg(F.count(F.lit(1)).alias("_n"))
+    days = days.withColumn(_PREV, F.lag(_DAY).over(Window.partitionBy(key).orderBy(_DAY)))
+    per = days.groupBy(key).agg(
+        F.sum("_n").alias("cnt_order"), F.min(_DAY).alias("first_order_date"),
+        F.max(_DAY).alias("last_order_date"),
+        F.max(days_between(F.col(_DAY), F.col(_PREV))).alias("_max_day_gap"),
+        F.count(F.lit(1)).alias("_n_days"))
     cnt = F.col("cnt_order")
     same_day_gap = F.when(cnt > F.col("_n_days"), F.lit(0))
     return per.select(
