@@ -5,16 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "orderlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "orderlens",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the analyses assume.
 
-    The session time zone is pinned to UTC so that timestamp-to-date casts of the
-    time-zone-less order timestamps never shift a day.  Adaptive execution is on so
-    that shuffle partitions coalesce and skewed joins split at run time.
+    ``master`` is left to ``spark-submit`` (or the cluster's defaults) when not given;
+    only with no master configured anywhere does it fall back to ``local[*]``.
+    ``shuffle_partitions`` likewise keeps the cluster's setting unless given; size it
+    to the shuffled data (about 128-256 MB per partition), adaptive execution then
+    coalesces small partitions and splits skewed ones at run time.  The session time
+    zone is pinned to UTC so that casts of the time-zone-less order timestamps never
+    shift a day.
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    from pyspark import SparkConf
+
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    elif SparkConf().get("spark.master", None) is None:
+        builder = builder.master("local[*]")
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = (builder
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
