@@ -13,7 +13,7 @@ def orders_frame(spark, rows):
     return spark.createDataFrame(rows, "order_id bigint, customer_id string, order_date date")
 
 
-# Small histories: a repeat buyer, a one-time buyer, a same-day tie with a repeated row,
+# Made-up order histories for the tests: a repeat buyer, a one-time buyer, a same-day tie with a repeated row,
 # a buyer whose earlier order falls before the cutoff, and a NULL customer.
 EDGE_ORDERS = [
     (1, "c1", D(2024, 1, 1)), (2, "c1", D(2024, 1, 4)), (3, "c1", D(2024, 1, 8)),

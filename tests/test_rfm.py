@@ -8,7 +8,7 @@ from orderlens.operators.chart_data import hierarchy_totals
 from orderlens.plans import rfm as jobs
 from tests.conftest import assert_matches_sql, data_dir
 
-# Users at the edges of the default bands; the segment and overall grade they must get.
+# Made-up users at the edges of the default bands; the segment and overall grade they must get.
 EDGE_USERS = [
     (1, 1, 5, "300", "rfm_grade_AAA", "A"),
     (2, 14, 4, "299.999", "rfm_grade_ABB", "C"),

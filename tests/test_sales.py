@@ -53,7 +53,7 @@ def test_z_chart_full_and_gapped(spark):
     assert cal == {"202301": 840, "202302": 960, "202303": 1080}
 
 
-# Category/month amounts exercising the exact rounding of the fan-chart ratio.
+# Made-up category/month amounts exercising the exact rounding of the fan-chart ratio.
 FAN_ROWS = [
     ("V", "202201", "800"), ("V", "202202", "-1"),
     ("W", "202201", "1000000"), ("W", "202202", "10049.9999"),

@@ -16,6 +16,7 @@ from tests.conftest import assert_rows_equal, data_dir
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 D = dt.date
 
+# Made-up order headers for the tests (case, spaces and NULL ids on purpose).
 ORDERS = [(1, "C1", D(1998, 2, 5)), (2, " c1", D(1998, 2, 6)), (2, " c1", D(1998, 2, 6)),
           (3, None, D(1998, 3, 1)), (4, "GUEST ", D(1997, 1, 1)), (900, "C9", D(1998, 5, 1))]
 

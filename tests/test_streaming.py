@@ -35,7 +35,7 @@ def shop_order(oid, cust, day, loaded):
             "ship_to": {"address": None, "city": None, "postal_code": None, "country": None}}
 
 
-# Shop orders arriving over four days; order 5 is a late row for a month long closed,
+# Made-up shop orders for the tests, arriving over four days; order 5 is a late row for a month long closed,
 # order 2 is delivered twice and order 6 has no lines.
 SHOP = [
     shop_order(1, "a", D(2024, 1, 5), T(2024, 1, 5, 9)),
@@ -94,10 +94,12 @@ def test_monthly_stream_resumes_from_checkpoint(spark, tmp_path):
 
 
 def web_order(oid, user, time, ingested):
+    """A made-up web order row for the tests."""
     return {"order_id": oid, "user_id": user, "order_time": time, "ingested_at": ingested,
             "session_id": "0123456789abcdef", "device": "desktop", "order_status": "delivered"}
 
 
+# Made-up web order lines for the tests.
 WEB_LINES = [(1, Decimal("10")), (2, Decimal("5")), (3, None), (4, Decimal("1")), (5, Decimal("2"))]
 
 
