@@ -68,7 +68,8 @@ def update_monthly_sales(spark: SparkSession, orders: DataFrame, line_totals: Da
     """Merge the unfinished arrival-day batches up to ``through_day`` into the store.
 
     Batches are the calendar days of ``loaded_at``, taken in day order after the last
-    committed day.  ``days_per_commit`` > 1 merges several pending days in one commit
+    committed day; a day is complete when it is merged (rows stamped with a committed
+    day are not picked up later).  ``days_per_commit`` > 1 merges several pending days in one commit
     when catching up (the stored table after the commit is the same as after merging
     them one by one).  Returns the number of commits made.
     """

@@ -144,3 +144,16 @@ def test_returning_buyers_and_cohorts_on_edge_rows(spark):
                for r in retention.cohort_retention(df).collect()}
     assert cohorts[(D(2024, 1, 1), 0)] == (4, 4) and cohorts[(D(2024, 1, 1), 2)] == (2, 4)
     assert cohorts[(D(2023, 12, 1), 1)] == (1, 1)
+
+
+def test_hot_customer_reaches_the_customer_window_once_per_day(spark):
+    # Made-up orders: one shared account holds 3,000 rows on 10 days, two others a few.
+    rows = [(i, "GUEST", D(2024, 1, 1 + i % 10)) for i in range(3000)]
+    rows += [(5000 + i, "c1", D(2024, 1, 1 + 3 * i)) for i in range(5)] + [(6000, None, D(2024, 2, 1))]
+    df = orders_frame(spark, rows).repartition(6)
+    firsts, others = cycles.customer_days(df, "customer_id", "order_date", ties=["order_id"])
+    assert firsts.where("customer_id = 'GUEST'").count() == 10
+    assert others.count() == len(rows) - firsts.count()
+    gaps = cycles.order_gaps(df)
+    assert gaps.where("customer_id = 'GUEST' AND days_since_prev_order > 0").count() == 9
+    assert gaps.count() == len(rows) - 3
