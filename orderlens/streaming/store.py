@@ -100,9 +100,16 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{table}/{p}" for p in parts])
 
-    def read_latest(self, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
-        """The newest version of every key of an upserted table (see :meth:`commit`)."""
+    def read_latest(self, table: str, schema: str, keys: Sequence[str],
+                    only: DataFrame | None = None) -> DataFrame:
+        """The newest version of every key of an upserted table (see :meth:`commit`).
+
+        ``only`` (a DataFrame of key values) limits the result to those keys; the rows of
+        other keys are dropped before versions are compared.
+        """
         log = self.read(table, f"{schema}, {SEQ} bigint")
+        if only is not None:
+            log = log.join(only.select(*keys).distinct(), list(keys), "left_semi")
         newest = F.max(SEQ).over(Window.partitionBy(*keys))
         return log.withColumn("_newest", newest).where(F.col(SEQ) == F.col("_newest")).drop(SEQ, "_newest")
 

@@ -158,7 +158,7 @@ def start_order_gaps_stream(orders_stream: DataFrame, store_root: str, checkpoin
         new_days = new_rows.groupBy("user_id", "_day").agg(
             F.min(F.struct("order_time", "order_id")).alias("_f"))
         touched = new_days.select("user_id").distinct()
-        old_days = store.read_latest(DAYS_TABLE, DAYS_SCHEMA, ["user_id"]).join(touched, "user_id", "left_semi")
+        old_days = store.read_latest(DAYS_TABLE, DAYS_SCHEMA, ["user_id"], only=touched)
         redo = (old_days
                 .select("user_id", "_day", F.struct(F.col("_first_time").alias("order_time"),
                                                     F.col("_first_id").alias("order_id")).alias("_f"))
@@ -214,8 +214,7 @@ def start_rfm_metrics_stream(orders_stream: DataFrame, line_totals: DataFrame, s
         fresh = per_order.join(seen, "order_id", "left_anti")
         delta = per_order.groupBy("user_id").agg(F.max("_t").alias("_t"), F.sum("_rev").alias("_rev")) \
             .join(fresh.groupBy("user_id").agg(F.count(F.lit(1)).alias("_new")), "user_id", "left")
-        current = store.read_latest(USERS_TABLE, USERS_SCHEMA, ["user_id"]).join(
-            delta.select("user_id"), "user_id", "left_semi")
+        current = store.read_latest(USERS_TABLE, USERS_SCHEMA, ["user_id"], only=delta)
         c, d = current.alias("c"), delta.alias("d")
         users = c.join(d, F.col("c.user_id") == F.col("d.user_id"), "full_outer").select(
             F.coalesce("c.user_id", "d.user_id").alias("user_id"),
