@@ -230,3 +230,15 @@ def running_total(df: DataFrame, order_col: str, value: str, out: str,
         parts = [] if reset_by is None else [reset_by]
         w = Window.partitionBy(*parts).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     return df.withColumn(out, F.sum(value).over(w).cast(RUNNING_MONEY))
+
+
+def share_of_month(category_monthly: DataFrame) -> DataFrame:
+    """Each category's share of the month's revenue, in percent (double).
+
+    The total is that of the categorised revenue of the month; NULL when it is zero or
+    NULL.  The window runs over category-month rows, bounded by the calendar.
+    Output: ``category_name, month_day, sum_amount, month_amount, share_pct``.
+    """
+    month_total = F.sum("sum_amount").over(Window.partitionBy("month_day")).cast(RUNNING_MONEY)
+    return (category_monthly.withColumn("month_amount", month_total)
+            .withColumn("share_pct", percent(F.col("sum_amount"), F.col("month_amount"))))

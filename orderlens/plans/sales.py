@@ -124,6 +124,11 @@ def category_z_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.z_chart(monthly, year=Z_YEAR, partition=["category_name"]).drop("year")
 
 
+def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of monthly shop revenue over all months, for stacked charts."""
+    return sales.share_of_month(_category_monthly_all(spark, data_dir, "date"))
+
+
 def window_moving_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily shop revenue with the total of the current and eleven preceding daily rows."""
     t = OrderTables(spark, data_dir)
@@ -330,3 +335,14 @@ SELECT CAST(date_trunc('month', o.order_time) AS DATE) AS month_start,
 FROM web_orders o JOIN web_order_lines l ON o.order_id = l.order_id
 GROUP BY 1
 """
+
+# Category share of each month's categorised revenue.
+CATEGORY_REVENUE_SHARE_SQL = f"""
+WITH m AS (SELECT c.category_name, CAST(date_trunc('month', o.order_date) AS DATE) AS month_day,
+                  CAST(sum(l.amount) AS DECIMAL(28,4)) AS sum_amount
+           {_CATEGORY_JOIN} GROUP BY 1, 2),
+t AS (SELECT *, CAST(sum(sum_amount) OVER (PARTITION BY month_day) AS DECIMAL(38,4)) AS month_amount FROM m)
+SELECT category_name, month_day, sum_amount, month_amount,
+       {_PCT.format(a='sum_amount', b='month_amount')} AS share_pct
+FROM t
+"""
