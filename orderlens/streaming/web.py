@@ -192,7 +192,7 @@ def read_order_gaps(spark, store_root: str) -> DataFrame:
     days = store.read_latest(DAYS_TABLE, DAYS_SCHEMA, ["user_id"])
     joined = rows.join(days, ["user_id", "_day"])
     is_first = (F.col("order_time") == F.col("_first_time")) & (F.col("order_id") == F.col("_first_id"))
-    firsts = joined.where(is_first).withColumnRenamed("_prev_day", "_prev_day")
+    firsts = joined.where(is_first)
     others = joined.where(~is_first)
     return gaps_from_counted_days(firsts, others, ["order_id", "user_id", "order_time"])
 
