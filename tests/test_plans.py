@@ -53,3 +53,11 @@ def test_order_gaps_shuffle_rows_by_customer_and_day(spark):
         head = chunk.split("\n", 1)[0]
         if "_day" not in head:
             assert "Window" in chunk.split("Exchange", 1)[0] or "Filter" in chunk.split("Exchange", 1)[0]
+
+
+def test_z_chart_year_filter_stays_above_the_moving_sum(spark):
+    text = plan(sales.z_chart(spark, data_dir("sf0.001")))
+    pushed = [part.split("]")[0] for part in text.split("PushedFilters:")[1:]]
+    assert pushed and not any("order_date" in p for p in pushed)
+    moving = text.index("specifiedwindowframe(RowFrame, -11, currentrow$())")
+    assert "1997" in text[:moving]
