@@ -197,6 +197,28 @@ def customer_order_profile(orders: DataFrame, key: str = "customer_id", date: st
         F.greatest(F.col("_max_day_gap"), same_day_gap).alias("max_gap_days"))
 
 
+def days_to_second_order(orders: DataFrame, key: str = "customer_id", date: str = "order_date") -> DataFrame:
+    """Days from each repeat customer's first order row to the second, in row order.
+
+    Rows ordered by date (ties in any order, as they share the date): the second row is
+    on the first day when that day holds two or more rows (0 days), else it is the first
+    row of the next order day.  Works on per-day row counts, partially aggregated, and
+    keeps the two earliest days of each customer, so no customer's rows meet in one
+    task.  Customers with one order row have no row.
+    Output: ``<key>, first_order_date, second_order_date, days_to_second_order``.
+    """
+    days = orders.groupBy(key, F.col(date).alias(_DAY)).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = days.withColumn(_RANK, F.row_number().over(Window.partitionBy(key).orderBy(_DAY)))
+    two = ranked.where(F.col(_RANK) <= 2).groupBy(key).agg(
+        F.min(_DAY).alias("first_order_date"),
+        F.max(F.when(F.col(_RANK) == 1, F.col("_n"))).alias("_first_n"),
+        F.max(F.when(F.col(_RANK) == 2, F.col(_DAY))).alias("_next_day"))
+    second = F.when(F.col("_first_n") >= 2, F.col("first_order_date")).otherwise(F.col("_next_day"))
+    return (two.withColumn("second_order_date", second).where(F.col("second_order_date").isNotNull())
+            .select(key, "first_order_date", "second_order_date",
+                    days_between("second_order_date", "first_order_date").alias("days_to_second_order")))
+
+
 def repeat_customer_share(rows: DataFrame, by: str, key: str = "customer_id",
                           order_id: str = "order_id", date: str = "order_date",
                           min_orders: int = 2) -> DataFrame:

@@ -260,6 +260,11 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                             accuracy=10_000, out="gap_days")
 
 
+def days_to_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each repeat shop customer's first order to the second."""
+    return cycles.days_to_second_order(scan_shop_orders(OrderTables(spark, data_dir).shop_orders))
+
+
 def returning_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order month: shop buyers and the share who had already ordered in an earlier month."""
     return retention.returning_buyers(scan_shop_orders(OrderTables(spark, data_dir).shop_orders))
@@ -294,3 +299,14 @@ SELECT a.cohort_month, a.months_since_first, a.customers, s.customers AS cohort_
        100.0 * a.customers / s.customers AS retention_pct
 FROM a JOIN a s ON s.cohort_month = a.cohort_month AND s.months_since_first = 0
 """
+
+# First and second order row of each customer, by date.
+DAYS_TO_SECOND_ORDER_SQL = """
+WITH r AS (SELECT customer_id, order_date,
+                  row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS rn
+           FROM shop_orders)
+SELECT customer_id, min(order_date) AS first_order_date,
+       max(CASE WHEN rn = 2 THEN order_date END) AS second_order_date,
+       CAST(max(CASE WHEN rn = 2 THEN order_date END) - min(order_date) AS INTEGER) AS days_to_second_order
+FROM r WHERE rn <= 2 GROUP BY customer_id HAVING count(*) = 2
+"""

@@ -74,7 +74,7 @@ def test_customer_profile_cycle_not_above_max_gap(spark):
     "order_gap_histogram", "purchase_cycle_histogram", "filter_after_window",
     "web_order_gaps", "web_purchase_cycle", "web_order_gap_histogram",
     "repeat_customer_share", "repeat_customer_share_by_category",
-    "returning_buyers_by_month", "customer_cohort_retention",
+    "returning_buyers_by_month", "customer_cohort_retention", "days_to_second_order",
 ])
 def test_jobs_match_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, data_dir(folder))
@@ -157,3 +157,9 @@ def test_hot_customer_reaches_the_customer_window_once_per_day(spark):
     gaps = cycles.order_gaps(df)
     assert gaps.where("customer_id = 'GUEST' AND days_since_prev_order > 0").count() == 9
     assert gaps.count() == len(rows) - 3
+
+
+def test_days_to_second_order_edge_rows(spark):
+    got = {r.customer_id: r.days_to_second_order
+           for r in cycles.days_to_second_order(orders_frame(spark, EDGE_ORDERS)).collect()}
+    assert got == {"c1": 3, "c3": 0, "c4": 20, None: 1}
