@@ -69,10 +69,13 @@ def monthly_sales(orders: DataFrame, lines: DataFrame, date: str = "order_date",
             .groupBy("month_day").agg(F.sum("_amount").cast(MONEY).alias("sum_amount")))
 
 
-def category_lookup(products: DataFrame, categories: DataFrame,
-                    max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """``product_id -> category_id, category_name`` for products of a known category."""
-    cats = bounded_broadcast(categories.select("category_id", "category_name"), max_rows)
+def category_lookup(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """``product_id -> category_id, category_name`` for products of a known category.
+
+    Both are dimension tables; Spark picks the join from their sizes.  Callers that join
+    the lookup to order lines check its size before broadcasting it.
+    """
+    cats = categories.select("category_id", "category_name")
     return products.select("product_id", "category_id").join(cats, "category_id")
 
 
@@ -82,7 +85,7 @@ def category_lines(lines: DataFrame, products: DataFrame, categories: DataFrame,
 
     The product-to-category map is broadcast only when its size is within ``max_rows``.
     """
-    lookup = bounded_broadcast(category_lookup(products, categories, max_rows), max_rows)
+    lookup = bounded_broadcast(category_lookup(products, categories), max_rows)
     return lines.join(lookup, "product_id")
 
 
