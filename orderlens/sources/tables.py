@@ -57,10 +57,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table registered in the session catalog, cast to its declared schema."""
+def read_catalog_table(spark: SparkSession, name: str, kind: str | None = None) -> DataFrame:
+    """Read a table registered in the session catalog, cast to its declared schema.
+
+    ``kind`` names the declared schema (``shop_orders``, ``order_lines``, ...); by
+    default it is the table's own name.  Casts to the type a column already has are
+    dropped by the optimizer, so a bucketed table keeps its partitioning.
+    """
     df = spark.table(name)
-    schema = spark.createDataFrame([], SCHEMAS[name.split(".")[-1]]).schema
+    schema = spark.createDataFrame([], SCHEMAS[kind or name.split(".")[-1]]).schema
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -85,3 +90,15 @@ class OrderTables:
         """Register the tables as temporary views under their own names."""
         for name in names or SCHEMAS:
             read_table(self.spark, self.data_dir, name).createOrReplaceTempView(name)
+
+
+def save_bucketed(df: DataFrame, table: str, key: str = "order_id", buckets: int = 64) -> None:
+    """Save ``df`` as a catalog table bucketed and sorted by ``key``.
+
+    Order headers and order lines saved with the same key and bucket count are
+    co-partitioned: read back with :func:`read_catalog_table`, the per-order line totals
+    and the order-to-line join run without a shuffle.  Choose ``buckets`` so that one
+    bucket of the larger table is a few hundred megabytes.
+    """
+    (df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
+     .format("parquet").saveAsTable(table))

@@ -61,3 +61,21 @@ def test_z_chart_year_filter_stays_above_the_moving_sum(spark):
     assert pushed and not any("order_date" in p for p in pushed)
     moving = text.index("specifiedwindowframe(RowFrame, -11, currentrow$())")
     assert "1997" in text[:moving]
+
+
+def test_bucketed_order_tables_join_without_a_shuffle(spark):
+    import uuid
+
+    from orderlens.operators.sales import monthly_sales
+    from orderlens.sources.tables import read_catalog_table, read_table, save_bucketed
+    suffix = uuid.uuid4().hex[:8]
+    for name in ("shop_orders", "order_lines"):
+        save_bucketed(read_table(spark, data_dir("sf0.001"), name), f"{name}_{suffix}", buckets=4)
+    orders = read_catalog_table(spark, f"shop_orders_{suffix}", "shop_orders")
+    lines = read_catalog_table(spark, f"order_lines_{suffix}", "order_lines")
+    text = plan(monthly_sales(orders, lines))
+    assert text.count("Exchange hashpartitioning(order_id") == 0
+    assert text.count("Exchange hashpartitioning(month_day") == 1
+    expected = monthly_sales(read_table(spark, data_dir("sf0.001"), "shop_orders"),
+                             read_table(spark, data_dir("sf0.001"), "order_lines")).collect()
+    assert sorted(monthly_sales(orders, lines).collect()) == sorted(expected)
