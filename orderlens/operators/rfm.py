@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import as_date, calendar_day, days_between
+from orderlens.session import write_and_read_back
 
 
 @dataclass(frozen=True)
@@ -235,17 +236,21 @@ def kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7, user: str = "
 
     Money without any priced line counts as 0.  Features are standardised (mean 0,
     unit variance) so that money does not dominate.  Training and assignment run in
-    Spark MLlib, distributed over the users.
+    Spark MLlib, distributed over the users; the feature table is written once below
+    ``spark.checkpoint.dir`` first.
     Output: ``<user>, recency, freq, money, segment`` (0 to k-1).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = metrics.select(user, "recency", "freq", "money",
-                           F.col("recency").cast("double").alias("_r"),
-                           F.col("freq").cast("double").alias("_f"),
-                           F.coalesce(F.col("money"), F.lit(0)).cast("double").alias("_m"))
+    # Fitting reads the features several times (scaler, k-means, assignment); they are
+    # written once so the metrics are not recomputed from the order tables each time.
+    feats = write_and_read_back(metrics.select(
+        user, "recency", "freq", "money",
+        F.col("recency").cast("double").alias("_r"),
+        F.col("freq").cast("double").alias("_f"),
+        F.coalesce(F.col("money"), F.lit(0)).cast("double").alias("_m")), "kmeans-features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
