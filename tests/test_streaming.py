@@ -192,3 +192,28 @@ def test_store_upserts_keep_the_newest_version_per_key(spark, tmp_path):
         store.commit(batch, upsert={"t": (spark.createDataFrame(rows, schema), ["k"])})
     got = sorted(tuple(r) for r in TableStore(spark, str(tmp_path / "store")).read_latest("t", schema, ["k"]).collect())
     assert got == [(1, 12), (2, 21), (2, 22), (3, 30)]
+
+
+def test_daily_and_rfm_streams_resume_without_double_counting(spark, tmp_path):
+    first = [web_order(1, 7, T(2016, 5, 1, 10), T(2016, 5, 1, 10)),
+             web_order(2, 8, T(2016, 5, 2, 10), T(2016, 5, 2, 11))]
+    second = [web_order(1, 7, T(2016, 5, 1, 10), T(2016, 5, 6, 10)),
+              web_order(4, 9, T(2016, 5, 5, 5), T(2016, 5, 5, 6))]
+    src = str(tmp_path / "src")
+    totals = web_totals(spark, tmp_path)
+    daily, rfm_store = str(tmp_path / "daily"), str(tmp_path / "rfm")
+    for seq, rows in enumerate([first, second]):
+        land(spark, src, "web_orders", rows, seq)
+        # Each run stops when the landed files are processed; the next resumes.
+        web.start_daily_revenue_stream(read_arrivals(spark, src, "web_orders"), totals, daily,
+                                       str(tmp_path / "ckpt-daily")).awaitTermination()
+        web.start_rfm_metrics_stream(read_arrivals(spark, src, "web_orders"), totals, rfm_store,
+                                     str(tmp_path / "ckpt-rfm")).awaitTermination()
+    got = {r.order_day: (r.order_rows, r.revenue) for r in web.read_daily_revenue(spark, daily).collect()}
+    assert got == {D(2016, 5, 1): (1, Decimal("10")), D(2016, 5, 2): (1, Decimal("5")),
+                   D(2016, 5, 5): (1, Decimal("1"))}
+    assert {r.order_day: r.late_rows for r in web.read_late_rows(spark, daily).collect()} == {D(2016, 5, 1): 1}
+    emitted = [r.order_day for r in web.read_emitted_days(spark, daily).collect()]
+    assert sorted(emitted) == [D(2016, 5, 1), D(2016, 5, 2)]
+    users = {r.user_id: (r.freq, r.money) for r in web.read_rfm_metrics(spark, rfm_store, "2016-11-01").collect()}
+    assert users == {7: (1, Decimal("20")), 8: (1, Decimal("5")), 9: (1, Decimal("1"))}
