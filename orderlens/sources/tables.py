@@ -102,3 +102,18 @@ def save_bucketed(df: DataFrame, table: str, key: str = "order_id", buckets: int
     """
     (df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
      .format("parquet").saveAsTable(table))
+
+
+def save_partitioned(df: DataFrame, path: str, column: str = "order_date",
+                     files_per_value: int = 8) -> None:
+    """Write ``df`` to ``path`` partitioned by ``column`` (one folder per value).
+
+    Read back with :func:`read_table` (the declared schema includes the column), date
+    filters of the analyses prune whole partitions before any file is opened.  Each
+    value's rows are spread over ``files_per_value`` writer tasks by a hash of the whole
+    row -- deterministic, so a retried task writes the same rows -- which bounds both the
+    rows per task of a busy day and the number of files per partition.
+    """
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_value))
+    (df.repartition(F.col(column), spread).write.mode("errorifexists")
+     .partitionBy(column).parquet(path))

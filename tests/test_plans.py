@@ -79,3 +79,12 @@ def test_bucketed_order_tables_join_without_a_shuffle(spark):
     expected = monthly_sales(read_table(spark, data_dir("sf0.001"), "shop_orders"),
                              read_table(spark, data_dir("sf0.001"), "order_lines")).collect()
     assert sorted(monthly_sales(orders, lines).collect()) == sorted(expected)
+
+
+def test_date_partitioned_orders_prune_partitions(spark, tmp_path):
+    from orderlens.sources.tables import read_table, save_partitioned, table_path
+    save_partitioned(read_table(spark, data_dir("odd"), "shop_orders"), table_path(str(tmp_path), "shop_orders"))
+    pruned = basics.filter_between(spark, str(tmp_path))
+    text = plan(pruned)
+    assert "PartitionFilters: [isnotnull(order_date" in text and "1996-07-01" in text.split("PartitionFilters:")[1]
+    assert sorted(pruned.collect()) == sorted(basics.filter_between(spark, data_dir("odd")).collect())
