@@ -88,3 +88,12 @@ def test_date_partitioned_orders_prune_partitions(spark, tmp_path):
     text = plan(pruned)
     assert "PartitionFilters: [isnotnull(order_date" in text and "1996-07-01" in text.split("PartitionFilters:")[1]
     assert sorted(pruned.collect()) == sorted(basics.filter_between(spark, data_dir("odd")).collect())
+
+
+@pytest.mark.parametrize("job", [sales.yoy_sales, sales.z_chart, sales.window_moving_sum], ids=lambda j: j.__name__)
+def test_unpartitioned_windows_sit_on_an_aggregate(spark, job):
+    text = plan(job(spark, data_dir("sf0.001")))
+    window = text.index("Window [")
+    below = text[window:]
+    exchange = below.index("Exchange SinglePartition")
+    assert "HashAggregate" in below[exchange:exchange + 400]

@@ -127,3 +127,17 @@ def test_segment_counts_and_tree_root_equal_graded_users(spark, users):
     assert sum(r.grade_cnt for r in segments.collect()) == len(users)
     tree = {r.id: r.value for r in hierarchy_totals(segments, ["total_grade", "rfm_gubun"], "grade_cnt").collect()}
     assert tree.get("total", 0) == len(users)
+
+
+@SETTINGS
+@given(st.integers(12, 40), st.integers(0, 11), st.lists(st.integers(-100, 10000), min_size=40, max_size=40))
+def test_row_and_calendar_comparisons_agree_without_missing_months(spark, months, start, amounts):
+    from decimal import Decimal
+
+    from orderlens.operators.sales import yoy_sales, z_chart
+    rows = [(dt.date(2020 + (start + i) // 12, (start + i) % 12 + 1, 1), Decimal(amounts[i])) for i in range(months)]
+    df = spark.createDataFrame(rows, "month_day date, sum_amount decimal(28,4)")
+    by_rows = sorted(tuple(r) for r in yoy_sales(df).collect())
+    by_calendar = sorted(tuple(r) for r in yoy_sales(df, calendar=True).collect())
+    assert by_rows == by_calendar and len(by_rows) == months - 12
+    assert sorted(tuple(r) for r in z_chart(df).collect()) == sorted(tuple(r) for r in z_chart(df, calendar=True).collect())
