@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import as_date, calendar_day, days_between
@@ -286,3 +286,17 @@ def band_fit(metrics: DataFrame, bands: GradeBands = DEFAULT_BANDS) -> DataFrame
         position(F.col("money"), bands.money).alias("money"))
     long = tagged.unpivot([], ["recency", "freq", "money"], "metric", "position")
     return long.groupBy("metric", "position").agg(F.count(F.lit(1)).alias("users"))
+
+
+def segment_revenue(graded: DataFrame) -> DataFrame:
+    """Users, revenue and share of all revenue per overall grade and segment label.
+
+    NULL money counts as no revenue; the share is of the total over all segments (a
+    window over the at most 28 segment rows), NULL when that total is zero.
+    Output: ``total_grade, rfm_gubun, users, revenue, revenue_pct``.
+    """
+    per = (graded.groupBy("total_grade", segment_label().alias("rfm_gubun"))
+           .agg(F.count(F.lit(1)).alias("users"), F.sum("money").cast("decimal(38,4)").alias("revenue")))
+    total = F.sum("revenue").over(Window.partitionBy())
+    return per.withColumn("revenue_pct", F.try_divide(F.col("revenue").cast("double") * 100.0,
+                                                      total.cast("double")))

@@ -68,7 +68,7 @@ def test_metrics_count_distinct_orders_and_repeated_lines(spark):
 @pytest.mark.parametrize("name", [
     "rfm_metrics", "rfm_grades", "rfm_total_grade", "rfm_segments", "rfm_treemap",
     "client_result_fetch", "predicate_in_and", "join_left_range", "rfm_monthly_snapshots",
-    "rfm_grade_migration", "rfm_band_fit", "z_chart_by_grade",
+    "rfm_grade_migration", "rfm_band_fit", "z_chart_by_grade", "rfm_segment_revenue",
 ])
 def test_jobs_match_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, data_dir(folder))
