@@ -97,3 +97,8 @@ def test_unpartitioned_windows_sit_on_an_aggregate(spark, job):
     below = text[window:]
     exchange = below.index("Exchange SinglePartition")
     assert "HashAggregate" in below[exchange:exchange + 400]
+
+
+def test_text_cutoff_is_folded_and_pushed(spark):
+    text = plan(basics.filter_since(spark, data_dir("sf0.001")))
+    assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,1998-02-06)]" in text
