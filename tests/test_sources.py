@@ -74,3 +74,13 @@ def test_catalog_and_path_reads_agree(spark):
 def test_preview_is_a_repeatable_top_n(spark):
     df = spark.createDataFrame([("b",), (None,), ("a",), ("B",)], "k string")
     assert [r.k for r in preview(df, F.col("k").asc_nulls_last(), 3).collect()] == ["B", "a", "b"]
+
+
+def test_month_predicates_cover_every_row_once(spark):
+    from orderlens.sources.jdbc import month_predicates, read_jdbc_by_predicates
+    url, _ = staged_db(spark)
+    preds = month_predicates('"order_date"', "1998-02-01", "1998-03-31")
+    out = read_jdbc_by_predicates(spark, url, "shop_orders", preds, DERBY)
+    assert out.rdd.getNumPartitions() == len(preds) == 4
+    rows = [(r.order_id, r.customer_id, r.order_date) for r in out.collect()]
+    assert_rows_equal(rows, ORDERS)
