@@ -217,3 +217,16 @@ def test_daily_and_rfm_streams_resume_without_double_counting(spark, tmp_path):
     assert sorted(emitted) == [D(2016, 5, 1), D(2016, 5, 2)]
     users = {r.user_id: (r.freq, r.money) for r in web.read_rfm_metrics(spark, rfm_store, "2016-11-01").collect()}
     assert users == {7: (1, Decimal("20")), 8: (1, Decimal("5")), 9: (1, Decimal("1"))}
+
+
+def test_store_ignores_a_version_left_by_a_crashed_commit(spark, tmp_path):
+    root = str(tmp_path / "store")
+    store = TableStore(spark, root)
+    store.commit(1, replace={"t": spark.createDataFrame([(1,)], "x int")})
+    # A crash after writing the data of batch 2 but before its marker leaves this folder.
+    spark.createDataFrame([(99,)], "x int").write.parquet(f"{root}/t/00000002-crashed")
+    reread = TableStore(spark, root)
+    assert reread.last_batch() == 1
+    assert [r.x for r in reread.read("t", "x int").collect()] == [1]
+    assert reread.commit(2, replace={"t": spark.createDataFrame([(2,)], "x int")})
+    assert [r.x for r in TableStore(spark, root).read("t", "x int").collect()] == [2]
