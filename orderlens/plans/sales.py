@@ -118,6 +118,20 @@ def category_yoy_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.yoy_sales(monthly, periods=12, partition=["category_name"], growth=False)
 
 
+def brand_yoy_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's monthly shop revenue against its monthly row twelve rows earlier.
+
+    Brands are taken as stored; products without a brand form one NULL brand.
+    """
+    t = OrderTables(spark, data_dir)
+    brands = sales.bounded_broadcast(t.products.select("product_id", "brand"), sales.DIMENSION_BROADCAST_ROWS)
+    heads = t.shop_orders.select("order_id", month_start("order_date").alias("month_day"))
+    lines = t.order_lines.select("order_id", "product_id", "amount").join(brands, "product_id")
+    monthly = (heads.join(lines, "order_id").groupBy("brand", "month_day")
+               .agg(F.sum("amount").cast(sales.MONEY).alias("sum_amount")))
+    return sales.yoy_sales(monthly, periods=12, partition=["brand"], growth=False)
+
+
 def category_z_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, 1997 monthly revenue with year-to-date and twelve-row moving totals."""
     monthly = _category_monthly_all(spark, data_dir, "label").withColumnRenamed("month_day", "year_month")
@@ -346,3 +360,17 @@ SELECT category_name, month_day, sum_amount, month_amount,
        {_PCT.format(a='sum_amount', b='month_amount')} AS share_pct
 FROM t
 """
+
+# Brand revenue per month over all dates, compared twelve rows back within the brand.
+BRAND_YOY_SALES_SQL = f"""
+WITH m AS (SELECT p.brand, CAST(date_trunc('month', o.order_date) AS DATE) AS month_day,
+                  CAST(sum(l.amount) AS DECIMAL(28,4)) AS curr_amount
+           FROM shop_orders o JOIN order_lines l ON o.order_id = l.order_id
+           JOIN products p ON l.product_id = p.product_id GROUP BY 1, 2),
+t AS (SELECT *, lag(month_day, 12) OVER w AS prev_month_1year, lag(curr_amount, 12) OVER w AS prev_amount_1year
+      FROM m WINDOW w AS (PARTITION BY brand ORDER BY month_day))
+SELECT brand, month_day, curr_amount, prev_month_1year, prev_amount_1year,
+       curr_amount - prev_amount_1year AS diff_amount,
+       {_PCT.format(a='curr_amount', b='prev_amount_1year')} AS prev_pct
+FROM t WHERE prev_month_1year IS NOT NULL
+"""
