@@ -193,18 +193,15 @@ _PCT = "100.0 * CAST({a} AS DOUBLE) / nullif(CAST({b} AS DOUBLE), 0)"
 MONTHLY_SALES_SQL = _MONTHLY
 RUN_SQL_TEXT_SQL = _MONTHLY
 
-# Monthly revenue against the row twelve rows earlier.
+# Monthly revenue against the row twelve rows earlier: a self-join on row numbers.
 YOY_SALES_SQL = f"""
 WITH m AS ({_MONTHLY}),
-t AS (SELECT month_day, sum_amount AS curr_amount,
-             lag(month_day, 12) OVER (ORDER BY month_day) AS prev_month_1year,
-             lag(sum_amount, 12) OVER (ORDER BY month_day) AS prev_amount_1year
-      FROM m)
-SELECT month_day, curr_amount, prev_month_1year, prev_amount_1year,
-       curr_amount - prev_amount_1year AS diff_amount,
-       {_PCT.format(a='curr_amount', b='prev_amount_1year')} AS prev_pct,
-       {_PCT.format(a='curr_amount - prev_amount_1year', b='prev_amount_1year')} AS prev_growth_pct
-FROM t WHERE prev_month_1year IS NOT NULL
+r AS (SELECT *, row_number() OVER (ORDER BY month_day) AS rn FROM m)
+SELECT c.month_day, c.sum_amount AS curr_amount, p.month_day AS prev_month_1year,
+       p.sum_amount AS prev_amount_1year, c.sum_amount - p.sum_amount AS diff_amount,
+       {_PCT.format(a='c.sum_amount', b='p.sum_amount')} AS prev_pct,
+       {_PCT.format(a='c.sum_amount - p.sum_amount', b='p.sum_amount')} AS prev_growth_pct
+FROM r c JOIN r p ON p.rn = c.rn - 12
 """
 
 # Monthly revenue against the same calendar month one year earlier.
@@ -226,12 +223,12 @@ UNION ALL SELECT month_day, 'curr_amount', 'primary', CAST(curr_amount AS DOUBLE
 UNION ALL SELECT month_day, 'prev_pct', 'secondary', prev_pct FROM y
 """
 
-# Every monthly row with the month and revenue twelve rows earlier.
+# Every monthly row with the month and revenue twelve rows earlier (left self-join).
 WINDOW_LAG_OFFSET_SQL = f"""
-WITH m AS ({_MONTHLY})
-SELECT month_day, sum_amount, lag(month_day, 12) OVER (ORDER BY month_day) AS prev_month_1year,
-       lag(sum_amount, 12) OVER (ORDER BY month_day) AS prev_amount_1year
-FROM m
+WITH m AS ({_MONTHLY}),
+r AS (SELECT *, row_number() OVER (ORDER BY month_day) AS rn FROM m)
+SELECT c.month_day, c.sum_amount, p.month_day AS prev_month_1year, p.sum_amount AS prev_amount_1year
+FROM r c LEFT JOIN r p ON p.rn = c.rn - 12
 """
 
 _CATEGORY_JOIN = """
@@ -272,28 +269,31 @@ WINDOW w AS (PARTITION BY category_name ORDER BY month_day
 """
 
 
-def _z_sql(source: str, where: str, moving: str, partition: str = "", columns: str = "*") -> str:
+def _z_sql(source: str, where: str, calendar: bool = False, partition: str = "",
+           columns: str = "*") -> str:
+    """Z chart by correlated sums over the monthly rows (no window frames)."""
+    same = f"b.{partition} = a.{partition} AND " if partition else ""
+    lead = f"a.{partition}, " if partition else ""
     part = f"PARTITION BY {partition} " if partition else ""
-    lead = f"{partition}, " if partition else ""
+    span = "b.idx BETWEEN a.idx - 11 AND a.idx" if calendar else "b.rn BETWEEN a.rn - 11 AND a.rn"
     return f"""
 WITH m AS ({source}),
-t AS (SELECT {lead}year_month, substring(year_month, 1, 4) AS year, sum_amount,
-        CAST(sum(sum_amount) OVER (PARTITION BY {lead}substring(year_month, 1, 4) ORDER BY year_month)
-             AS DECIMAL(38,4)) AS acc_amount,
-        CAST(sum(sum_amount) OVER ({part}{moving}) AS DECIMAL(38,4)) AS year_ma_amount
-      FROM m)
+r AS (SELECT *, row_number() OVER ({part}ORDER BY year_month) AS rn,
+             CAST(substring(year_month, 1, 4) AS INTEGER) * 12 + CAST(substring(year_month, 5, 2) AS INTEGER) AS idx
+      FROM m),
+t AS (SELECT {lead}a.year_month, substring(a.year_month, 1, 4) AS year, a.sum_amount,
+        CAST((SELECT sum(b.sum_amount) FROM r b WHERE {same}substring(b.year_month, 1, 4) = substring(a.year_month, 1, 4)
+              AND b.year_month <= a.year_month) AS DECIMAL(38,4)) AS acc_amount,
+        CAST((SELECT sum(b.sum_amount) FROM r b WHERE {same}{span}) AS DECIMAL(38,4)) AS year_ma_amount
+      FROM r a)
 SELECT {columns} FROM t WHERE {where}
 """
 
 
-_ROWS_12 = "ORDER BY year_month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW"
-_CALENDAR_12 = ("ORDER BY CAST(substring(year_month, 1, 4) AS INTEGER) * 12 + "
-                "CAST(substring(year_month, 5, 2) AS INTEGER) RANGE BETWEEN 11 PRECEDING AND CURRENT ROW")
-
 # Z charts: twelve-row moving sum, shown for 1997 or for 199801..199805; calendar form.
-Z_CHART_SQL = _z_sql(_MONTHLY_LABEL, "year = '1997'", _ROWS_12)
-Z_CHART_RANGE_SQL = _z_sql(_MONTHLY_LABEL, "year_month BETWEEN '199801' AND '199805'", _ROWS_12)
-Z_CHART_CALENDAR_SQL = _z_sql(_MONTHLY_LABEL, "year = '1997'", _CALENDAR_12)
+Z_CHART_SQL = _z_sql(_MONTHLY_LABEL, "year = '1997'")
+Z_CHART_RANGE_SQL = _z_sql(_MONTHLY_LABEL, "year_month BETWEEN '199801' AND '199805'")
+Z_CHART_CALENDAR_SQL = _z_sql(_MONTHLY_LABEL, "year = '1997'", calendar=True)
 
 # The 1997 Z chart as three long-form series.
 Z_CHART_SERIES_SQL = f"""
@@ -308,19 +308,18 @@ CATEGORY_YOY_SALES_SQL = f"""
 WITH m AS (SELECT c.category_name, CAST(date_trunc('month', o.order_date) AS DATE) AS month_day,
                   CAST(sum(l.amount) AS DECIMAL(28,4)) AS curr_amount
            {_CATEGORY_JOIN} GROUP BY 1, 2),
-t AS (SELECT *, lag(month_day, 12) OVER w AS prev_month_1year, lag(curr_amount, 12) OVER w AS prev_amount_1year
-      FROM m WINDOW w AS (PARTITION BY category_name ORDER BY month_day))
-SELECT category_name, month_day, curr_amount, prev_month_1year, prev_amount_1year,
-       curr_amount - prev_amount_1year AS diff_amount,
-       {_PCT.format(a='curr_amount', b='prev_amount_1year')} AS prev_pct
-FROM t WHERE prev_month_1year IS NOT NULL
+r AS (SELECT *, row_number() OVER (PARTITION BY category_name ORDER BY month_day) AS rn FROM m)
+SELECT c.category_name, c.month_day, c.curr_amount, p.month_day AS prev_month_1year,
+       p.curr_amount AS prev_amount_1year, c.curr_amount - p.curr_amount AS diff_amount,
+       {_PCT.format(a='c.curr_amount', b='p.curr_amount')} AS prev_pct
+FROM r c JOIN r p ON p.category_name = c.category_name AND p.rn = c.rn - 12
 """
 
 # Per-category Z chart of 1997.
 CATEGORY_Z_CHART_SQL = _z_sql(
     f"""SELECT c.category_name, strftime(o.order_date, '%Y%m') AS year_month,
                CAST(sum(l.amount) AS DECIMAL(28,4)) AS sum_amount {_CATEGORY_JOIN} GROUP BY 1, 2""",
-    "year = '1997'", _ROWS_12, partition="category_name",
+    "year = '1997'", partition="category_name",
     columns="category_name, year_month, sum_amount, acc_amount, year_ma_amount")
 
 # Daily shop revenue with a twelve-row moving total.
@@ -367,10 +366,9 @@ WITH m AS (SELECT p.brand, CAST(date_trunc('month', o.order_date) AS DATE) AS mo
                   CAST(sum(l.amount) AS DECIMAL(28,4)) AS curr_amount
            FROM shop_orders o JOIN order_lines l ON o.order_id = l.order_id
            JOIN products p ON l.product_id = p.product_id GROUP BY 1, 2),
-t AS (SELECT *, lag(month_day, 12) OVER w AS prev_month_1year, lag(curr_amount, 12) OVER w AS prev_amount_1year
-      FROM m WINDOW w AS (PARTITION BY brand ORDER BY month_day))
-SELECT brand, month_day, curr_amount, prev_month_1year, prev_amount_1year,
-       curr_amount - prev_amount_1year AS diff_amount,
-       {_PCT.format(a='curr_amount', b='prev_amount_1year')} AS prev_pct
-FROM t WHERE prev_month_1year IS NOT NULL
+r AS (SELECT *, row_number() OVER (PARTITION BY brand ORDER BY month_day) AS rn FROM m)
+SELECT c.brand, c.month_day, c.curr_amount, p.month_day AS prev_month_1year,
+       p.curr_amount AS prev_amount_1year, c.curr_amount - p.curr_amount AS diff_amount,
+       {_PCT.format(a='c.curr_amount', b='p.curr_amount')} AS prev_pct
+FROM r c JOIN r p ON p.brand IS NOT DISTINCT FROM c.brand AND p.rn = c.rn - 12
 """
