@@ -194,9 +194,10 @@ AGG_HAVING_SQL = """SELECT customer_id, count(*) AS order_rows FROM shop_orders
 GROUP BY customer_id HAVING count(*) >= 50"""
 GROUP_BY_EXPR_SQL = """SELECT ship_via, CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS order_rows
 FROM shop_orders GROUP BY 1, 2"""
-WINDOW_LAG_SQL = """SELECT order_id, customer_id, order_date,
-lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS prev_order_date
-FROM shop_orders"""
+WINDOW_LAG_SQL = """WITH r AS (SELECT order_id, customer_id, order_date,
+row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS rn FROM shop_orders)
+SELECT c.order_id, c.customer_id, c.order_date, p.order_date AS prev_order_date
+FROM r c LEFT JOIN r p ON p.customer_id IS NOT DISTINCT FROM c.customer_id AND p.rn = c.rn - 1"""
 WINDOW_FIRST_VALUE_SQL = """SELECT order_id, user_id, order_time,
 min(order_time) OVER (PARTITION BY user_id) AS first_order_time FROM web_orders"""
 SORT_ROWS_SQL = """SELECT city, count(*) AS customers FROM shop_customers GROUP BY city

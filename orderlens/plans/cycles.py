@@ -141,13 +141,14 @@ FROM bins LEFT JOIN cnt USING (b)
 """
 
 
-# Shop order gaps: lag of order_date per customer ordered by date then order id.
+# Shop order gaps: each row against the row before it (row numbers per customer,
+# ordered by date then order id; NULL customers are one group).
 ORDER_GAPS_SQL = """
-SELECT order_id, customer_id, order_date, CAST(order_date - prev AS INTEGER) AS days_since_prev_order
-FROM (SELECT order_id, customer_id, order_date,
-             lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS prev
-      FROM shop_orders) t
-WHERE prev IS NOT NULL
+WITH r AS (SELECT order_id, customer_id, order_date,
+                  row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS rn
+           FROM shop_orders)
+SELECT c.order_id, c.customer_id, c.order_date, CAST(c.order_date - p.order_date AS INTEGER) AS days_since_prev_order
+FROM r c JOIN r p ON p.customer_id IS NOT DISTINCT FROM c.customer_id AND p.rn = c.rn - 1
 """
 
 # Purchase cycle of shop customers with two or more orders since 1998-02-06.
@@ -197,14 +198,14 @@ FILTER_AFTER_WINDOW_SQL = f"""
 SELECT * FROM ({ORDER_GAPS_SQL}) g WHERE year(order_date) = 1997
 """
 
-# Web user gaps between calendar days, ordered by time then order id.
+# Web user gaps between calendar days, each row against the row before it.
 WEB_ORDER_GAPS_SQL = """
-SELECT order_id, user_id, order_time,
-       CAST(CAST(order_time AS DATE) - CAST(prev AS DATE) AS INTEGER) AS days_since_prev_order
-FROM (SELECT order_id, user_id, order_time,
-             lag(order_time) OVER (PARTITION BY user_id ORDER BY order_time, order_id) AS prev
-      FROM web_orders) t
-WHERE prev IS NOT NULL
+WITH r AS (SELECT order_id, user_id, order_time,
+                  row_number() OVER (PARTITION BY user_id ORDER BY order_time, order_id) AS rn
+           FROM web_orders)
+SELECT c.order_id, c.user_id, c.order_time,
+       CAST(CAST(c.order_time AS DATE) - CAST(p.order_time AS DATE) AS INTEGER) AS days_since_prev_order
+FROM r c JOIN r p ON p.user_id = c.user_id AND p.rn = c.rn - 1
 """
 
 # Web purchase cycle since 2016-08-03 00:00.
