@@ -246,11 +246,14 @@ WHERE o.order_date BETWEEN DATE '1996-07-01' AND DATE '1997-06-30'
 GROUP BY 1, 2
 """
 
-# Ratio to each category's first month, rounded half away from zero with integer math.
+# Ratio to each category's first month (found by a join to the earliest month), rounded
+# half away from zero with integer arithmetic.
 FAN_CHART_SQL = f"""
 WITH m AS ({CATEGORY_MONTHLY_SALES_SQL}),
-b AS (SELECT *, first_value(sum_amount) OVER (PARTITION BY category_name ORDER BY month_day) AS base_amount
-      FROM m),
+f AS (SELECT category_name, min(month_day) AS first_month FROM m GROUP BY 1),
+b AS (SELECT m.*, base.sum_amount AS base_amount
+      FROM m JOIN f USING (category_name)
+      JOIN m base ON base.category_name = m.category_name AND base.month_day = f.first_month),
 u AS (SELECT *, CAST(sum_amount * 10000 AS HUGEINT) AS a4, CAST(base_amount * 10000 AS HUGEINT) AS b4 FROM b)
 SELECT category_name, month_day, sum_amount, base_amount,
        CAST(sign(a4) * sign(b4) * ((20000 * abs(a4) + abs(b4)) // nullif(2 * abs(b4), 0)) / 100.0
@@ -258,14 +261,15 @@ SELECT category_name, month_day, sum_amount, base_amount,
 FROM u
 """
 
-# First- and last-month revenue of each category beside every row.
+# First- and last-month revenue of each category beside every row (joins to the
+# earliest and latest month of the category).
 FAN_CHART_LAST_VALUE_SQL = f"""
-WITH m AS ({CATEGORY_MONTHLY_SALES_SQL})
-SELECT category_name, month_day, sum_amount,
-       first_value(sum_amount) OVER w AS base_amount, last_value(sum_amount) OVER w AS last_amount
-FROM m
-WINDOW w AS (PARTITION BY category_name ORDER BY month_day
-             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+WITH m AS ({CATEGORY_MONTHLY_SALES_SQL}),
+f AS (SELECT category_name, min(month_day) AS first_month, max(month_day) AS last_month FROM m GROUP BY 1)
+SELECT m.category_name, m.month_day, m.sum_amount, b.sum_amount AS base_amount, e.sum_amount AS last_amount
+FROM m JOIN f USING (category_name)
+JOIN m b ON b.category_name = m.category_name AND b.month_day = f.first_month
+JOIN m e ON e.category_name = m.category_name AND e.month_day = f.last_month
 """
 
 
