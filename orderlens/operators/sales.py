@@ -245,3 +245,26 @@ def share_of_month(category_monthly: DataFrame) -> DataFrame:
     month_total = F.sum("sum_amount").over(Window.partitionBy("month_day")).cast(RUNNING_MONEY)
     return (category_monthly.withColumn("month_amount", month_total)
             .withColumn("share_pct", percent(F.col("sum_amount"), F.col("month_amount"))))
+
+
+def product_uptake(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, line rows and distinct buyers per product and month since its launch.
+
+    The month offset is the calendar-month distance from the launch month to the order
+    month (negative for orders dated before the launch).  Buyers are distinct non-NULL
+    customers.  Distinct buyers are counted from (product, offset, customer) rows that are
+    partially aggregated before their shuffle, so a product on a large share of lines
+    never meets all of its lines in one task.  The launch dates are a broadcast of the
+    product table when it is within the dimension bound.
+    Output: ``product_id, months_since_launch, revenue, line_rows, buyers``.
+    """
+    launch = bounded_broadcast(products.select("product_id", "launch_date"), DIMENSION_BROADCAST_ROWS)
+    heads = orders.select("order_id", "customer_id", "order_date")
+    rows = (lines.select("order_id", "product_id", "amount").join(launch, "product_id")
+            .join(heads, "order_id"))
+    offset = (month_index(F.col("order_date")) - month_index(F.col("launch_date"))).cast("int")
+    per_buyer = rows.groupBy("product_id", offset.alias("months_since_launch"), "customer_id").agg(
+        F.sum("amount").alias("_amount"), F.count(F.lit(1)).alias("_rows"))
+    return per_buyer.groupBy("product_id", "months_since_launch").agg(
+        F.sum("_amount").cast(MONEY).alias("revenue"), F.sum("_rows").alias("line_rows"),
+        F.count("customer_id").alias("buyers"))

@@ -132,6 +132,12 @@ def brand_yoy_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.yoy_sales(monthly, periods=12, partition=["brand"], growth=False)
 
 
+def new_product_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, line rows and buyers of each product by months since its launch."""
+    t = OrderTables(spark, data_dir)
+    return sales.product_uptake(t.shop_orders, t.order_lines, t.products)
+
+
 def category_z_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, 1997 monthly revenue with year-to-date and twelve-row moving totals."""
     monthly = _category_monthly_all(spark, data_dir, "label").withColumnRenamed("month_day", "year_month")
@@ -376,3 +382,15 @@ SELECT c.brand, c.month_day, c.curr_amount, p.month_day AS prev_month_1year,
        {_PCT.format(a='c.curr_amount', b='p.curr_amount')} AS prev_pct
 FROM r c JOIN r p ON p.brand IS NOT DISTINCT FROM c.brand AND p.rn = c.rn - 12
 """
+
+# Product revenue, lines and distinct buyers by months since launch.
+NEW_PRODUCT_UPTAKE_SQL = """
+SELECT l.product_id,
+       CAST((year(o.order_date) * 12 + month(o.order_date)) - (year(p.launch_date) * 12 + month(p.launch_date))
+            AS INTEGER) AS months_since_launch,
+       CAST(sum(l.amount) AS DECIMAL(28,4)) AS revenue, count(*) AS line_rows,
+       count(DISTINCT o.customer_id) AS buyers
+FROM order_lines l JOIN products p ON l.product_id = p.product_id
+JOIN shop_orders o ON o.order_id = l.order_id
+GROUP BY 1, 2
+"""

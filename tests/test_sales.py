@@ -89,7 +89,7 @@ def test_monthly_sales_skips_null_and_keeps_returns(spark):
     "window_lag_offset", "category_monthly_sales", "fan_chart", "fan_chart_last_value",
     "z_chart", "z_chart_range", "z_chart_calendar", "z_chart_series", "category_yoy_sales",
     "category_z_chart", "window_moving_sum", "window_running_sum", "date_trunc_month",
-    "category_revenue_share", "brand_yoy_sales",
+    "category_revenue_share", "brand_yoy_sales", "new_product_uptake",
 ])
 def test_jobs_match_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, data_dir(folder))
