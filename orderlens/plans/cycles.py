@@ -170,18 +170,18 @@ WHERE order_date BETWEEN DATE '1998-02-06' AND DATE '1998-05-06'
 GROUP BY customer_id
 """
 
-# Per shop customer: order rows, first/last date, cycle and the largest order gap.
-CUSTOMER_ORDER_PROFILE_SQL = """
-WITH g AS (
-  SELECT customer_id, order_date,
-         order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS gap
-  FROM shop_orders)
-SELECT customer_id, count(*) AS cnt_order, min(order_date) AS first_order_date,
-       max(order_date) AS last_order_date,
-       CASE WHEN count(*) > 1 THEN CAST((max(order_date) - min(order_date)) // nullif(count(*) - 1, 0) AS BIGINT) END
+# Per shop customer: order rows, first/last date, cycle and the largest order gap (the
+# gaps from a self-join of each row with the row before it).
+CUSTOMER_ORDER_PROFILE_SQL = f"""
+WITH g AS ({ORDER_GAPS_SQL}),
+mg AS (SELECT customer_id, max(days_since_prev_order) AS max_gap FROM g GROUP BY 1)
+SELECT o.customer_id, count(*) AS cnt_order, min(o.order_date) AS first_order_date,
+       max(o.order_date) AS last_order_date,
+       CASE WHEN count(*) > 1 THEN CAST((max(o.order_date) - min(o.order_date)) // nullif(count(*) - 1, 0) AS BIGINT) END
          AS purchasing_cycle,
-       CAST(max(gap) AS INTEGER) AS max_gap_days
-FROM g GROUP BY customer_id
+       CAST(any_value(mg.max_gap) AS INTEGER) AS max_gap_days
+FROM shop_orders o LEFT JOIN mg ON mg.customer_id IS NOT DISTINCT FROM o.customer_id
+GROUP BY o.customer_id
 """
 
 # Histograms of the gaps (100 bins) and cycles (10 bins).
