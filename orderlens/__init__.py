@@ -9,6 +9,7 @@ The package is layered:
 * ``orderlens.plans``     -- named jobs that read a folder of tables and compose operators.
 * ``orderlens.streaming`` -- incremental and Structured Streaming versions of the monthly,
   daily, gap, RFM and de-duplication jobs.
+* ``orderlens.cli``       -- ``python -m orderlens run <job> --data <folder>``.
 """
 
 __version__ = "0.1.0"

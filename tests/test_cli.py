@@ -17,3 +17,11 @@ def test_run_writes_the_result(spark, tmp_path):
 def test_list(capsys):
     assert main(["list"]) == 0
     assert "order_gap_histogram" in capsys.readouterr().out
+
+
+def test_run_writes_csv_with_a_header(spark, tmp_path):
+    out = str(tmp_path / "segments")
+    assert main(["run", "rfm_segments", "--data", data_dir("sf0.001"), "--out", out, "--format", "csv"]) == 0
+    df = spark.read.option("header", "true").csv(out)
+    assert df.columns == ["total_grade", "rfm_gubun", "grade_cnt"]
+    assert df.count() == available_jobs()["rfm_segments"](spark, data_dir("sf0.001")).count()
