@@ -35,3 +35,18 @@ def approx_quantiles(df: DataFrame, column: str, quantiles: Sequence[float],
     return (stats.where(F.col("_v").isNotNull())
             .select(F.explode(pairs).alias("_p"))
             .select(F.col("_p.q").alias("quantile"), F.col("_p.v").alias(out)))
+
+
+def approx_group_quantiles(df: DataFrame, by: Sequence[Column | str], column: str,
+                           quantiles: Sequence[float], names: Sequence[str],
+                           accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of ``column`` per group, one column per quantile.
+
+    NULL values are skipped; each answer's rank in its group is within ``n / accuracy``
+    of ``q * n``.  Output: ``*by, rows, *names``.
+    """
+    qs = [float(q) for q in quantiles]
+    stats = (df.where(F.col(column).isNotNull()).groupBy(*by)
+             .agg(F.count(F.lit(1)).alias("rows"), F.percentile_approx(column, qs, accuracy).alias("_q")))
+    return stats.select(*[c for c in stats.columns if c not in ("_q",)],
+                        *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])

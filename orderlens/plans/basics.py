@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import calendar_day, date_lit, days_between
+from orderlens.functions.dates import calendar_day, date_lit, days_between, month_start
 from orderlens.operators import cycles
+from orderlens.operators.approx import approx_group_quantiles
 from orderlens.operators.sales import MONEY, category_lines
 from orderlens.sources.tables import OrderTables, scan_shop_orders
 
@@ -164,6 +165,16 @@ def date_trunc_day(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("order_rows"), F.count_distinct("user_id").alias("buyers"))
 
 
+def shipping_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: shipped order rows and the approximate median and 90th
+    percentile of days from order to shipment."""
+    orders = OrderTables(spark, data_dir).shop_orders
+    delays = orders.select(month_start("order_date").alias("month_day"),
+                           days_between("shipped_date", "order_date").alias("ship_days"))
+    return approx_group_quantiles(delays, ["month_day"], "ship_days", [0.5, 0.9],
+                                  ["median_ship_days", "p90_ship_days"])
+
+
 def date_diff_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed days from order to shipment for every shop order row."""
     orders = OrderTables(spark, data_dir).shop_orders

@@ -33,3 +33,24 @@ def test_filters_reach_the_parquet_scan(spark):
     plan = jobs.filter_between(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in plan
     assert "ReadSchema: struct<order_id:bigint,customer_id:string,order_date:date>" in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shipping_delay_quantiles_within_rank_error(spark, folder):
+    from collections import defaultdict
+
+    from tests.conftest import duck
+    got = {r.month_day: r for r in jobs.shipping_delay_by_month(spark, data_dir(folder)).collect()}
+    by_month = defaultdict(list)
+    for month, days in duck(data_dir(folder)).sql(
+            "SELECT CAST(date_trunc('month', order_date) AS DATE), CAST(shipped_date - order_date AS INTEGER) "
+            "FROM shop_orders WHERE shipped_date IS NOT NULL").fetchall():
+        by_month[month].append(days)
+    assert got.keys() == by_month.keys()
+    for month, values in by_month.items():
+        values.sort()
+        n = len(values)
+        assert got[month].rows == n
+        for q, v in ((0.5, got[month].median_ship_days), (0.9, got[month].p90_ship_days)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= max(1, 0.01 * n)
