@@ -8,8 +8,6 @@ and only data cells that can reach it are sent there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,11 +31,16 @@ def whole_vector(vector: Column, scale: int) -> Column:
     return F.when(usable & (F.size(vector) > 0), scaled)
 
 
-def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest pivot of each row and the distance to it."""
-    squares = (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ pivots.T + (pivots**2).sum(axis=1)
-    cell = squares.argmin(axis=1)
-    return cell, np.sqrt(((vectors - pivots[cell]) ** 2).sum(axis=1))
+def _nearest(pivots: np.ndarray):
+    """A column function: the nearest pivot of a vector and the distance to it."""
+
+    @F.pandas_udf("cell int, distance double")
+    def place(vector: pd.Series) -> pd.DataFrame:
+        rows = np.stack(vector) if len(vector) else np.zeros((0, pivots.shape[1]))
+        cell = ((pivots**2).sum(axis=1) - 2 * rows @ pivots.T).argmin(axis=1)
+        return pd.DataFrame({"cell": cell, "distance": np.sqrt(((rows - pivots[cell]) ** 2).sum(axis=1))})
+
+    return place
 
 
 def _cells_to_send(queries: pd.DataFrame, data: pd.DataFrame, pivots: np.ndarray, k: int) -> list[tuple[int, int]]:
@@ -74,10 +77,10 @@ def _best_in_block(k: int):
                 scores = (left[at : at + SLICE] @ right.T).astype(np.int64)
                 # One number orders by score, then by smaller id.
                 keys = scores * size + np.arange(size - 1, -1, -1)
-                keys[own[at : at + SLICE, None] == ids] = np.iinfo(np.int64).min
+                keys[own[at : at + SLICE, None] == ids] = -np.iinfo(np.int64).max
                 best = np.argpartition(-keys, min(k, size) - 1, axis=1)[:, :k]
                 query, column = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-                real = keys[query, column] > np.iinfo(np.int64).min
+                real = keys[query, column] > -np.iinfo(np.int64).max
                 query, column = query[real], column[real]
                 rows.append(pd.DataFrame({"query_id": own[at + query], "vec_id": ids[column],
                                           "score": scores[query, column]}))
@@ -101,13 +104,40 @@ def top_products(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     usable = usable.where(F.size("vector") == F.lit(width))
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(DATA_PIVOTS).collect()
     pivots = np.array([r["vector"] for r in sample], float).reshape(len(sample), width or 0)
-    some = pivots[:QUERY_PIVOTS]
-
-    @F.pandas_udf("cell int, distance double")
-    def place(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for vector, is_query in batches:
-            if len(vector):
-                cell, distance = _nearest(np.stack(vector), np.where(is_query.iloc[0], 1, 0) and some or pivots)
-                yield pd.DataFrame({"cell": cell, "distance": distance})
-
-    raise NotImplementedError
+    if not len(pivots):
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    data = write_and_read_back(usable.withColumn("at", _nearest(pivots)("vector")), "vector-cells")
+    asked = write_and_read_back(usable.where("is_query").withColumn("at", _nearest(pivots[:QUERY_PIVOTS])("vector")),
+                                "query-cells")
+    own, other = (x.groupBy("at.cell").agg(F.max("at.distance").alias("radius"), F.count("*").alias("rows")).toPandas()
+                  for x in (asked, data))  # a row for each pivot at most
+    sizes = dict(zip(other["cell"], other["rows"]))
+    sent: dict[int, list[int]] = {}
+    for cell, to in _cells_to_send(own, other, pivots, k):
+        sent.setdefault(cell, []).append(to)
+    # Both sides of a query cell are cut into blocks by a hash of the id; every two blocks meet once.
+    cuts = [(int(cell), -(-int(rows) // QUERY_BLOCK), -(-int(sum(sizes[j] for j in sent[cell])) // DATA_BLOCK))
+            for cell, rows in zip(own["cell"], own["rows"])]
+    cut_schema = "query_cell int, query_blocks int, data_blocks int"
+    to_query_cells = spark.createDataFrame([(j, *cut) for cut in cuts for j in sent[cut[0]]], f"cell int, {cut_schema}")
+    block = {kind: F.pmod(F.xxhash64("vec_id"), F.col(f"{kind}_blocks")).cast("int") for kind in ("query", "data")}
+    every = {kind: F.explode(F.sequence(F.lit(0), F.col(f"{kind}_blocks") - 1)) for kind in ("query", "data")}
+    keys = ["query_cell", "query_block", "data_block"]
+    left = (asked.select("vec_id", "vector", F.col("at.cell").alias("query_cell"))
+            .join(spark.createDataFrame(cuts, cut_schema), "query_cell")
+            .select("vec_id", "vector", "query_cell", block["query"].alias("query_block"),
+                    every["data"].alias("data_block")))
+    right = (data.select("vec_id", "vector", F.col("at.cell").alias("cell")).join(to_query_cells, "cell")
+             .select("vec_id", "vector", "query_cell", block["data"].alias("data_block"),
+                     every["query"].alias("query_block")))
+    found = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
+             .applyInPandas(_best_in_block(k), "query_id long, vec_id long, score long"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, every: int = 20, k: int = 20, scale: int = 64) -> DataFrame:
+    """The 20 best rows by inner product for every twentieth embedding, in whole numbers."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", whole_vector(F.col("embedding"), scale).alias("vector"))
+    return top_products(vectors, F.col("vec_id") % every == 0, k)
