@@ -103,35 +103,37 @@ class TokenAutomaton:
         it visits once.
         """
         ids, arcs, size = self.ids.get, self.arcs, len(word)
-        last = word + self.end
-        path: list[tuple[int | None, int]] = [(None, 0)]
-        dead, to = set(), min(size, self.longest)
-        while True:
-            state, at = path[-1]
+        last, longest = word + self.end, self.longest
+        tokens, ends, dead = array("I"), [0], set()
+        state, at, to = -1, 0, size if size < longest else longest
+        while at < size:
             while to > at:
                 token = ids(last[at:] if to == size else word[at:to])
-                if token is not None and (state is None or arcs[state << 32 | token]) and (token, to) not in dead:
-                    break
+                if token is not None and (state < 0 or arcs[state << 32 | token]):
+                    if not dead or (token, to) not in dead:
+                        break
                 to -= 1
+            if to > at:
+                tokens.append(token)
+                ends.append(to)
+                state, at, to = token, to, min(size, to + longest)
+            elif at:
+                dead.add((tokens.pop(), ends.pop()))
+                state, at, to = tokens[-1] if tokens else -1, ends[-1], at - 1
             else:
-                if not at:
-                    raise ValueError(f"no path spells {word!r}")
-                dead.add(path.pop())
-                to = at - 1
-                continue
-            path.append((token, to))
-            if to == size:
-                return array("I", [token for token, _ in path[1:]]).tobytes()
-            to = min(size, to + self.longest)
+                raise ValueError(f"no path spells {word!r}")
+        return tokens.tobytes()
 
     def encode_chunk(self, chunk: str) -> bytes:
         """The ids of a run of characters without white space, as 32-bit numbers."""
+        if chunk.isascii() and chunk.isalpha():
+            return self.word_ids[chunk.lower()]
         out = b""
         for part in self.specials.split(chunk) if "<|" in chunk else (chunk,):
             if part in self.special:
                 out += array("I", [self.special[part]]).tobytes()
                 continue
-            text = unicodedata.normalize("NFC", part)
+            text = part if part.isascii() else unicodedata.normalize("NFC", part)
             text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
             for word in self.words.findall(text):
                 if not (word.isascii() and word.isprintable()):
@@ -149,7 +151,7 @@ def automaton(spec: str) -> TokenAutomaton:
 @lru_cache(maxsize=2)
 def id_bytes(spec: str) -> Memo:
     """The ids of white-space-free runs as 32-bit numbers, kept in each Python process."""
-    return Memo(automaton(spec).encode_chunk)
+    return Memo(automaton(spec).encode_chunk, 600_000)
 
 
 def encode_text(text: str | None, table: Memo) -> bytes:
