@@ -36,6 +36,8 @@ def rounded_percent(numerator: Column, denominator: Column, scale: int = 2) -> C
     """
     k = 10 ** (scale + 2)
     a, b = F.abs(numerator), F.abs(denominator)
-    units = int_div(F.lit(2 * k) * a + b, F.nullif(F.lit(2) * b, F.lit(0)))
+    total, part = F.lit(2 * k) * a + b, F.nullif(F.lit(2) * b, F.lit(0))
+    # ``div`` gives a 64-bit number, which large ratios exceed; this stays decimal.
+    units = ((total - total % part) / part).cast("decimal(36,0)")
     signed = F.when((numerator < 0) != (denominator < 0), -units).otherwise(units)
     return (signed.cast("decimal(36,0)") / F.lit(10 ** scale)).cast(f"decimal(38,{scale})")

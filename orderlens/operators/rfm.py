@@ -121,6 +121,8 @@ def rfm_metrics_as_of(orders: DataFrame, lines: DataFrame, as_of_dates: Sequence
     """
     dates = [as_date(d) for d in as_of_dates]
     line_totals = lines.groupBy(order_id).agg(F.sum(revenue).alias("_rev"))
+    if only_before:  # reaches the scan; later orders count for no date
+        orders = orders.where(F.col(time) < F.lit(max(dates)).cast("timestamp_ntz"))
     per_order = (orders.select(order_id, user, time).join(line_totals, order_id)
                  .groupBy(user, order_id)
                  .agg(F.max(time).alias("_last"), F.sum("_rev").alias("_rev")))
@@ -164,14 +166,20 @@ def rfm_grades(metrics: DataFrame, bands: GradeBands = DEFAULT_BANDS) -> DataFra
     })
 
 
+#: Rows of a band table at most; every value is compared with each of them.
+MOST_BANDS = 1_000
+
+
 def attach_band(df: DataFrame, value: str, bands: DataFrame, low: str, high: str,
                 grade: str = "grade", out: str = "band") -> DataFrame:
     """Left range join: attach the grade of the band row with ``low <= value <= high``.
 
-    The band table is a handful of literal rows, so it is broadcast and the join runs as
-    a nested loop over those rows inside each task, without a shuffle.  Rows in no band
-    keep a NULL grade.
+    The band table is a handful of rows, so it is broadcast and the join runs as a nested
+    loop over those rows inside each task, without a shuffle.  Over ``MOST_BANDS`` rows are an
+    error.  Rows in no band keep a NULL grade.
     """
+    if bands.limit(MOST_BANDS + 1).count() > MOST_BANDS:
+        raise ValueError(f"a band table has at most {MOST_BANDS} rows")
     b = F.broadcast(bands.select(F.col(grade).alias(out), F.col(low).alias("_lo"),
                                  F.col(high).alias("_hi")))
     return (df.join(b, F.col(value).between(F.col("_lo"), F.col("_hi")), "left")

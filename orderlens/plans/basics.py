@@ -129,26 +129,16 @@ def window_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.previous_order_dates(scan_shop_orders_job(spark, data_dir))
 
 
-# Salt buckets spreading one user's order rows over several join tasks.
-FIRST_VALUE_SALTS = 16
-
-
 def window_first_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web order row with the time of the same user's first order.
 
     The first time is a per-user minimum (partially aggregated, so a heavy user costs
-    one row per map task) joined back to the rows.  The join is salted: order rows get
-    a salt from a hash of their order id, and each user's one-row minimum is repeated
-    for every salt, so a user holding a large share of the orders is joined in
-    ``FIRST_VALUE_SALTS`` tasks instead of one.
+    one row per map task) joined back to the rows.  Adaptive execution splits the rows of
+    a heavy user among several join tasks.
     """
     orders = OrderTables(spark, data_dir).web_orders.select("order_id", "user_id", "order_time")
     firsts = orders.groupBy("user_id").agg(F.min("order_time").alias("first_order_time"))
-    salts = F.explode(F.sequence(F.lit(0), F.lit(FIRST_VALUE_SALTS - 1))).alias("_salt")
-    salted_firsts = firsts.select("user_id", "first_order_time", salts)
-    salted_rows = orders.withColumn("_salt", F.pmod(F.xxhash64("order_id"), F.lit(FIRST_VALUE_SALTS)).cast("int"))
-    return (salted_rows.join(salted_firsts, ["user_id", "_salt"])
-            .select("order_id", "user_id", "order_time", "first_order_time"))
+    return orders.join(firsts, "user_id").select("order_id", "user_id", "order_time", "first_order_time")
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:

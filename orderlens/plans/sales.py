@@ -77,11 +77,25 @@ def fan_chart_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.fan_chart(category_monthly_sales(spark, data_dir), last_value=True)
 
 
+#: Columns of a wide chart table at most.
+MOST_SERIES = 1_000
+
+
+def series_names(rows: DataFrame, column: str, most: int = MOST_SERIES) -> list[str]:
+    """The distinct values of ``column`` in order, to name the columns of a wide chart table."""
+    names = [r[0] for r in rows.select(column).distinct().limit(most + 1).collect()]
+    if len(names) > most:
+        raise ValueError(f"over {most} values of {column}; group them before charting")
+    return sorted(names)
+
+
 def fan_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fan-chart ratios as one row per month and one column per category."""
+    """Fan-chart ratios as one row per month and one column per category.
+
+    More than ``MOST_SERIES`` category names are an error.
+    """
     t = OrderTables(spark, data_dir)
-    names = sorted(r[0] for r in sales.category_lookup(t.products, t.categories)
-                   .select("category_name").distinct().collect())
+    names = series_names(sales.category_lookup(t.products, t.categories), "category_name")
     return series_wide(fan_chart(spark, data_dir), "month_day", "category_name", "base_ratio", names)
 
 

@@ -107,3 +107,32 @@ def test_kmeans_users_sit_nearest_their_own_centroid(spark):
     labels = sorted(set(seg))
     nearest = np.array(labels)[np.argmin(((z[:, None, :] - centers[None]) ** 2).sum(axis=2), axis=1)]
     assert (nearest == seg).mean() >= 0.99
+
+
+def test_overall_grade_of_every_label(spark):
+    """Each of the 27 labels, written out, so that a changed rule shows."""
+    a, b = {"AAA", "ABA", "BAA"}, {"BAB", "BBB", "BCB", "CAB", "CBB", "CCA"}
+    labels = [r + f + m for r in "ABC" for f in "ABC" for m in "ABC"]
+    graded = spark.createDataFrame([tuple(x) for x in labels], "recency_grade string, freq_grade string, money_grade string")
+    found = {r.recency_grade + r.freq_grade + r.money_grade: r.total_grade for r in rfm.total_grade(graded).collect()}
+    assert found == {x: "A" if x in a else "B" if x in b else "C" for x in labels}
+
+
+def test_grades_at_every_band_edge(spark):
+    """The first and last value of each band and their neighbours, so that a changed limit shows."""
+    edges = {"recency": {0: None, 1: "A", 14: "A", 15: "B", 50: "B", 51: "C", 99999: "C", 100000: None},
+             "freq": {0: None, 1: "C", 2: "C", 3: "B", 4: "B", 5: "A", 9999: "A", 10000: None},
+             "money": {"-0.0001": None, "0": "C", "49.999": "C", "49.9991": None, "50": "B", "299.999": "B",
+                       "299.9991": None, "300": "A", "999999": "A", "999999.0001": None}}
+    for metric, grades in edges.items():
+        rows = spark.createDataFrame([(str(x),) for x in grades], "x string").selectExpr(
+            *[f"CAST({'x' if name == metric else '1'} AS {kind}) AS {name}"
+              for name, kind in (("recency", "int"), ("freq", "bigint"), ("money", "decimal(28,4)"))])
+        found = [r[f"{metric}_grade"] for r in rfm.rfm_grades(rows).collect()]
+        assert found == list(grades.values()), metric
+
+
+def test_long_band_tables_are_refused(spark):
+    bands = spark.range(rfm.MOST_BANDS + 1).selectExpr("'A' AS grade", "id AS low", "id AS high")
+    with pytest.raises(ValueError, match="band table"):
+        rfm.attach_band(spark.range(1), "id", bands, "low", "high")

@@ -2,9 +2,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderlens.functions.numbers import rounded_percent
 from orderlens.operators import sales
 from orderlens.plans import sales as jobs
+from orderlens.plans.sales import series_names
 from tests.conftest import assert_matches_sql, data_dir
 
 D = dt.date
@@ -114,3 +117,14 @@ def test_fan_chart_series_is_wide(spark):
     assert df.count() == long.select("month_day").distinct().count()
     first = df.orderBy("month_day").first()
     assert all(first[c] in (None, Decimal("100.00")) for c in df.columns[1:])
+
+
+def test_large_ratios_stay_exact(spark):
+    row = spark.sql("SELECT CAST(20000000000000 AS DECIMAL(28,4)) a, CAST(0.0001 AS DECIMAL(28,4)) b").select(
+        rounded_percent(F.col("a"), F.col("b")).alias("ratio")).first()
+    assert row.ratio == Decimal("20000000000000000000.00")
+
+
+def test_too_many_series_are_refused(spark):
+    with pytest.raises(ValueError, match="over 3 values"):
+        series_names(spark.range(4), "id", most=3)
