@@ -36,6 +36,13 @@ def tokenizer_file(folder: str | None, name: str) -> str:
         return file.read()
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the highest ``number``: as many as fit into ``most`` rows with all their ties."""
+    sizes = counts.groupBy("number").count().toPandas().sort_values("number", ascending=False)
+    fitting = sizes["number"][sizes["count"].cumsum() <= most]
+    return counts.where(F.col("number") >= int(fitting.min())) if len(fitting) else counts.limit(0)
+
+
 def chunks_of(text: str) -> list[str]:
     """The runs of a text between white space."""
     if _CONTROLS.search(text):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.bpe import VOCABULARY, automaton
-from orderlens.llm.common import fold_of, read_table, tokenizer_file
+from orderlens.llm.common import fold_of, most_frequent, read_table, tokenizer_file
 from orderlens.session import write_and_read_back
 
 #: Words whose probabilities all tasks hold; the others are joined.
@@ -147,8 +147,8 @@ def score_texts(docs: DataFrame, training: str, spec: str) -> DataFrame:
 
     weighed = write_and_read_back(
         words.mapInPandas(weigh, "word binary, known boolean, base double, log double, number long"), "word-scores")
-    top = weighed.where("known").orderBy(F.desc("number"), "word").limit(FREQUENT_WORDS)
-    frequent = spark.sparkContext.broadcast({bytes(r["word"]): (r["base"], r["log"]) for r in top.collect()})
+    top = most_frequent(weighed.where("known"), FREQUENT_WORDS).select("word", "base", "log").toPandas()
+    frequent = spark.sparkContext.broadcast(dict(zip(map(bytes, top["word"]), zip(top["base"], top["log"]))))
     end = (base_log(texts), math.log10(max(DISCOUNT / 2, texts - DISCOUNT) / tokens) if texts else -1.0)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from orderlens.llm.common import read_table
+from orderlens.llm.common import most_frequent, read_table
 from orderlens.operators.sales import bounded_broadcast
 from orderlens.session import write_and_read_back
 
@@ -126,9 +126,10 @@ def frequent_shingles(docs: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarr
         often = number >= FREQUENT
         return pd.DataFrame({"token": tokens[often], "number": number[often]})
 
-    found = (docs.select("text").mapInPandas(gather, "part int, first long, kind string, steps binary")
-             .groupBy("part").applyInPandas(count, "token long, number long")
-             .orderBy(F.desc("number"), "token").limit(FREQUENT_SHINGLES).toPandas().sort_values("token"))
+    counts = (docs.select("text").mapInPandas(gather, "part int, first long, kind string, steps binary")
+              .groupBy("part").applyInPandas(count, "token long, number long"))
+    found = most_frequent(write_and_read_back(counts, "frequent-shingles"), FREQUENT_SHINGLES)
+    found = found.toPandas().sort_values("token")
     return found["token"].to_numpy(np.uint64), np.log2(found["number"].to_numpy(float) + 1).astype(np.uint64)
 
 
@@ -326,7 +327,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             .join(roots, "node", "left").join(nodes.select("node", "n_shingles"), "node")
             .select("token", "node", F.coalesce("root", "node").alias("root"), "n_shingles"))
     mixed = held.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    held = write_and_read_back(held.join(mixed.select("token"), "token", "left_semi"), "open-tokens")
+    held = held.join(mixed.select("token"), "token", "left_semi")
+    # The tokens of a shared passage are often in the very same sets: one of them is enough.
+    same = (held.groupBy("token").agg(F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sets"), F.count("*").alias("n"))
+            .groupBy("sets", "n").agg(F.min("token").alias("token")))
+    held = write_and_read_back(held.join(same.select("token"), "token", "left_semi"), "open-tokens")
     other = held.select("token", *[F.col(c).alias(f"b_{c}") for c in ("node", "root", "n_shingles")])
     rest = (held.join(other, "token").where("node < b_node and root <> b_root")
             .where(_similar_sizes(F.col("n_shingles"), F.col("b_n_shingles")))
