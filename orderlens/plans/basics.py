@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import calendar_day, date_lit, days_between, month_start
+from orderlens.functions.numbers import percent
 from orderlens.operators import cycles
 from orderlens.operators.approx import approx_group_quantiles
 from orderlens.operators.sales import MONEY, category_lines
@@ -165,6 +166,15 @@ def shipping_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
                                   ["median_ship_days", "p90_ship_days"])
 
 
+def late_load_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: order rows, those loaded more than a week after their order date, and their share."""
+    orders = OrderTables(spark, data_dir).shop_orders
+    late = F.count_if(F.datediff(F.col("loaded_at").cast("date"), F.col("order_date")) > 7)
+    return (orders.groupBy(month_start("order_date").alias("month_day"))
+            .agg(F.count(F.lit(1)).alias("order_rows"), late.alias("late_rows"))
+            .withColumn("late_pct", percent(F.col("late_rows"), F.col("order_rows"))))
+
+
 def date_diff_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed days from order to shipment for every shop order row."""
     orders = OrderTables(spark, data_dir).shop_orders
@@ -205,5 +215,9 @@ SORT_ROWS_SQL = """SELECT city, count(*) AS customers FROM shop_customers GROUP
 ORDER BY city ASC NULLS LAST"""
 DATE_TRUNC_DAY_SQL = """SELECT CAST(order_time AS DATE) AS order_day, count(*) AS order_rows,
 count(DISTINCT user_id) AS buyers FROM web_orders GROUP BY 1"""
+LATE_LOAD_SHARE_BY_MONTH_SQL = """SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_day,
+    count(*) AS order_rows, count(*) FILTER (CAST(loaded_at AS DATE) > order_date + 7) AS late_rows,
+    100.0::DOUBLE * count(*) FILTER (CAST(loaded_at AS DATE) > order_date + 7) / count(*) AS late_pct
+FROM shop_orders GROUP BY 1"""
 DATE_DIFF_DAYS_SQL = """SELECT order_id, order_date, shipped_date,
 CAST(shipped_date - order_date AS INTEGER) AS ship_days FROM shop_orders"""

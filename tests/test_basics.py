@@ -9,6 +9,7 @@ from tests.conftest import assert_matches_sql, data_dir
     "filter_not_null", "filter_since", "filter_between", "join_inner", "join_snowflake",
     "agg_sum", "agg_min_max", "agg_count_rows", "agg_count_distinct", "agg_having",
     "group_by_expr", "window_lag", "window_first_value", "date_trunc_day", "date_diff_days",
+    "late_load_share_by_month",
 ])
 def test_jobs_match_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, data_dir(folder))
