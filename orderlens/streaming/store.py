@@ -156,7 +156,32 @@ class TableStore:
                 rows, parts = current.unionByName(rows), []
             rows.write.mode("errorifexists").parquet(f"{self.root}/{table}/{name}")
             tables[table] = parts + [name]
-        marker = {"seq": seq, "batch": batch, "tables": tables, "notes": dict(notes or {})}
+        self._publish({"seq": seq, "batch": batch, "tables": tables, "notes": dict(notes or {})})
+        return True
+
+    def commit_versions(self, table: str, versions: DataFrame, by: str, batches: Sequence[str]) -> int:
+        """Replace ``table`` once for each of ``batches``, in order; returns how many were committed.
+
+        ``versions`` holds the whole table after every batch, told apart by the column
+        ``by`` (a batch id as text, or a date).  All are written in one job, then committed
+        one by one, so a run that stops in between leaves the table of the last committed
+        batch.  A batch without rows leaves the table empty.
+        """
+        name = f"{uuid.uuid4().hex[:12]}-versions"
+        folder = f"{self.root}/{table}/{name}"
+        tasks = min(len(batches), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        (versions.withColumn("batch", F.col(by).cast("string")).drop(*{by} - {"batch"})
+         .repartition(tasks, "batch").write.mode("errorifexists").partitionBy("batch").parquet(folder))
+        fs, _ = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        written = {st.getPath().getName() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder))}
+        last = self.last_commit() or {"seq": 0, "tables": {}}
+        for seq, batch in enumerate(batches, last["seq"] + 1):
+            part = f"batch={batch}"
+            tables = last["tables"] | {table: [f"{name}/{part}"] if part in written else []}
+            self._publish({"seq": seq, "batch": batch, "tables": tables, "notes": last.get("notes", {})})
+        return len(batches)
+
+    def _publish(self, marker: dict) -> None:
         self._write_marker(marker)
         self._last, self._loaded = marker, True
-        return True
