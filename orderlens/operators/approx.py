@@ -1,14 +1,15 @@
 """Approximate aggregates for data where exact ones are costly.
 
-Both run as ordinary partial-then-final aggregations: HyperLogLog++ sketches and
+They run as ordinary partial-then-final aggregations: HyperLogLog++ sketches and
 quantile summaries are merged across partitions, so no group is ever gathered whole.
+Values that are counted already have exact quantiles at little cost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,6 +38,23 @@ def approx_quantiles(df: DataFrame, column: str, quantiles: Sequence[float],
             .select(F.col("_p.q").alias("quantile"), F.col("_p.v").alias(out)))
 
 
+def counted_quantiles(counts: DataFrame, column: str, number: str, quantiles: Sequence[float],
+                      out: str = "value") -> DataFrame:
+    """Quantiles of values given with their counts, one row per quantile: ``quantile, <out>``.
+
+    Each answer is the smallest value that at least that share of all rows does not exceed.
+    The counts are added up in one task, so the distinct values must be few, such as whole
+    days.  No counts give no rows.
+    """
+    upto = F.sum(number).over(Window.orderBy(column))
+    shares = counts.select(column, (upto / F.sum(number).over(Window.partitionBy())).alias("_share"))
+    found = shares.agg(*[F.min(F.when(F.col("_share") >= q, F.col(column))).alias(f"_{i}")
+                         for i, q in enumerate(quantiles)])
+    rows = F.array(*[F.struct(F.lit(float(q)).alias("quantile"), F.col(f"_{i}").alias(out))
+                     for i, q in enumerate(quantiles)])
+    return found.select(F.inline(rows)).where(F.col(out).isNotNull())
+
+
 def approx_group_quantiles(df: DataFrame, by: Sequence[Column | str], column: str,
                            quantiles: Sequence[float], names: Sequence[str],
                            accuracy: int = 10_000) -> DataFrame:

@@ -13,35 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.bins import bin_width, floor_div
-from orderlens.session import write_and_read_back
 
 
-def histogram(df: DataFrame, column: str, nbins: int) -> DataFrame:
+def histogram(df: DataFrame, column: str, nbins: int, weight: str | None = None) -> DataFrame:
     """Counts of a whole-number column in round-width bins, empty inner bins included.
 
     The width follows :func:`orderlens.functions.bins.bin_width`.  The input is first
     reduced to one row per distinct value with its count (partially aggregated before
-    the shuffle) and that table is written once below ``spark.checkpoint.dir``, so the
-    possibly expensive input is computed once.  Its minimum, maximum and the width --
-    one row -- are then read, and the bins are counted from the written table and
-    completed with the empty bins of the range.  NULLs are skipped; no values gives no
-    rows.  Output: ``bin_start, bin_end, row_count`` (bigint).
+    the shuffle) and cached, so the possibly expensive input is computed once.  The
+    smallest and largest value give the width; the counts of the at most ``nbins`` bins
+    are then fetched and the cache is freed.  ``weight`` names a column of row counts for
+    input that is counted already.  NULLs are skipped; no values gives no rows.
+    Output: ``bin_start, bin_end, row_count`` (bigint).
     """
     spark = df.sparkSession
-    values = df.select(F.col(column).cast("bigint").alias("_v")).where(F.col("_v").isNotNull())
-    freq = write_and_read_back(values.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")), "histogram-values")
-    stats = freq.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-    row = stats.select("lo", "hi", bin_width(F.col("lo"), F.col("hi"), nbins).alias("w")).first()
-    schema = "bin_start bigint, bin_end bigint, row_count bigint"
-    if row is None or row.lo is None:
-        return spark.createDataFrame([], schema)
-    w = int(row.w)
-    counts = (freq.groupBy(floor_div(F.col("_v"), F.lit(w)).alias("_bin"))
-              .agg(F.sum("_n").alias("row_count")))
-    bins = spark.range(row.lo // w, row.hi // w + 1).withColumnRenamed("id", "_bin")
-    return (bins.join(counts, "_bin", "left")
-            .select((F.col("_bin") * w).alias("bin_start"), ((F.col("_bin") + 1) * w).alias("bin_end"),
-                    F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")))
+    rows = F.lit(1) if weight is None else F.col(weight)
+    values = df.select(F.col(column).cast("bigint").alias("_v"), rows.alias("_n")).where(F.col("_v").isNotNull())
+    freq = values.groupBy("_v").agg(F.sum("_n").alias("_n")).persist()
+    try:
+        ends = freq.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi")).where("lo is not null")
+        found = ends.select("lo", "hi", bin_width(F.col("lo"), F.col("hi"), nbins).alias("w")).first()
+        bins = []
+        if found is not None:
+            lo, hi, w = found
+            counts = dict(freq.groupBy(floor_div(F.col("_v"), F.lit(w))).agg(F.sum("_n")).collect())
+            bins = [(b * w, (b + 1) * w, counts.get(b, 0)) for b in range(lo // w, hi // w + 1)]
+    finally:
+        freq.unpersist()
+    return spark.createDataFrame(bins, "bin_start bigint, bin_end bigint, row_count bigint")
 
 
 def hierarchy_totals(df: DataFrame, path: Sequence[str], value: str, root: str = "total",

@@ -127,6 +127,23 @@ def timed_order_gaps(orders: DataFrame, key: str = "user_id", time: str = "order
     return gaps_from_days(firsts, others, [order_id, key, time])
 
 
+def gap_counts(orders: DataFrame, key: str = "customer_id", day: str | Column = "order_date") -> DataFrame:
+    """How often each number of days between consecutive order rows of a customer occurs.
+
+    The counts of :func:`order_gaps` values without its rows: a customer-day with ``n`` rows
+    has ``n - 1`` gaps of 0 and, unless it is the customer's first, one gap to the day before.
+    Rows are counted per customer and day before the shuffle.
+    Output: ``days_since_prev_order, gaps``.
+    """
+    days = orders.groupBy(key, _day_expr(day).alias(_DAY)).agg(F.count(F.lit(1)).alias("_n"))
+    previous = F.lag(_DAY).over(Window.partitionBy(key).orderBy(_DAY))
+    gaps = F.array(
+        F.struct(days_between(F.col(_DAY), F.col(_PREV)).alias("days"), F.lit(1).cast("bigint").alias("n")),
+        F.struct(F.lit(0).alias("days"), (F.col("_n") - 1).alias("n")))
+    return (days.withColumn(_PREV, previous).select(F.inline(gaps)).where("days is not null and n > 0")
+            .groupBy(F.col("days").alias("days_since_prev_order")).agg(F.sum("n").alias("gaps")))
+
+
 def purchase_cycle(orders: DataFrame, since=None, min_orders: int = 2, key: str = "customer_id",
                    date: str = "order_date", time: str | None = None) -> DataFrame:
     """Average whole days between orders for customers with ``min_orders`` or more rows.

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import as_date, calendar_day, days_between
+from orderlens.functions.dates import as_date, calendar_day, date_lit, days_between
 from orderlens.session import write_and_read_back
 
 
@@ -226,16 +226,18 @@ def rfm_segments(graded: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             .orderBy(*[F.col(k).asc_nulls_last() for k in keys], F.col("total_grade").asc_nulls_last()))
 
 
-def grade_migration(graded_from: DataFrame, graded_to: DataFrame, user: str = "user_id") -> DataFrame:
-    """Users per (grade at an earlier date, grade at a later date).
+def grade_migration(graded: DataFrame, before, after, user: str = "user_id") -> DataFrame:
+    """Users per (overall grade as of ``before``, overall grade as of ``after``).
 
-    Every user graded at the later date is counted; ``from_grade`` is NULL for users not
-    graded at the earlier date.
+    ``graded`` has a row per user and as-of date.  Every user graded at the later date is
+    counted; ``from_grade`` is NULL for users not graded at the earlier date.
     """
-    a = graded_from.select(user, F.col("total_grade").alias("from_grade"))
-    b = graded_to.select(user, F.col("total_grade").alias("to_grade"))
-    return (b.join(a, user, "left").groupBy("from_grade", "to_grade")
-            .agg(F.count(F.lit(1)).alias("users")))
+    def grade_at(day):
+        return F.max(F.when(F.col("as_of") == date_lit(day), F.col("total_grade")))
+
+    return (graded.groupBy(user).agg(grade_at(before).alias("from_grade"), grade_at(after).alias("to_grade"))
+            .where(F.col("to_grade").isNotNull())
+            .groupBy("from_grade", "to_grade").agg(F.count(F.lit(1)).alias("users")))
 
 
 def kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7, user: str = "user_id",

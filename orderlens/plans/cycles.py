@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.bins import round_widths
+from orderlens.functions.dates import calendar_day
 from orderlens.operators import cycles, retention
-from orderlens.operators.approx import approx_quantiles
+from orderlens.operators.approx import counted_quantiles
 from orderlens.operators.chart_data import histogram
 from orderlens.operators.sales import DIMENSION_BROADCAST_ROWS, bounded_broadcast, category_lookup
 from orderlens.sources.client import preview
@@ -52,9 +53,13 @@ def customer_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.customer_order_profile(scan_shop_orders(OrderTables(spark, data_dir).shop_orders))
 
 
+def _shop_gap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cycles.gap_counts(scan_shop_orders(OrderTables(spark, data_dir).shop_orders))
+
+
 def order_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of shop order gaps in about one hundred round-width bins."""
-    return histogram(order_gaps(spark, data_dir), "days_since_prev_order", GAP_BINS)
+    return histogram(_shop_gap_counts(spark, data_dir), "days_since_prev_order", GAP_BINS, "gaps")
 
 
 def purchase_cycle_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +96,8 @@ def web_purchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_order_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of web order gaps in about one hundred round-width bins."""
-    return histogram(web_order_gaps(spark, data_dir), "days_since_prev_order", GAP_BINS)
+    gaps = cycles.gap_counts(OrderTables(spark, data_dir).web_orders, "user_id", calendar_day("order_time"))
+    return histogram(gaps, "days_since_prev_order", GAP_BINS, "gaps")
 
 
 def _orders_with_attribute(t: OrderTables, lookup: DataFrame, attribute: str) -> DataFrame:
@@ -252,13 +258,15 @@ GAP_QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of the shop order gaps.
+    """Median, 90th and 99th percentile of the shop order gaps, from how often each gap occurs."""
+    return counted_quantiles(_shop_gap_counts(spark, data_dir), "days_since_prev_order", "gaps", GAP_QUANTILES,
+                             out="gap_days")
 
-    The quantile summaries merge across partitions; the rank error is at most one
-    ten-thousandth of the number of gaps.
-    """
-    return approx_quantiles(order_gaps(spark, data_dir), "days_since_prev_order", GAP_QUANTILES,
-                            accuracy=10_000, out="gap_days")
+
+# The smallest gap that the given share of all gaps does not exceed.
+APPROX_GAP_QUANTILES_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({q} AS DOUBLE) AS quantile, quantile_disc(days_since_prev_order, {q}) AS gap_days FROM ({ORDER_GAPS_SQL}) g"
+    for q in GAP_QUANTILES)
 
 
 def days_to_second_order(spark: SparkSession, data_dir: str) -> DataFrame:

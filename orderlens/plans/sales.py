@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import calendar_day, month_start
-from orderlens.operators import sales
+from orderlens.operators import concentration, sales
 from orderlens.operators.approx import approx_distinct
 from orderlens.operators.chart_data import series_long, series_wide
 from orderlens.sources.sql_text import MONTHLY_SALES_TEXT, run_sql
@@ -146,6 +146,24 @@ def brand_yoy_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.yoy_sales(monthly, periods=12, partition=["brand"], growth=False)
 
 
+def customer_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop revenue per tenth of the customers, ranked by revenue, to show how concentrated sales are."""
+    t = OrderTables(spark, data_dir)
+    return concentration.revenue_groups(concentration.customer_revenue(t.shop_orders, t.order_lines))
+
+
+# Tenths of the customers by revenue, highest first.
+CUSTOMER_REVENUE_DECILES_SQL = """
+WITH c AS (SELECT o.customer_id, coalesce(sum(l.amount), 0) AS revenue
+           FROM shop_orders o JOIN order_lines l ON o.order_id = l.order_id
+           WHERE o.customer_id IS NOT NULL GROUP BY 1),
+d AS (SELECT ntile(10) OVER (ORDER BY revenue DESC) AS decile, revenue FROM c)
+SELECT CAST(decile AS INTEGER) AS decile, count(*) AS customers, CAST(sum(revenue) AS DECIMAL(38,4)) AS revenue,
+       100.0 * CAST(sum(revenue) AS DOUBLE) / nullif(CAST(sum(sum(revenue)) OVER () AS DOUBLE), 0) AS revenue_pct
+FROM d GROUP BY decile
+"""
+
+
 def new_product_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, line rows and buyers of each product by months since its launch."""
     t = OrderTables(spark, data_dir)

@@ -74,7 +74,7 @@ def test_customer_profile_cycle_not_above_max_gap(spark):
     "order_gap_histogram", "purchase_cycle_histogram", "filter_after_window",
     "web_order_gaps", "web_purchase_cycle", "web_order_gap_histogram",
     "repeat_customer_share", "repeat_customer_share_by_category",
-    "returning_buyers_by_month", "customer_cohort_retention", "days_to_second_order",
+    "approx_gap_quantiles", "returning_buyers_by_month", "customer_cohort_retention", "days_to_second_order",
 ])
 def test_jobs_match_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, data_dir(folder))

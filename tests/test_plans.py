@@ -102,3 +102,9 @@ def test_unpartitioned_windows_sit_on_an_aggregate(spark, job):
 def test_text_cutoff_is_folded_and_pushed(spark):
     text = plan(basics.filter_since(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,1998-02-06)]" in text
+
+
+def test_grade_migration_joins_orders_once_and_filters_the_scan(spark):
+    text = plan(rfm.rfm_grade_migration(spark, data_dir("sf0.001")))
+    assert text.count("Join") == 1
+    assert "LessThan(order_time,2016-11-01" in text

@@ -93,6 +93,7 @@ def test_monthly_sales_skips_null_and_keeps_returns(spark):
     "z_chart", "z_chart_range", "z_chart_calendar", "z_chart_series", "category_yoy_sales",
     "category_z_chart", "window_moving_sum", "window_running_sum", "date_trunc_month",
     "category_revenue_share", "brand_yoy_sales", "new_product_uptake",
+    "customer_revenue_deciles",
 ])
 def test_jobs_match_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, data_dir(folder))
@@ -128,3 +129,15 @@ def test_large_ratios_stay_exact(spark):
 def test_too_many_series_are_refused(spark):
     with pytest.raises(ValueError, match="over 3 values"):
         series_names(spark.range(4), "id", most=3)
+
+
+def test_revenue_groups_split_ties_and_sizes(spark):
+    from orderlens.operators.concentration import revenue_groups
+    # 13 made-up customers, eleven with the same revenue, in four groups of 4, 3, 3 and 3.
+    rows = [(Decimal(10),), (Decimal(-2),), *[(Decimal(4),)] * 11]
+    df = spark.createDataFrame(rows, "revenue decimal(28,4)")
+    got = {r.decile: (r.customers, int(r.revenue)) for r in revenue_groups(df, groups=4, slices=3).collect()}
+    assert got == {1: (4, 22), 2: (3, 12), 3: (3, 12), 4: (3, 6)}
+    few = revenue_groups(df.limit(0).unionByName(spark.createDataFrame([(Decimal(0),)] * 2, df.schema))).collect()
+    assert [(r.decile, r.customers, r.revenue_pct) for r in sorted(few)] == [(1, 1, None), (2, 1, None)]
+    assert revenue_groups(df.limit(0)).count() == 0
