@@ -34,8 +34,15 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re
 _WORD = re.compile(r"[a-z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without content that a page's head may hold.
+HEAD = frozenset("base link meta".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
+#: Elements that end at the start of the named one, if no list or table begins between them.
+ENDED_BY = {"li": ("li",), "tr": ("tr",), **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
+            **dict.fromkeys(("td", "th"), ("td", "th")),
+            **dict.fromkeys(("thead", "tbody", "tfoot"), ("thead", "tbody", "tfoot", "caption", "colgroup"))}
+LISTS = frozenset("dl menu ol table ul".split())
 CONTAINERS = frozenset("article body div main section td".split())
 #: Elements that never hold article text.
 ASIDE = frozenset("aside button dialog footer form head menu nav select".split())
@@ -61,7 +68,15 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     def close(to: int) -> None:
         nonlocal hidden
         del names[to:], path[to:]
-        hidden = min(hidden, to + 1) if hidden > to + 1 else 0 if hidden == to + 1 else hidden
+        hidden = 0 if hidden > to else hidden
+
+    def close_ended(tag: str) -> None:
+        """Closes what the start of ``tag`` ends, where end tags may be missing."""
+        for k in range(len(names) - 1, -1, -1):
+            if names[k] in LISTS:
+                return
+            if names[k] in ENDED_BY[tag]:
+                return close(k)
 
     def block() -> Iterator[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
@@ -71,6 +86,10 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         linked = 0
 
     for token in _TOKEN.finditer(html):
+        if names and names[-1] == "head":  # text and elements of the body end the head
+            begun = token["tag"] and not token["end"] and token["tag"].lower() not in HEAD
+            if begun or html[at : token.start()].strip():
+                close(len(names) - 1)
         if token.start() > at and not hidden:
             if not text:
                 where = tuple(path)
@@ -94,6 +113,8 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             continue
         if tag != "a" and "p" in names:  # a block ends an open paragraph
             close(len(names) - 1 - names[::-1].index("p"))
+        if tag in ENDED_BY:
+            close_ended(tag)
         words = [x.lower() for _, x in _NAMES.findall(token["rest"])] if token["rest"] else []
         marks = set(_WORD.findall(" ".join(words)))
         inside = "article" in names or "main" in names
@@ -103,6 +124,8 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                            or "comment" in marks or "comments" in marks
                            or (tag == "header" or "header" in marks) and not inside):
             hidden = len(names)
+    if names and names[-1] == "head" and html[at:].strip():
+        close(len(names) - 1)
     if not hidden:
         if not text:
             where = tuple(path)

@@ -21,6 +21,17 @@ def test_reads_the_article_alone():
     assert best_path(html).endswith("div.post")
 
 
+def test_left_out_elements_end_without_end_tags():
+    menu = '<ul><li class="menu-item">Home<li class="menu-item">About</ul><div class="post">article</div>'
+    assert main_text(menu, []) == "article"
+    assert main_text('<div><p class="share">Share</div><div>article</div>', []) == "article"
+    items = '<div><ul><li class="share">Share<li>one<ul><li>two</ul><li>three</ul></div>'
+    assert main_text(items, []) == "one\ntwo\nthree"
+    assert main_text('<table><tr><td class="sidebar">More<td>article<tr><td>end</table>', []) == "article\nend"
+    for start in ("<body><p>", "<p>", "<b>", ""):
+        assert main_text(f"<html><head><meta charset=utf-8><title>t</title>\n{start}article", []) == "article"
+
+
 def test_short_pages_follow_their_host(spark):
     box = f'<div class="box"><p>{"Buy this now. " * 5}</p></div>'
     rows = [(k, "http://a.example/x", page(f"<p>{'Words of the article. ' * 20}</p>", box), "clash") for k in range(5)]
