@@ -8,8 +8,11 @@ is read like its neighbours.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
@@ -25,6 +28,11 @@ LEAST_SHARE = 0.1
 #: Winning paths are sent to all tasks up to this number, and joined by host beyond it.
 SENT_PATHS = 50_000
 
+#: A marked element with so many times the text outside such elements wraps the article.
+WRAPPED = 2
+#: Characters that a block of a notice or advert has at most.
+NOTICE = 300
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -53,22 +61,79 @@ ASIDE_WORDS = frozenset(
     "promotion related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
 
-def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+@dataclass(slots=True)
+class _Marked:
+    """An element whose class, id or role has a word of menus, notices, comments and the like."""
+
+    depth: int  # open elements with it
+    comment: bool
+    main: bool = False  # holds the page's main element
+
+
+_Block = tuple[tuple[str, ...], str, int]
+
+
+def _blocks(html: str) -> list[_Block]:
     """The text blocks of a page in order: path, text and characters inside links.
 
-    Leaves out everything inside elements that never hold article text.
+    Leaves out everything inside elements that never hold article text, and inside marked
+    ones that are no wrappers of the article.
     """
+    found = list(_all_blocks(html))
+    if all(not around for _, around in found):
+        return [block for block, _ in found]
+    return _unwrap(found)
+
+
+def _unwrap(found: list[tuple[_Block, tuple[_Marked, ...]]]) -> list[_Block]:
+    """The blocks outside marked elements, after opening those that wrap the article.
+
+    A class such as ``with-sidebar`` may stand on an element around the whole page.  An element
+    is opened if it holds the main element, or more than ``WRAPPED`` times the text outside all
+    marked elements; one marked for comments, which are often longer than the article, only if
+    there is no text outside.  Notices are not opened: their text is short and directly in them.
+    """
+    opened: set[int] = set()
+    while True:
+        free, held, outer = 0, Counter(), {}
+        for (where, text, linked), around in found:
+            closed = [x for x in around if id(x) not in opened]
+            plain = max(0, len(text) - 2 * linked)
+            if not closed:
+                free += plain
+                continue
+            first, last = closed[0], closed[-1]
+            outer[id(first)] = first
+            wraps = any(x.partition(".")[0] in CONTAINERS for x in where[last.depth :]) or plain > NOTICE
+            if wraps and not any(x.comment for x in closed[1:]):
+                held[id(first)] += plain
+        wrappers = {k for k, x in outer.items() if x.main}
+        if not wrappers:
+            k = max(held, key=lambda k: (not outer[k].comment, held[k]), default=None)
+            if k is not None and held[k] > (free * WRAPPED if not outer[k].comment else 0 if not free else math.inf):
+                wrappers = {k}
+        if not wrappers:
+            return [block for block, around in found if all(id(x) in opened for x in around)]
+        opened |= wrappers
+
+
+def _all_blocks(html: str) -> Iterator[tuple[_Block, tuple[_Marked, ...]]]:
+    """The text blocks outside elements that never hold article text, each with the marked elements around it."""
     names: list[str] = []  # open elements
     path: list[str] = []  # the same with their classes
     hidden = 0  # open elements from the first one left out
     text: list[str] = []
     linked = at = 0
     where: tuple[str, ...] = ()
+    marked: list[_Marked] = []  # open ones
+    around: tuple[_Marked, ...] = ()
 
     def close(to: int) -> None:
         nonlocal hidden
         del names[to:], path[to:]
         hidden = 0 if hidden > to else hidden
+        while marked and marked[-1].depth > to:
+            marked.pop()
 
     def close_ended(tag: str) -> None:
         """Closes what the start of ``tag`` ends, where end tags may be missing."""
@@ -78,10 +143,10 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             if names[k] in ENDED_BY[tag]:
                 return close(k)
 
-    def block() -> Iterator[tuple[tuple[str, ...], str, int]]:
+    def block() -> Iterator[tuple[_Block, tuple[_Marked, ...]]]:
         nonlocal linked
         if text and (joined := " ".join(unescape("".join(text)).split())):
-            yield where, joined, linked
+            yield (where, joined, linked), around
         text.clear()
         linked = 0
 
@@ -92,7 +157,7 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 close(len(names) - 1)
         if token.start() > at and not hidden:
             if not text:
-                where = tuple(path)
+                where, around = tuple(path), tuple(marked)
             text.append(html[at : token.start()])
             linked += (token.start() - at) * ("a" in names)
         at = token.end()
@@ -115,20 +180,29 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             close(len(names) - 1 - names[::-1].index("p"))
         if tag in ENDED_BY:
             close_ended(tag)
-        words = [x.lower() for _, x in _NAMES.findall(token["rest"])] if token["rest"] else []
-        marks = set(_WORD.findall(" ".join(words)))
+        named = _NAMES.findall(token["rest"]) if token["rest"] else []
+        marks = set(_WORD.findall(" ".join([x.lower() for _, x in named])))
+        roles = [x.strip("\"' ").lower() for name, x in named if name.lower() == "role"]
         inside = "article" in names or "main" in names
         names.append(tag)
         path.append(".".join([tag, *sorted(marks)]))
-        if not hidden and (tag in ASIDE or marks & ASIDE_WORDS and tag not in ("body", "html", "article", "main")
-                           or "comment" in marks or "comments" in marks
-                           or (tag == "header" or "header" in marks) and not inside):
+        if hidden:
+            continue
+        if tag in ASIDE or tag == "header" and not inside:
             hidden = len(names)
+        elif tag == "main" or "main" in roles:
+            for x in marked:
+                x.main = True
+        elif marks and tag not in ("body", "html"):
+            # An article of the class comments-open is a post, one of the class comment is not.
+            comment = "comment" in marks or "comments" in marks and tag != "article"
+            if comment or tag != "article" and (marks & ASIDE_WORDS or "header" in marks and not inside):
+                marked.append(_Marked(len(names), comment))
     if names and names[-1] == "head" and html[at:].strip():
         close(len(names) - 1)
     if not hidden:
         if not text:
-            where = tuple(path)
+            where, around = tuple(path), tuple(marked)
         text.append(html[at:])
     yield from block()
 

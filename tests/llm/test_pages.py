@@ -32,6 +32,20 @@ def test_left_out_elements_end_without_end_tags():
         assert main_text(f"<html><head><meta charset=utf-8><title>t</title>\n{start}article", []) == "article"
 
 
+def test_classes_of_wrappers_hide_no_article():
+    aside = '<div class="sidebar"><div>More to read</div></div><div id="comments"><div>I disagree.</div></div>'
+    post = f'<div class="post"><p>{"Words of the article. " * 5}</p></div>'
+    text = ("Words of the article. " * 5).strip()
+    for name in ("fixed-header", "comments-open", "has-sidebar"):
+        for tag in ("body", "main", "article"):
+            assert main_text(f'<{tag} class="{name}">{post}{aside}</{tag}>', []) == text
+        assert main_text(f'<body><div class="{name}">{post}{aside}</div>', []) == text
+        assert main_text(f'<p>Hello</p><div class="{name}"><main>Hi.</main>{aside}</div>', []).endswith("Hi.")
+    nested = f'<div class="fixed-header"><div class="layout with-sidebar">{post}{aside}</div></div>'
+    assert main_text(nested, []) == text
+    assert main_text(f'{post}<article class="comment"><p>{"I disagree. " * 40}</p></article>', []) == text
+
+
 def test_short_pages_follow_their_host(spark):
     box = f'<div class="box"><p>{"Buy this now. " * 5}</p></div>'
     rows = [(k, "http://a.example/x", page(f"<p>{'Words of the article. ' * 20}</p>", box), "clash") for k in range(5)]
