@@ -33,6 +33,9 @@ WRAPPED = 2
 #: Characters that a block of a notice or advert has at most.
 NOTICE = 300
 
+#: Text beside the best container is a part of the article from this share of the text inside.
+BESIDE = 0.2
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -207,28 +210,86 @@ def _all_blocks(html: str) -> Iterator[tuple[_Block, tuple[_Marked, ...]]]:
     yield from block()
 
 
+def _containers(where: tuple[str, ...]) -> list[int]:
+    """The places of the containers in a path, outermost first."""
+    return [k for k, x in enumerate(where) if x.partition(".")[0] in CONTAINERS]
+
+
 def best_path(html: str | None) -> str | None:
-    """The path of the container with most text outside links; none for a page without text.
+    """The path of the container that holds the article; none for a page without text.
 
-    A block counts fully for the container around it and half for the next one.
+    A block counts fully for the container around it and half for the next one.  The best
+    container is then widened to those around it that hold more of the article.
     """
-    scores: dict[str, float] = {}
-    for where, text, linked in _blocks(html or ""):
-        around = [k for k, x in enumerate(where) if x.partition(".")[0] in CONTAINERS]
-        for share, k in zip((1.0, 0.5), reversed(around)):
-            key = ">".join(where[: k + 1])
+    return _vote(_blocks(html or ""))
+
+
+def _vote(blocks: list[_Block]) -> str | None:
+    scores: dict[tuple[str, ...], float] = {}
+    for where, text, linked in blocks:
+        for share, k in zip((1.0, 0.5), reversed(_containers(where))):
+            key = where[: k + 1]
             bonus = 2.0 if where[k].startswith(("article", "main")) else 1.0
             scores[key] = scores.get(key, 0.0) + share * bonus * max(0, len(text) - 2 * linked)
-    return max(sorted(scores), key=scores.get) if scores else None
+    return ">".join(_widen(max(sorted(scores), key=scores.get), blocks)) if scores else None
+
+
+def _titled(where: tuple[str, ...]) -> bool:
+    return any(x.partition(".")[0] == "h1" for x in where)
+
+
+def _widen(best: tuple[str, ...], blocks: list[_Block]) -> tuple[str, ...]:
+    """The outermost container around ``best`` that adds a part of the article.
+
+    An article element is whole, and so is a container inside the body that has the title.
+    Others add a part if sections lie beside a section, or if what lies beside has at least
+    ``BESIDE`` of the text inside.
+    """
+    for k in reversed(_containers(best)[:-1]):
+        outer = best[: k + 1]
+        inside = beside = 0
+        sections = False
+        titles = set()  # whether titles are inside
+        for where, text, linked in blocks:
+            if where[: k + 1] != outer or len(text) <= 2 * linked:
+                continue
+            if _titled(where):
+                titles.add(where[: len(best)] == best)
+            if where[: len(best)] == best:
+                inside += len(text) - 2 * linked
+            elif _containers(where)[-1] > k:  # text directly in the outer one is added when a page is read
+                beside += len(text) - 2 * linked
+                sections |= best[k + 1].startswith("section") and where[k + 1].startswith("section")
+        whole = outer[-1].startswith("article") or titles == {False} and not outer[-1].startswith("body")
+        if beside and (whole or sections or beside >= BESIDE * inside):
+            best = outer
+    return best
 
 
 def main_text(html: str | None, paths: list[str]) -> str:
-    """The blocks under the first of ``paths`` that the page has, else under its own best path."""
-    blocks = [(">".join(where) + ">", text) for where, text, _ in _blocks(html or "")]
-    for path in [*paths, best_path(html)] if blocks else []:
-        if path and (found := [text for where, text in blocks if where.startswith(path + ">")]):
-            return "\n".join(found)
-    return "\n".join(text for _, text in blocks)
+    """The blocks under the first of ``paths`` that the page has, else under its own best path.
+
+    Titles and leads often stand before the container of the article, so unlinked titles, and
+    unlinked text that lies directly in a container around it, are added.
+    """
+    blocks = _blocks(html or "")
+    keys = [">".join(where) + ">" for where, _, _ in blocks]
+    for path in paths:
+        if any(key.startswith(path + ">") for key in keys):
+            break
+    else:
+        path = _vote(blocks)
+    if path is None:
+        return "\n".join(text for _, text, _ in blocks)
+    found = []
+    for key, (where, text, linked) in zip(keys, blocks):
+        if not key.startswith(path + ">"):
+            around = _containers(where)
+            holder = ">".join(where[: around[-1] + 1]) + ">" if around else ""
+            if len(text) <= 2 * linked or not (_titled(where) or (path + ">").startswith(holder)):
+                continue
+        found.append(text)
+    return "\n".join(found)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:

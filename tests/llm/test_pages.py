@@ -46,6 +46,24 @@ def test_classes_of_wrappers_hide_no_article():
     assert main_text(f'{post}<article class="comment"><p>{"I disagree. " * 40}</p></article>', []) == text
 
 
+def test_articles_in_several_containers_are_whole():
+    body, more = ("Words of the article. " * 20).strip(), ("More of it. " * 15).strip()
+    box = '<div class="box"><p>Buy this now.</p></div>'
+    entry = f'<div class="post"><h1>Title</h1><p>Lead</p><div class="entry"><p>{body}</p></div></div>'
+    assert main_text(f"<body>{entry}{box}", []) == f"Title\nLead\n{body}"
+    for tag in ("section", "div"):
+        halves = f'<{tag} class="one"><p>{body}</p></{tag}><{tag} class="two"><p>{more}</p></{tag}>'
+        assert main_text(f'<body><div class="post">{halves}</div>{box}', []) == f"{body}\n{more}"
+    short = f'<section class="one"><p>{body}</p></section><section class="two"><p>End.</p></section>'
+    assert main_text(f"<body><div>{short}</div>{box}", []) == f"{body}\nEnd."
+    top = '<div class="top"><h1>Title</h1></div>'
+    lead = f'<div class="post">{top}<div class="lead">Lead</div><div class="entry"><p>{body}</p></div></div>'
+    assert main_text(f"<body>{lead}{box}", []) == f"Title\nLead\n{body}"
+    assert main_text(f'<body>{top}<div class="entry">{body}</div>{box}', []) == f"Title\n{body}"
+    deep = f'<article>{top}<div><div class="entry"><p>{body}</p></div></div></article>'
+    assert main_text(f"<body>{deep}{box}", []) == f"Title\n{body}"
+
+
 def test_short_pages_follow_their_host(spark):
     box = f'<div class="box"><p>{"Buy this now. " * 5}</p></div>'
     rows = [(k, "http://a.example/x", page(f"<p>{'Words of the article. ' * 20}</p>", box), "clash") for k in range(5)]
