@@ -140,8 +140,11 @@ def score_texts(docs: DataFrame, training: str, spec: str) -> DataFrame:
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = sent.value
         for batch in batches:
-            logs = [math.log10(max(0.0, n - DISCOUNT) / tokens + p) if n and (p := math.exp(log)) else log / math.log(10)
-                    for n, log in zip(batch["number"], (spare + pieces.log_word(w) for w in batch["word"]))]
+            cut = np.array([spare + pieces.log_word(w) for w in batch["word"]], float)
+            number = batch["number"].to_numpy()
+            whole = np.log(np.where(number > 0, number - DISCOUNT, 1.0) / max(1, tokens))
+            # Added as logs, since the cuts of a long word have a probability below the least float.
+            logs = np.where(number > 0, np.logaddexp(whole, cut), cut) / math.log(10)
             yield pd.DataFrame({"word": batch["word"], "known": batch["number"] > 0,
                                 "base": [base_log(n) for n in batch["number"]], "log": logs, "number": batch["number"]})
 

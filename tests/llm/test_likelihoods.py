@@ -36,3 +36,11 @@ def test_scores_of_odd_texts(spark):
         assert row.base_score == pytest.approx(base)
         assert math.isfinite(row.score) and row.score < 0
     assert score_texts(docs.limit(0), "learn", tokenizer_file(None, VOCABULARY)).count() == 0
+
+
+def test_long_known_words_count_as_often_as_seen(spark):
+    long_word = prose(5, 600).replace(" ", "")
+    docs = documents(spark, [long_word] * 4 + [prose(k, 100) for k in range(8)]).selectExpr("*", "doc_id > 0 as learn")
+    row = score_texts(docs, "learn", tokenizer_file(None, VOCABULARY)).where("doc_id = 0").first()
+    end = math.log10((11 - 0.75) / row.train_tokens)
+    assert row.score == pytest.approx(math.log10((3 - 0.75) / row.train_tokens) + end)
