@@ -8,6 +8,8 @@ and only data cells that can reach it are sent there.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -94,18 +96,26 @@ def top_products(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``vector`` (an array of whole numbers), ``queries`` says
     which of its rows are queries.  A query is no result of its own; ties go to the smaller
-    id; with fewer rows all are returned.  Null vectors, and vectors of another length than
-    the longest, take no part.  Scores are exact below 2 ** 53 / ``DATA_BLOCK``.
+    id; with fewer rows all are returned.  Null vectors take no part, and vectors of different
+    lengths, which have no inner product, are searched apart.  Scores are exact below
+    2 ** 53 / ``DATA_BLOCK``.
     """
-    spark = vectors.sparkSession
     usable = vectors.where("vector is not null").select(
         "vec_id", F.col("vector").cast("array<double>").alias("vector"), queries.alias("is_query"))
-    width = usable.agg(F.max(F.size("vector"))).first()[0]
-    usable = usable.where(F.size("vector") == F.lit(width))
+    widths = (usable.groupBy(F.size("vector").alias("width"))
+              .agg(F.count("*").alias("n"), F.max("is_query").alias("asked"))
+              .where("n > 1 and asked").orderBy("width").collect())
+    found = [_top_of_width(usable.where(F.size("vector") == r["width"]), r["width"], k) for r in widths]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _top_of_width(usable: DataFrame, width: int, k: int) -> DataFrame:
+    """``top_products`` among ``vec_id, vector, is_query`` with vectors of one length."""
+    spark = usable.sparkSession
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(DATA_PIVOTS).collect()
-    pivots = np.array([r["vector"] for r in sample], float).reshape(len(sample), width or 0)
-    if not len(pivots):
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    pivots = np.array([r["vector"] for r in sample], float).reshape(len(sample), width)
     data = write_and_read_back(usable.withColumn("at", _nearest(pivots)("vector")), "vector-cells")
     asked = write_and_read_back(usable.where("is_query").withColumn("at", _nearest(pivots[:QUERY_PIVOTS])("vector")),
                                 "query-cells")

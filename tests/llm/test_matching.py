@@ -31,6 +31,13 @@ def test_search_equals_brute_force_with_ties(spark):
             ] == [(0, 1, 1), (1, 1, 0)]
 
 
+def test_vectors_of_another_length_hide_no_others(spark):
+    rows = [(0, [1, 2]), (1, [3, 4]), (2, [5, 6]), (3, [1, 1, 1]), (4, [2, 2, 2]), (5, [9] * 7)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = sorted(tuple(r) for r in top_products(vectors, F.col("vec_id").isin(0, 3, 5), 2).collect())
+    assert found == [(0, 1, 2, 17), (0, 2, 1, 11), (3, 1, 4, 6)]
+
+
 def near_copies() -> list[str]:
     """Texts with a shared passage, and copies of some with a few words changed."""
     rng, passage, texts = random.Random(4), prose(99, 60), []
