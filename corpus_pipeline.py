@@ -43,10 +43,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the least id of each group of near copies."""
-    copies = write_and_read_back(
-        similar_groups(docs).where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(bounded_broadcast(copies, SENT_IDS), "doc_id", "left_anti")
+    """Keeps the document with the least id of each group of near copies.
+
+    Rows are told apart by a number of their own, so repeated ids neither keep nor drop more.
+    """
+    rows = write_and_read_back(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    placed = write_and_read_back(groups.join(rows.select("_row", "doc_id"), "_row"), "document-groups")
+    kept = placed.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
+    copies = write_and_read_back(placed.select("_row").join(kept, "_row", "left_anti"), "near-copies")
+    return rows.join(bounded_broadcast(copies, SENT_IDS), "_row", "left_anti").drop("_row")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
