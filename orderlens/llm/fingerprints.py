@@ -18,6 +18,10 @@ from orderlens.llm.common import read_table
 #: Words of a run, and neighbouring pairs in it.
 RUN = 5
 PAIRS = RUN - 1
+#: Scripts without spaces between words; each of their characters counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}])"
+#: Longer words, such as encoded data, are cut into characters too.
+LONGEST_WORD = 40
 #: Rows of a range of document ids that one window sorts, and ranges at most.
 RANGE_ROWS, MOST_RANGES = 2_000, 4_096
 
@@ -34,7 +38,14 @@ def anchors(text: Column) -> Column:
     anchors too.  A text without words has none.
     """
     edge = F.array_repeat(F.lit(""), RUN - 1)
-    words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
+    spaced = F.split(F.regexp_replace(F.lower(text), UNSPACED, " $1 "), r"\s+")
+
+    def cut(words: Column) -> Column:
+        short = F.transform(
+            words, lambda w: F.when(F.char_length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w)))
+        return F.when(F.exists(words, lambda w: F.char_length(w) > LONGEST_WORD), F.flatten(short)).otherwise(words)
+
+    words = F.filter(_let(spaced, cut), lambda w: w != "")
 
     def pick(hashes: Column) -> Column:
         pairs = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))

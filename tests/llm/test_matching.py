@@ -87,3 +87,11 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert found[-10].fingerprint == found[-11].fingerprint and found[-11].near_next == 1
     assert fingerprint_pairs(documents(spark, [])).count() == 0
     assert fingerprint_pairs(documents(spark, ["one text alone"])).first().near_next == 1
+
+
+def test_fingerprints_of_texts_without_spaces(spark):
+    rng = random.Random(6)
+    scripts = [range(0x4E00, 0x5E00), range(0x3041, 0x3097), range(0x0E01, 0x0E2F), range(ord("a"), ord("z") + 1)]
+    texts = ["".join(chr(rng.choice(letters)) for _ in range(600)) for letters in scripts for _ in range(3)]
+    found = fingerprint_pairs(documents(spark, texts)).collect()
+    assert all(r.near_edited > 0.3 > r.near_next for r in found)
