@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from orderlens.plans import basics, cycles, rfm, sales
+from orderlens.plans import basics, customers, cycles, products, rfm, sales, trends
 
-PLAN_MODULES = (cycles, rfm, sales, basics)
+PLAN_MODULES = (cycles, rfm, sales, basics, customers, products, trends)
 
 
 def available_jobs() -> dict:

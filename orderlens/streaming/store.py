@@ -182,6 +182,22 @@ class TableStore:
             self._publish({"seq": seq, "batch": batch, "tables": tables, "notes": last.get("notes", {})})
         return len(batches)
 
+    def commit_split(self, batch, rows: DataFrame, by: str, tables: Sequence[str], notes: Mapping | None = None) -> None:
+        """Replace several tables at once by the rows that name them in the column ``by``.
+
+        The rows are computed once and written by one job; all tables change together with the
+        commit marker.  A table that no row names becomes empty.
+        """
+        name = f"{uuid.uuid4().hex[:12]}-split"
+        folder = f"{self.root}/{name}"
+        rows.write.mode("errorifexists").partitionBy(by).parquet(folder)
+        fs, _ = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        written = {st.getPath().getName() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder))}
+        last = self.last_commit() or {"seq": 0, "tables": {}}
+        parts = {t: [f"../{name}/{by}={t}"] if f"{by}={t}" in written else [] for t in tables}
+        self._publish({"seq": last["seq"] + 1, "batch": batch, "tables": last["tables"] | parts, "notes": dict(notes or {})})
+
     def _publish(self, marker: dict) -> None:
         self._write_marker(marker)
         self._last, self._loaded = marker, True
