@@ -11,7 +11,9 @@ down, and decoding writes the labels of the arcs.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import string
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -126,21 +128,30 @@ class TokenAutomaton:
 
     def encode_chunk(self, chunk: str) -> bytes:
         """The ids of a run of characters without white space, as 32-bit numbers."""
-        if chunk.isascii() and chunk.isalpha():
-            return self.word_ids[chunk.lower()]
+        core = chunk.rstrip(string.punctuation)
+        if core.isalpha() and (word := self._lowered(core)).isalpha():
+            own = self.word_ids[self._spelled(word)]
+            return own + self.word_ids[chunk[len(core):]] if len(core) < len(chunk) else own
         out = b""
         for part in self.specials.split(chunk) if "<|" in chunk else (chunk,):
             if part in self.special:
                 out += array("I", [self.special[part]]).tobytes()
                 continue
-            text = part if part.isascii() else unicodedata.normalize("NFC", part)
-            text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
-            for word in self.words.findall(text):
-                if not (word.isascii() and word.isprintable()):
-                    word = "".join([self.symbols[b] for b in word.encode()])
-                out += self.word_ids[word]
+            for word in self.words.findall(self._lowered(part)):
+                out += self.word_ids[self._spelled(word)]
         return out
 
+    @staticmethod
+    def _lowered(text: str) -> str:
+        if text.isascii():
+            return text.lower()
+        text = unicodedata.normalize("NFC", text)
+        return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+
+    def _spelled(self, word: str) -> str:
+        """A word in byte symbols."""
+        return word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode()])
+
 
 @lru_cache(maxsize=2)
 def automaton(spec: str) -> TokenAutomaton:
@@ -193,11 +204,30 @@ def decode(ids: Column, spec: str) -> Column:
     return text.asNondeterministic()(ids)
 
 
+def code_digests(text: Column, spec: str) -> Column:
+    """How many ids a text has, and SHA-256 digests of its ids (joined by a space) and of their decoding.
+
+    Encodes and decodes in one step, so that neither ids nor decoded texts leave the task.
+    """
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table, labels = id_bytes(spec), automaton(spec).labels
+        numbers = {i: str(i) for i in labels}
+        for batch in batches:
+            rows = []
+            for x in batch:
+                ids = array("I", encode_text(x.as_py(), table)).tolist()
+                rows.append({"n_tokens": len(ids)} | {
+                    f"{name}_sha256": hashlib.sha256(" ".join(map(words.__getitem__, ids)).encode()).hexdigest()
+                    for name, words in (("ids", numbers), ("decoded", labels))})
+            yield pa.array(rows, kind)
+
+    kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+    return digests.asNondeterministic()(text)
+
+
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them, to compare encoders."""
-    spec = tokenizer_file(tokenizer_dir, VOCABULARY)
-    coded = read_table(spark, data_dir, "documents").select("doc_id", encode(F.col("text"), spec).alias("ids"))
-    return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), spec), 256).alias("decoded_sha256"))
+    coded = code_digests(F.col("text"), tokenizer_file(tokenizer_dir, VOCABULARY))
+    return read_table(spark, data_dir, "documents").select("doc_id", coded.alias("code")).select("doc_id", "code.*")

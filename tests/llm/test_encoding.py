@@ -1,15 +1,18 @@
 """Encoding, decoding and packing against the tokenizers library and exhaustive search."""
 
+import hashlib
 import itertools
 import os
+import random
 import zlib
+from array import array
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.bpe import VOCABULARY, decode, encode
+from orderlens.llm.bpe import VOCABULARY, automaton, code_digests, decode, encode
 from orderlens.llm.common import Memo, tokenizer_file
 from orderlens.llm.packing import PackingPlan, pack_documents
 from tests.llm.rows import documents, odd_texts
@@ -30,6 +33,22 @@ def test_encodes_and_decodes_like_the_library(spark, tokenizer):
         assert row.text == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_digests_equal_the_library(spark, tokenizer):
+    rows = documents(spark).select("doc_id", code_digests(F.col("text"), tokenizer_file(None, VOCABULARY)).alias("code"))
+    for row, text in zip(sorted(rows.collect()), odd_texts(), strict=True):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        assert tuple(row.code) == (len(ids), *[hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), decoded)])
+
+
+def test_words_of_any_characters_are_encoded_like_the_library(tokenizer):
+    encoder, rng = automaton(tokenizer_file(None, VOCABULARY)), random.Random(6)
+    letters = ["a", "B", "é", "É", "e\u0301", "Σ", "σ", "İ", "ß", "ǅ", "日", "x", "'s", "'", ".", ",", "<", "<|", "\u0338", "5", "½", "ª", "ʰ", "🤗"]
+    for _ in range(20_000):
+        chunk = "".join(rng.choices(letters, k=rng.randint(1, 7)))
+        assert array("I", encoder.encode_chunk(chunk)).tolist() == tokenizer.encode(chunk, add_special_tokens=False).ids, ascii(chunk)
+
+
 def test_memo_keeps_answers_right_while_it_forgets():
     memo = Memo(lambda x: x * 2, size=3)
     assert [memo[k % 7] for k in range(50)] == [k % 7 * 2 for k in range(50)]
