@@ -60,7 +60,7 @@ class TokenAutomaton:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.symbols = byte_symbols()
         self._compile(model["vocab"], [tuple(x) for x in model["merges"]])
-        self.word_ids = Memo(self._path, 200_000)
+        self.word_ids = Memo(self._path, 100_000)
 
     def _compile(self, vocab: dict[str, int], merges: list[tuple[str, str]]) -> None:
         """One gadget for each merge, kept as what it changes.
@@ -79,7 +79,7 @@ class TokenAutomaton:
             self.gadget[made] = (n, left, right)
             self.ids[u + v] = made
         self.longest = max(map(len, self.ids))
-        self.arcs = Memo(lambda pair: self._has_arc(pair >> 32, pair & 0xFFFFFFFF), 1_000_000)
+        self.arcs = Memo(lambda pair: self._has_arc(pair >> 32, pair & 0xFFFFFFFF), 250_000)
 
     def _has_arc(self, state: int, token: int) -> bool:
         """Whether the state reached by the token ``state`` has an arc for ``token``.
@@ -162,7 +162,7 @@ def automaton(spec: str) -> TokenAutomaton:
 @lru_cache(maxsize=2)
 def id_bytes(spec: str) -> Memo:
     """The ids of white-space-free runs as 32-bit numbers, kept in each Python process."""
-    return Memo(automaton(spec).encode_chunk, 600_000)
+    return Memo(automaton(spec).encode_chunk, 250_000)
 
 
 def encode_text(text: str | None, table: Memo) -> bytes:

@@ -8,7 +8,11 @@ candidates only of documents that consist of little else; ties are broken by a h
 own in each order.
 
 Documents with equal sets are one node from the start.  The nodes that share a token are
-first compared with one of them; pairs that this leaves in different groups come next.
+first compared with one of them, which becomes the home of those similar to it.  From then on
+groups are compared, not members: the distance of two sets (one less their Jaccard index)
+obeys the triangle inequality, so if two homes are further apart than the limit and the
+distances of their farthest members together, no two members are linked.  Only for homes that
+are closer are the members compared, first with the other home, then with each other.
 """
 
 from __future__ import annotations
@@ -17,9 +21,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, DoubleType, StructType
 
 from orderlens.llm.common import most_frequent, read_table
 from orderlens.operators.sales import bounded_broadcast
@@ -32,8 +36,14 @@ SIMILARITY = 75
 FREQUENT, FREQUENT_SHINGLES = 10, 1_000_000
 #: Factors of the hashes that order equally frequent shingles: the index order, then two more.
 ORDERS = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
+#: Greatest distance of linked sets, and what rounding may add to a distance.
+LIMIT, ROUNDING = 1 - SIMILARITY / 100, 1e-9
 #: Tokens that a task holds before it passes them on.
-HELD_TOKENS = 4_000_000
+HELD_TOKENS = 1_000_000
+#: Characters of text whose tokens are matched together.
+MATCHED_CHARACTERS = 1 << 23
+#: Texts whose tokens a task deals out together.
+MATCHED_TEXTS = 2_000
 #: Documents whose ids are sent to all tasks to fetch their texts again; more are joined.
 SENT_IDS = 1_000_000
 
@@ -175,9 +185,9 @@ def shared_tokens(docs: DataFrame, frequent, parts: int) -> DataFrame:
     """
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for texts in (batch["text"][k : k + MATCHED_TEXTS] for batch in batches for k in range(0, len(batch), MATCHED_TEXTS)):
             tokens, often, nodes = [], [], []
-            for text in batch["text"]:
+            for text in texts:
                 own = shingle_set(text)
                 if len(own):
                     first, number = _first_tokens(own, 0, frequent.value)
@@ -210,10 +220,6 @@ def shared_tokens(docs: DataFrame, frequent, parts: int) -> DataFrame:
             .groupBy("part").applyInPandas(match, "token long, node long"))
 
 
-def _similar_sizes(a: Column, b: Column) -> Column:
-    return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
-
-
 @F.pandas_udf(BooleanType())
 def _supported(a_size: pd.Series, b_size: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether two sets can be similar enough, judged by their first tokens under one order.
@@ -235,29 +241,33 @@ def _supported(a_size: pd.Series, b_size: pd.Series, a: pd.Series, b: pd.Series)
     return pd.Series([possible(*row) for row in zip(a_size, b_size, a, b)], dtype=bool)
 
 
-@F.pandas_udf(BooleanType())
-def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Whether two whole sets are similar enough."""
-    def similar(x: bytes, y: bytes) -> bool:
+@F.pandas_udf(StructType().add("linked", BooleanType()).add("distance", DoubleType()))
+def _compared(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+    """Whether two whole sets are similar enough, and their distance."""
+    def compare(x: bytes, y: bytes) -> tuple[bool, float]:
         x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
         shared = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * shared >= SIMILARITY * (len(x) + len(y) - shared)
+        whole = len(x) + len(y) - shared
+        return 100 * shared >= SIMILARITY * whole, 1 - shared / whole
 
-    return pd.Series([similar(x, y) for x, y in zip(a, b)], dtype=bool)
+    return pd.DataFrame([compare(x, y) for x, y in zip(a, b)], columns=["linked", "distance"])
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of nodes that are similar enough, written once.
+def compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of nodes that are no further apart than ``most``, written once.
 
-    Whole sets are made again from one text of each node that is still in question.
+    Adds ``linked`` and ``distance``; other columns stay.  Pairs that their sizes or, for the
+    common limit, their first tokens rule out are left out before whole sets are made again,
+    from one text of each node that is still in question.
     """
     facts = ["node", "n_shingles", "second", "third"]
     a, b = (nodes.select(*[F.col(c).alias(f"{side}_{c}") for c in facts]) for side in "ab")
+    size, other = F.col("a_n_shingles"), F.col("b_n_shingles")
     left = (pairs.join(a, F.col("a") == F.col("a_node")).join(b, F.col("b") == F.col("b_node"))
-            .where(_similar_sizes(F.col("a_n_shingles"), F.col("b_n_shingles"))))
+            .where(F.least(size, other) >= (1 - F.col("most") - ROUNDING) * F.greatest(size, other)))
     for order in ("second", "third"):
-        left = left.where(_supported("a_n_shingles", "b_n_shingles", f"a_{order}", f"b_{order}"))
-    left = write_and_read_back(left.select("a", "b"), "supported-pairs")
+        left = left.where((F.col("most") > LIMIT) | _supported("a_n_shingles", "b_n_shingles", f"a_{order}", f"b_{order}"))
+    left = write_and_read_back(left.select(*pairs.columns), "supported-pairs")
     asked = left.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = write_and_read_back(nodes.join(asked, "node", "left_semi").select("node", "doc_id"), "asked-nodes")
 
@@ -270,7 +280,8 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
         .select("node", whole("text").alias("tokens")).dropDuplicates(["node"]), "whole-sets")
     one, two = (sets.select(F.col("node").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
     return write_and_read_back(
-        left.join(one, "a").join(two, "b").where(_linked("a_tokens", "b_tokens")).select("a", "b"), "links")
+        left.join(one, "a").join(two, "b").withColumn("_found", _compared("a_tokens", "b_tokens"))
+        .select(*pairs.columns, "_found.*").where(F.col("linked") | (F.col("distance") <= F.col("most") + ROUNDING)), "compared-pairs")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -299,6 +310,56 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def homes_of(near: DataFrame) -> DataFrame:
+    """node, home, distance: the nearest node ``a`` that each node ``b`` was linked with.
+
+    A home is its own; nodes without links are left out and are their own homes too.
+    """
+    own = near.select(F.col("a").alias("node")).distinct().select("node", F.col("node").alias("home"), F.lit(0.0).alias("distance"))
+    others = near.groupBy(F.col("b").alias("node")).agg(F.min(F.struct("distance", "a")).alias("best"))
+    return own.unionByName(others.join(own, "node", "left_anti").select(
+        "node", F.col("best.a").alias("home"), F.col("best.distance").alias("distance")))
+
+
+def close_homes(shared: DataFrame, homes: DataFrame, reaches: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of homes in different groups whose members share a token, and how far apart links allow (``most``)."""
+    held = (shared.join(homes.select("node", "home"), "node", "left")
+            .select("token", F.coalesce("home", "node").alias("node")).distinct())
+    held = (held.join(roots, "node", "left").join(reaches, "node", "left").join(nodes.select("node", "n_shingles"), "node")
+            .select("token", "node", F.coalesce("root", "node").alias("root"), F.coalesce("reach", F.lit(0.0)).alias("reach"), "n_shingles"))
+    mixed = held.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    held = held.join(mixed.select("token"), "token", "left_semi")
+    # The tokens of a shared passage are often in the very same sets: one of them is enough.
+    same = (held.groupBy("token").agg(F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sets"), F.count("*").alias("n"))
+            .groupBy("sets", "n").agg(F.min("token").alias("token")))
+    held = write_and_read_back(held.join(same.select("token"), "token", "left_semi"), "open-tokens")
+    other = held.select("token", *[F.col(c).alias(f"b_{c}") for c in ("node", "root", "reach", "n_shingles")])
+    most, size, b_size = LIMIT + F.col("reach") + F.col("b_reach"), F.col("n_shingles"), F.col("b_n_shingles")
+    return (held.join(other, "token").where("node < b_node and root <> b_root")
+            .where(F.least(size, b_size) >= (1 - most - ROUNDING) * F.greatest(size, b_size))
+            .select(F.col("node").alias("a"), F.col("b_node").alias("b"), most.alias("most")).distinct())
+
+
+def member_links(close: DataFrame, homes: DataFrame, reaches: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``a, b`` between members of homes that are close but not linked themselves.
+
+    Members are first compared with the other home.  Only those near enough to reach one of its
+    members are compared with these, which in turn must be near enough to the first home.
+    """
+    ends = [close.select(F.col(x).alias("home"), F.col(y).alias("b")) for x, y in ("ab", "ba")]
+    toward = (ends[0].unionByName(ends[1]).join(homes.select(F.col("node").alias("member"), F.col("home").alias("of")), F.col("home") == F.col("of"), "left")
+              .join(reaches.withColumnRenamed("node", "to"), F.col("b") == F.col("to"), "left")
+              .select(F.coalesce("member", "home").alias("a"), "b", "home", (LIMIT + F.coalesce("reach", F.lit(0.0))).alias("most")))
+    near = compared(toward, nodes, docs)
+    found = near.where("linked").select("a", "b")
+    joined = near.where("linked").select(F.least("home", "b").alias("low"), F.greatest("home", "b").alias("high")).distinct()
+    left = near.select(F.col("home").alias("low"), F.col("b").alias("high"), "a").where("low < high")
+    right = near.select(F.col("b").alias("low"), F.col("home").alias("high"), F.col("a").alias("b")).where("low < high")
+    pairs = (left.join(joined, ["low", "high"], "left_anti").join(right, ["low", "high"])
+             .select("a", "b", F.lit(LIMIT).alias("most")).distinct())
+    return found.unionByName(compared(pairs, nodes, docs).where("linked").select("a", "b"))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Groups documents (``doc_id``, ``text``) that links of similar shingle sets connect.
 
@@ -307,7 +368,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     gets a row; other columns are left out.
     """
     spark = docs.sparkSession
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // MATCHED_CHARACTERS
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, parts))
     described = write_and_read_back(describe(docs, frequent), "shingle-sets")
     nodes = write_and_read_back(
@@ -318,27 +379,26 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     # Compare the sets that share a token with the least of them.
     pivots = shared.groupBy("token").agg(F.min("node").alias("a"), F.count("*").alias("number")).where("number > 1")
-    stars = shared.join(pivots, "token").where("node > a").select("a", F.col("node").alias("b")).distinct()
-    links = verified(stars, nodes, docs)
+    stars = (shared.join(pivots, "token").where("node > a")
+             .select("a", F.col("node").alias("b"), F.lit(LIMIT).alias("most")).distinct())
+    near = compared(stars, nodes, docs).where("linked")
+    links = near.select("a", "b")
     roots = components(links)
 
-    # Then those that are still in different groups, each pair once.
-    held = (shared.join(pivots, "token").where("node > a and number > 2").select("token", "node")
-            .join(roots, "node", "left").join(nodes.select("node", "n_shingles"), "node")
-            .select("token", "node", F.coalesce("root", "node").alias("root"), "n_shingles"))
-    mixed = held.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    held = held.join(mixed.select("token"), "token", "left_semi")
-    # The tokens of a shared passage are often in the very same sets: one of them is enough.
-    same = (held.groupBy("token").agg(F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sets"), F.count("*").alias("n"))
-            .groupBy("sets", "n").agg(F.min("token").alias("token")))
-    held = write_and_read_back(held.join(same.select("token"), "token", "left_semi"), "open-tokens")
-    other = held.select("token", *[F.col(c).alias(f"b_{c}") for c in ("node", "root", "n_shingles")])
-    rest = (held.join(other, "token").where("node < b_node and root <> b_root")
-            .where(_similar_sizes(F.col("n_shingles"), F.col("b_n_shingles")))
-            .select(F.col("node").alias("a"), F.col("b_node").alias("b")).distinct())
-    more = verified(rest, nodes, docs)
-    if not more.isEmpty():
-        roots = components(links.unionByName(more))
+    # Then the homes of those that are still in different groups, and their members where needed.
+    homes = write_and_read_back(homes_of(near), "homes")
+    reaches = homes.groupBy(F.col("home").alias("node")).agg(F.max("distance").alias("reach"))
+    open_tokens = shared.join(pivots.where("number > 2").select("token"), "token", "left_semi")
+    close = compared(close_homes(open_tokens, homes, reaches, roots, nodes), nodes, docs)
+    if not close.isEmpty():
+        links = links.unionByName(close.where("linked").select("a", "b"))
+        roots = components(links)
+        of = [roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab"]
+        apart = write_and_read_back(
+            close.where("not linked").join(of[0], "a", "left").join(of[1], "b", "left")
+            .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"), "close-homes")
+        if not apart.isEmpty():
+            roots = components(links.unionByName(member_links(apart, homes, reaches, nodes, docs)))
 
     placed = (described.select("doc_id", "node", "n_shingles").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm.fingerprints import fingerprint_pairs
@@ -52,8 +53,8 @@ def near_copies() -> list[str]:
     return texts
 
 
-def test_groups_equal_brute_force(spark):
-    texts = odd_texts() + near_copies()
+def linked_groups(texts: list[str | None]) -> list[tuple[int, int]]:
+    """The size of each text's shingle set and the first text that links lead to, comparing all pairs."""
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
@@ -65,11 +66,33 @@ def test_groups_equal_brute_force(spark):
             if both and 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return [(len(s), g) for s, g in zip(sets, group)]
+
+
+def test_groups_equal_brute_force(spark):
+    texts = odd_texts() + near_copies()
     found = similar_groups(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [(r.n_shingles, r.component_id) for r in found] == [(len(s), g) for s, g in zip(sets, group)]
+    assert [(r.n_shingles, r.component_id) for r in found] == linked_groups(texts)
     assert similar_groups(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_texts_near_the_edge_of_a_large_group_are_told_apart(spark, seed):
+    rng = random.Random(seed)
+    texts = []
+    for base in (prose(50 + seed, 120).split(), prose(60 + seed, 40).split()):
+        # Members change the start; others change so much that they are linked with few members or none.
+        for most in [8] * 60 + [40] * 40:
+            words, changed = list(base), rng.randint(0, most * len(base) // 120)
+            words[:changed] = prose(rng.randrange(10**6), changed).split()
+            cut = rng.randint(0, most * len(base) // 240)
+            texts.append(" ".join(words[: len(words) - cut] + prose(rng.randrange(10**6), rng.randint(0, 4)).split()))
+    found = similar_groups(documents(spark, texts)).orderBy("doc_id").collect()
+    expected = linked_groups(texts)
+    assert 4 < len({g for _, g in expected}) < 150
+    assert [(r.n_shingles, r.component_id) for r in found] == expected
+
+
 def test_words_longer_than_a_part_differ():
     ones = [shingle_set("a" * n + " b") for n in (200_000, 200_001, 400_000)]
     assert len({int(x[0]) for x in ones}) == 3
