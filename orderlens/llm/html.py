@@ -36,10 +36,14 @@ NOTICE = 300
 #: Text beside the best container is a part of the article from this share of the text inside.
 BESIDE = 0.2
 
+#: Elements deeper than this are taken as siblings, as browsers do at some depth.
+DEEPEST = 80
+
+#: Tags end at the next ``>`` if a quote in them is never closed.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:[\"'][^>]*)?(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
@@ -56,7 +60,7 @@ ENDED_BY = {"li": ("li",), "tr": ("tr",), **dict.fromkeys(("dt", "dd"), ("dt", "
 LISTS = frozenset("dl menu ol table ul".split())
 CONTAINERS = frozenset("article body div main section td".split())
 #: Elements that never hold article text.
-ASIDE = frozenset("aside button dialog footer form head menu nav select".split())
+ASIDE = frozenset("aside button dialog footer head menu nav select".split())
 #: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -66,11 +70,12 @@ ASIDE_WORDS = frozenset(
 
 @dataclass(slots=True)
 class _Marked:
-    """An element whose class, id or role has a word of menus, notices, comments and the like."""
+    """A form, or an element whose class, id or role has a word of menus, notices, comments and the like."""
 
     depth: int  # open elements with it
     comment: bool
-    main: bool = False  # holds the page's main element
+    form: bool = False
+    main: bool = False  # holds the page's main element, or, of a form, a title or an article
 
 
 _Block = tuple[tuple[str, ...], str, int]
@@ -95,6 +100,8 @@ def _unwrap(found: list[tuple[_Block, tuple[_Marked, ...]]]) -> list[_Block]:
     is opened if it holds the main element, or more than ``WRAPPED`` times the text outside all
     marked elements; one marked for comments, which are often longer than the article, only if
     there is no text outside.  Notices are not opened: their text is short and directly in them.
+    Pages made by some servers lie in a form as a whole: a form is opened if it holds a title, an
+    article or long text.
     """
     opened: set[int] = set()
     while True:
@@ -107,7 +114,8 @@ def _unwrap(found: list[tuple[_Block, tuple[_Marked, ...]]]) -> list[_Block]:
                 continue
             first, last = closed[0], closed[-1]
             outer[id(first)] = first
-            wraps = any(x.partition(".")[0] in CONTAINERS for x in where[last.depth :]) or plain > NOTICE
+            contains = not last.form and any(x.partition(".")[0] in CONTAINERS for x in where[last.depth :])
+            wraps = contains or plain > NOTICE
             if wraps and not any(x.comment for x in closed[1:]):
                 held[id(first)] += plain
         wrappers = {k for k, x in outer.items() if x.main}
@@ -187,11 +195,18 @@ def _all_blocks(html: str) -> Iterator[tuple[_Block, tuple[_Marked, ...]]]:
         marks = set(_WORD.findall(" ".join([x.lower() for _, x in named])))
         roles = [x.strip("\"' ").lower() for name, x in named if name.lower() == "role"]
         inside = "article" in names or "main" in names
+        if len(names) >= DEEPEST:
+            close(DEEPEST - 1)
         names.append(tag)
         path.append(".".join([tag, *sorted(marks)]))
         if hidden:
             continue
-        if tag in ASIDE or tag == "header" and not inside:
+        if tag in ("h1", "article"):
+            for x in marked:
+                x.main |= x.form
+        if tag == "form":
+            marked.append(_Marked(len(names), "comment" in marks or "comments" in marks, form=True))
+        elif tag in ASIDE or tag == "header" and not inside:
             hidden = len(names)
         elif tag == "main" or "main" in roles:
             for x in marked:
@@ -225,20 +240,23 @@ def best_path(html: str | None) -> str | None:
 
 
 def _vote(blocks: list[_Block]) -> str | None:
-    scores: dict[tuple[str, ...], float] = {}
+    plain: dict[tuple[str, ...], int] = {}  # unlinked text by path
     for where, text, linked in blocks:
+        plain[where] = plain.get(where, 0) + max(0, len(text) - 2 * linked)
+    scores: dict[tuple[str, ...], float] = {}
+    for where, size in plain.items():
         for share, k in zip((1.0, 0.5), reversed(_containers(where))):
             key = where[: k + 1]
             bonus = 2.0 if where[k].startswith(("article", "main")) else 1.0
-            scores[key] = scores.get(key, 0.0) + share * bonus * max(0, len(text) - 2 * linked)
-    return ">".join(_widen(max(sorted(scores), key=scores.get), blocks)) if scores else None
+            scores[key] = scores.get(key, 0.0) + share * bonus * size
+    return ">".join(_widen(max(sorted(scores), key=scores.get), plain)) if scores else None
 
 
 def _titled(where: tuple[str, ...]) -> bool:
     return any(x.partition(".")[0] == "h1" for x in where)
 
 
-def _widen(best: tuple[str, ...], blocks: list[_Block]) -> tuple[str, ...]:
+def _widen(best: tuple[str, ...], plain: dict[tuple[str, ...], int]) -> tuple[str, ...]:
     """The outermost container around ``best`` that adds a part of the article.
 
     An article element is whole, and so is a container inside the body that has the title.
@@ -250,15 +268,15 @@ def _widen(best: tuple[str, ...], blocks: list[_Block]) -> tuple[str, ...]:
         inside = beside = 0
         sections = False
         titles = set()  # whether titles are inside
-        for where, text, linked in blocks:
-            if where[: k + 1] != outer or len(text) <= 2 * linked:
+        for where, size in plain.items():
+            if where[: k + 1] != outer or not size:
                 continue
             if _titled(where):
                 titles.add(where[: len(best)] == best)
             if where[: len(best)] == best:
-                inside += len(text) - 2 * linked
+                inside += size
             elif _containers(where)[-1] > k:  # text directly in the outer one is added when a page is read
-                beside += len(text) - 2 * linked
+                beside += size
                 sections |= best[k + 1].startswith("section") and where[k + 1].startswith("section")
         whole = outer[-1].startswith("article") or titles == {False} and not outer[-1].startswith("body")
         if beside and (whole or sections or beside >= BESIDE * inside):
@@ -273,23 +291,22 @@ def main_text(html: str | None, paths: list[str]) -> str:
     unlinked text that lies directly in a container around it, are added.
     """
     blocks = _blocks(html or "")
-    keys = [">".join(where) + ">" for where, _, _ in blocks]
+    keys = {where: ">".join(where) + ">" for where, _, _ in blocks}
     for path in paths:
-        if any(key.startswith(path + ">") for key in keys):
+        if any(key.startswith(path + ">") for key in keys.values()):
             break
     else:
         path = _vote(blocks)
     if path is None:
         return "\n".join(text for _, text, _ in blocks)
-    found = []
-    for key, (where, text, linked) in zip(keys, blocks):
-        if not key.startswith(path + ">"):
-            around = _containers(where)
-            holder = ">".join(where[: around[-1] + 1]) + ">" if around else ""
-            if len(text) <= 2 * linked or not (_titled(where) or (path + ">").startswith(holder)):
-                continue
-        found.append(text)
-    return "\n".join(found)
+    inside = {where for where, key in keys.items() if key.startswith(path + ">")}
+    beside = set()
+    for where in keys.keys() - inside:
+        around = _containers(where)
+        holder = ">".join(where[: around[-1] + 1]) + ">" if around else ""
+        if _titled(where) or (path + ">").startswith(holder):
+            beside.add(where)
+    return "\n".join(text for where, text, linked in blocks if where in inside or where in beside and len(text) > 2 * linked)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Page texts and archives on made-up pages."""
 
 import hashlib
+import time
 
 from orderlens.llm.html import best_path, extract_pages, main_text
 from orderlens.llm.warc import archived_pages
@@ -87,3 +88,22 @@ def test_archives_give_back_payloads(spark, tmp_path):
         payload = (v or "").encode()
         assert (found[k].payload_bytes, found[k].payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
         assert (found[k].record_type, found[k].refers_to) == (("revisit", 7) if k in (1, 3) else ("response", None))
+
+
+def test_a_page_inside_a_form_keeps_its_article():
+    page = ('<body><form id="aspnetForm"><div class="menu"><a href="/">Home</a></div><div class="content"><h1>T</h1><p>One.</p>'
+            '<p>Two.</p></div><div class="footer">Imprint</div></form></body>')
+    assert main_text(page, []) == "T\nOne.\nTwo."
+    page = '<body><div><h1>T</h1><p>One long article.</p><form><div><p>Your name</p><input></div></form></div></body>'
+    assert main_text(page, []) == "T\nOne long article."
+
+
+def test_a_quote_that_never_ends_leaves_no_markup():
+    assert main_text('<p>one</p><a title="x>two</a><p>three</p>', []) == "one\ntwo\nthree"
+
+
+def test_deep_nesting_is_read_whole_and_quickly():
+    began = time.process_time()
+    text = main_text("".join(f"<div>w{k}" for k in range(20_000)), [])
+    assert text.split("\n") == [f"w{k}" for k in range(20_000)]
+    assert time.process_time() - began < 10
