@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,22 @@ def tokenizer_file(folder: str | None, name: str) -> str:
         return file.read()
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, most_rows: int) -> Iterator[None]:
+    """Jobs run inside hand at most ``most_rows`` rows at a time to Python.
+
+    For rows that hold whole texts or sets, of which a default batch could fill a task's memory.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    if not 0 < int(before) <= most_rows:
+        spark.conf.set(key, str(most_rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     """The rows with the highest ``number``: as many as fit into ``most`` rows with all their ties."""
     sizes = counts.groupBy("number").count().toPandas().sort_values("number", ascending=False)

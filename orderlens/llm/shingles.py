@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructType
 
-from orderlens.llm.common import most_frequent, read_table
+from orderlens.llm.common import arrow_batches, most_frequent, read_table
 from orderlens.operators.sales import bounded_broadcast
 from orderlens.session import write_and_read_back
 
@@ -42,8 +42,8 @@ LIMIT, ROUNDING = 1 - SIMILARITY / 100, 1e-9
 HELD_TOKENS = 1_000_000
 #: Characters of text whose tokens are matched together.
 MATCHED_CHARACTERS = 1 << 23
-#: Texts whose tokens a task deals out together.
-MATCHED_TEXTS = 2_000
+#: Texts, or pairs of whole sets, that a task takes at a time.
+BATCH_ROWS = 1_000
 #: Documents whose ids are sent to all tasks to fetch their texts again; more are joined.
 SENT_IDS = 1_000_000
 
@@ -185,27 +185,32 @@ def shared_tokens(docs: DataFrame, frequent, parts: int) -> DataFrame:
     """
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for texts in (batch["text"][k : k + MATCHED_TEXTS] for batch in batches for k in range(0, len(batch), MATCHED_TEXTS)):
-            tokens, often, nodes = [], [], []
-            for text in texts:
-                own = shingle_set(text)
-                if len(own):
-                    first, number = _first_tokens(own, 0, frequent.value)
-                    tokens.append(first), often.append(number), nodes.append(np.full(len(first), _node(own)))
-            if not tokens:
-                continue
-            token, common, node = np.concatenate(tokens), np.concatenate(often) > 0, np.concatenate(nodes)
-            by = np.where(common, node.astype(np.uint64), token)
-            part = ((by >> np.uint64(8)) % np.uint64(parts)).astype(np.int64) * 2 + common
-            order = np.argsort(part, kind="stable")
-            token, node, part = token[order], node[order], part[order]
-            starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            ends = [*starts[1:], len(part)]
-            yield pd.DataFrame({
-                "part": part[starts] // 2, "common": part[starts] % 2 == 1,
-                "tokens": [(token[a:b] >> np.uint64(24)).astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
-                           for a, b in zip(starts, ends)],
-                "nodes": [node[a:b].tobytes() for a, b in zip(starts, ends)]})
+        tokens, often, nodes, number = [], [], [], 0
+        for text in (text for batch in batches for text in batch["text"]):
+            own = shingle_set(text)
+            if len(own):
+                first, logs = _first_tokens(own, 0, frequent.value)
+                tokens.append(first), often.append(logs), nodes.append(np.full(len(first), _node(own)))
+                number += len(first)
+            if number > HELD_TOKENS // 2:
+                yield dealt(tokens, often, nodes)
+                tokens, often, nodes, number = [], [], [], 0
+        if tokens:
+            yield dealt(tokens, often, nodes)
+
+    def dealt(tokens: list, often: list, nodes: list) -> pd.DataFrame:
+        token, common, node = np.concatenate(tokens), np.concatenate(often) > 0, np.concatenate(nodes)
+        by = np.where(common, node.astype(np.uint64), token)
+        part = ((by >> np.uint64(8)) % np.uint64(parts)).astype(np.int64) * 2 + common
+        order = np.argsort(part, kind="stable")
+        token, node, part = token[order], node[order], part[order]
+        starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        ends = [*starts[1:], len(part)]
+        return pd.DataFrame({
+            "part": part[starts] // 2, "common": part[starts] % 2 == 1,
+            "tokens": [(token[a:b] >> np.uint64(24)).astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+                       for a, b in zip(starts, ends)],
+            "nodes": [node[a:b].tobytes() for a, b in zip(starts, ends)]})
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         tables = []
@@ -367,6 +372,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     group).  A null text, or one without words, is alone; equal texts are together; every row
     gets a row; other columns are left out.
     """
+    with arrow_batches(docs.sparkSession, BATCH_ROWS):
+        return _grouped(docs)
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     parts = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // MATCHED_CHARACTERS
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, parts))
