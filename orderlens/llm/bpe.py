@@ -165,6 +165,12 @@ def id_bytes(spec: str) -> Memo:
     return Memo(automaton(spec).encode_chunk, 250_000)
 
 
+def release(spec: str) -> None:
+    """Called at the end of a task: the Python process lives on and may do other work next."""
+    for memo in (id_bytes(spec), automaton(spec).word_ids, automaton(spec).arcs):
+        memo.forget()
+
+
 def encode_text(text: str | None, table: Memo) -> bytes:
     """The ids of a whole text as 32-bit numbers; none for a null text."""
     return b"".join(map(table.__getitem__, chunks_of(text))) if text else b""
@@ -222,6 +228,7 @@ def code_digests(text: Column, spec: str) -> Column:
                     f"{name}_sha256": hashlib.sha256(" ".join(map(words.__getitem__, ids)).encode()).hexdigest()
                     for name, words in (("ids", numbers), ("decoded", labels))})
             yield pa.array(rows, kind)
+        release(spec)
 
     kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
     return digests.asNondeterministic()(text)

@@ -77,6 +77,10 @@ class Memo(dict):
         super().__init__()
         self.make, self.size, self.older = make, size, {}
 
+    def forget(self) -> None:
+        """Drops the arguments that were not asked for lately, so that an idle worker holds less."""
+        self.older = {}
+
     def __missing__(self, key):
         value = self.older.get(key)
         if value is None:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.bpe import VOCABULARY, encode_text, id_bytes
+from orderlens.llm.bpe import VOCABULARY, encode_text, id_bytes, release
 from orderlens.llm.common import read_table, tokenizer_file
 from orderlens.session import write_and_read_back
 
@@ -147,6 +147,7 @@ def cut_into_pieces(docs: DataFrame, spec: str, capacity: int) -> DataFrame:
                     rows.append((doc_id, piece, start // 4, size, zlib.crc32(part), task, seen[size]))
                     seen[size] += 1
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "seen"])
+        release(spec)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
