@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
                                 0x202F, 0x205F, 0x3000]))
 _SPLIT = re.compile(f"[{WHITE_SPACE}]+")
+#: Bytes of texts, sets or pages that a task hands to Python at a time.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 #: ``str.split`` also splits at these control characters, which are no white space here.
 _CONTROLS = re.compile("[\x1c-\x1f]")
 
@@ -37,20 +40,26 @@ def tokenizer_file(folder: str | None, name: str) -> str:
         return file.read()
 
 
-@contextmanager
-def arrow_batches(spark: SparkSession, most_rows: int) -> Iterator[None]:
-    """Jobs run inside hand at most ``most_rows`` rows at a time to Python.
+def bound_batches(spark: SparkSession, most_bytes: int = BATCH_BYTES) -> None:
+    """From now on the session hands at most ``most_bytes`` at a time to Python, or one row if that is larger.
 
-    For rows that hold whole texts or sets, of which a default batch could fill a task's memory.
+    A default batch is bounded by its rows alone, and with long texts or sets fills a task's memory.
     """
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    if not 0 < int(before) <= most_rows:
-        spark.conf.set(key, str(most_rows))
+    spark.conf.set(_BATCH_SETTING, str(most_bytes))
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bounds the batches of jobs that run inside, then puts the session's own setting back."""
+    before = spark.conf.get(_BATCH_SETTING, None)
+    bound_batches(spark)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(_BATCH_SETTING)
+        else:
+            spark.conf.set(_BATCH_SETTING, before)
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:

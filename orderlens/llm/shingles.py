@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructType
 
-from orderlens.llm.common import arrow_batches, most_frequent, read_table
+from orderlens.llm.common import most_frequent, read_table, small_batches
 from orderlens.operators.sales import bounded_broadcast
 from orderlens.session import write_and_read_back
 
@@ -42,8 +42,6 @@ LIMIT, ROUNDING = 1 - SIMILARITY / 100, 1e-9
 HELD_TOKENS = 1_000_000
 #: Characters of text whose tokens are matched together.
 MATCHED_CHARACTERS = 1 << 23
-#: Texts, or pairs of whole sets, that a task takes at a time.
-BATCH_ROWS = 1_000
 #: Documents whose ids are sent to all tasks to fetch their texts again; more are joined.
 SENT_IDS = 1_000_000
 
@@ -372,7 +370,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     group).  A null text, or one without words, is alone; equal texts are together; every row
     gets a row; other columns are left out.
     """
-    with arrow_batches(docs.sparkSession, BATCH_ROWS):
+    with small_batches(docs.sparkSession):
         return _grouped(docs)
 
 
