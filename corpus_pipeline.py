@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.bpe import VOCABULARY
-from orderlens.llm.common import read_table, tokenizer_file
+from orderlens.llm.common import bound_batches, read_table, tokenizer_file
 from orderlens.llm.language import UNDETERMINED, language_of, learn_languages
 from orderlens.llm.packing import pack_documents
 from orderlens.llm.shingles import SENT_IDS, similar_groups
@@ -20,13 +20,6 @@ from orderlens.session import write_and_read_back
 
 #: A document goes if no language is at least this likely.
 LEAST_LANGUAGE_SCORE = 0.5
-#: Documents handed to Python at a time: a default batch of whole texts takes too much of a small executor.
-BATCH_DOCUMENTS = 1_000
-
-
-def _bound_batches(spark: SparkSession) -> None:
-    """Sets the session's batch size, since stages run when their results are written."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_DOCUMENTS))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If no document names its language, only those without letters go.
     """
-    _bound_batches(spark)
+    bound_batches(spark)
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.coalesce("text", F.lit("")).rlike(r"\p{L}"))
@@ -45,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops toxic documents, learning from the labels of those that are left."""
-    _bound_batches(spark)
+    bound_batches(spark)
     model = learn_toxicity(training_rows(docs, read_table(spark, sf_dir, "labels")))
     return docs.select("*", toxicity_of(spark, F.col("text"), model).alias("_toxicity")).where(
         F.col("_toxicity") < THRESHOLD).drop("_toxicity")
@@ -56,7 +49,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are told apart by a number of their own, so repeated ids neither keep nor drop more.
     """
-    _bound_batches(spark)
+    bound_batches(spark)
     rows = write_and_read_back(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("_row"), "component_id")
@@ -68,7 +61,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs what is left into training sequences."""
-    _bound_batches(spark)
+    bound_batches(spark)
     return pack_documents(docs, tokenizer_file(None, VOCABULARY))
 
 
