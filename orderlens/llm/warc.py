@@ -162,9 +162,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "capture_id", F.col("metadata.page_id").alias("page_id"), "response.record_type", "response.refers_to",
         "response.payload_bytes", "response.payload_digest")
     kept = rows.where("record_type = 'response'").select(
-        F.col("capture_id").alias("refers_to"), F.col("page_id").alias("kept_id"),
+        F.col("capture_id").alias("stored_in"), F.col("page_id").alias("kept_id"),
         F.col("payload_bytes").alias("kept_bytes"), F.col("payload_digest").alias("kept_digest"))
-    return rows.join(kept, "refers_to", "left").select(
+    # A response is stored in itself: with no key at all, responses would meet in one task.
+    return rows.withColumn("stored_in", F.coalesce("refers_to", "capture_id")).join(kept, "stored_in", "left").select(
         "page_id", F.coalesce("payload_bytes", "kept_bytes").alias("payload_bytes"),
         F.coalesce("payload_digest", "kept_digest").alias("payload_digest"), "record_type",
-        F.col("kept_id").alias("refers_to"))
+        F.when(F.col("record_type") == "revisit", F.col("kept_id")).alias("refers_to"))
