@@ -141,8 +141,16 @@ def frequent_shingles(docs: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarr
     return found["token"].to_numpy(np.uint64), np.log2(found["number"].to_numpy(float) + 1).astype(np.uint64)
 
 
+def _room(size: int, before: np.ndarray) -> np.ndarray:
+    """The largest set that one of ``size`` tokens may be similar to, if the first token that they share has ``before`` others ahead of it.
+
+    Only the tokens from there on can be shared, and they must be enough for both sets.
+    """
+    return (100 + SIMILARITY) * (size - before) // SIMILARITY - size
+
+
 def _first_tokens(tokens: np.ndarray, order: int, frequent: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
-    """The tokens that come first under an order, one of which a similar set must share; their frequency."""
+    """The tokens that come first under an order, in that order, one of which a similar set must share; their frequency."""
     size = len(tokens)
     number = size - -(-SIMILARITY * size // 100) + 1
     known, logs = frequent
@@ -154,6 +162,7 @@ def _first_tokens(tokens: np.ndarray, order: int, frequent: tuple[np.ndarray, np
         often = np.zeros(size, np.uint64)
     keys = (often << np.uint64(58)) | (_mix(tokens * ORDERS[order]) >> np.uint64(6))
     first = np.argpartition(keys, number - 1)[:number] if number < size else np.arange(size)
+    first = first[np.argsort(keys[first])]
     return tokens[first], often[first]
 
 
@@ -176,51 +185,56 @@ def describe(docs: DataFrame, frequent) -> DataFrame:
 
 
 def shared_tokens(docs: DataFrame, frequent, parts: int) -> DataFrame:
-    """token, node: the first tokens of each set that another set has among its first too.
+    """token, node, room: the first tokens of each set that another set has among its first too.
 
+    ``room`` is the size of the largest set that can be similar if it shares no earlier token.
     Rare tokens are dealt out by token, so that those of a single set can be left out there.
     Frequent ones are dealt out by set and all kept, so no task gets all sets that share one.
     """
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, often, nodes, number = [], [], [], 0
+        tokens, often, nodes, rooms, number = [], [], [], [], 0
         for text in (text for batch in batches for text in batch["text"]):
             own = shingle_set(text)
             if len(own):
                 first, logs = _first_tokens(own, 0, frequent.value)
                 tokens.append(first), often.append(logs), nodes.append(np.full(len(first), _node(own)))
+                rooms.append(_room(len(own), np.arange(len(first))))
                 number += len(first)
             if number > HELD_TOKENS // 2:
-                yield dealt(tokens, often, nodes)
-                tokens, often, nodes, number = [], [], [], 0
+                yield dealt(tokens, often, nodes, rooms)
+                tokens, often, nodes, rooms, number = [], [], [], [], 0
         if tokens:
-            yield dealt(tokens, often, nodes)
+            yield dealt(tokens, often, nodes, rooms)
 
-    def dealt(tokens: list, often: list, nodes: list) -> pd.DataFrame:
+    def dealt(tokens: list, often: list, nodes: list, rooms: list) -> pd.DataFrame:
         token, common, node = np.concatenate(tokens), np.concatenate(often) > 0, np.concatenate(nodes)
+        room = np.concatenate(rooms).astype(np.int32)
         by = np.where(common, node.astype(np.uint64), token)
         part = ((by >> np.uint64(8)) % np.uint64(parts)).astype(np.int64) * 2 + common
         order = np.argsort(part, kind="stable")
-        token, node, part = token[order], node[order], part[order]
+        token, node, room, part = token[order], node[order], room[order], part[order]
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         ends = [*starts[1:], len(part)]
         return pd.DataFrame({
             "part": part[starts] // 2, "common": part[starts] % 2 == 1,
             "tokens": [(token[a:b] >> np.uint64(24)).astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
                        for a, b in zip(starts, ends)],
-            "nodes": [node[a:b].tobytes() for a, b in zip(starts, ends)]})
+            "nodes": [node[a:b].tobytes() for a, b in zip(starts, ends)],
+            "rooms": [room[a:b].tobytes() for a, b in zip(starts, ends)]})
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         tables = []
         for common, own in rows.groupby("common"):
             short = np.frombuffer(b"".join(own["tokens"]), np.uint8).reshape(-1, 5)
             token = np.pad(short, ((0, 0), (0, 3))).view(np.int64).ravel()
-            table = pd.DataFrame({"token": token, "node": np.frombuffer(b"".join(own["nodes"]), np.int64)})
+            table = pd.DataFrame({"token": token, "node": np.frombuffer(b"".join(own["nodes"]), np.int64),
+                                  "room": np.frombuffer(b"".join(own["rooms"]), np.int32)})
             tables.append(table if common else table[table.duplicated("token", keep=False)])
         return pd.concat(tables)
 
-    return (docs.select("text").mapInPandas(gather, "part int, common boolean, tokens binary, nodes binary")
-            .groupBy("part").applyInPandas(match, "token long, node long"))
+    return (docs.select("text").mapInPandas(gather, "part int, common boolean, tokens binary, nodes binary, rooms binary")
+            .groupBy("part").applyInPandas(match, "token long, node long, room int"))
 
 
 @F.pandas_udf(BooleanType())
@@ -325,20 +339,26 @@ def homes_of(near: DataFrame) -> DataFrame:
 
 
 def close_homes(shared: DataFrame, homes: DataFrame, reaches: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of homes in different groups whose members share a token, and how far apart links allow (``most``)."""
+    """Pairs ``a, b`` of homes in different groups that may have linked members, and how far apart links allow (``most``).
+
+    Linked members have a first token in common, and neither is larger than the other's room
+    there.  A member is smaller than its home by no more than the home's reach allows.
+    """
     held = (shared.join(homes.select("node", "home"), "node", "left")
-            .select("token", F.coalesce("home", "node").alias("node")).distinct())
-    held = (held.join(roots, "node", "left").join(reaches, "node", "left").join(nodes.select("node", "n_shingles"), "node")
-            .select("token", "node", F.coalesce("root", "node").alias("root"), F.coalesce("reach", F.lit(0.0)).alias("reach"), "n_shingles"))
-    mixed = held.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    held = held.join(mixed.select("token"), "token", "left_semi")
-    # The tokens of a shared passage are often in the very same sets: one of them is enough.
-    same = (held.groupBy("token").agg(F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sets"), F.count("*").alias("n"))
-            .groupBy("sets", "n").agg(F.min("token").alias("token")))
-    held = write_and_read_back(held.join(same.select("token"), "token", "left_semi"), "open-tokens")
-    other = held.select("token", *[F.col(c).alias(f"b_{c}") for c in ("node", "root", "reach", "n_shingles")])
+            .groupBy("token", F.coalesce("home", "node").alias("node")).agg(F.max("room").alias("room")))
+    held = held.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # The tokens of a shared passage are often in the very same sets: these count as one token.
+    same = (held.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                      F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sets"), F.count("*").alias("n"))
+            .where("low < high").select("token", F.xxhash64("sets", "n").alias("sets")))
+    held = (held.join(same, "token").groupBy(F.col("sets").alias("token"), "node", "root").agg(F.max("room").alias("room"))
+            .join(reaches, "node", "left").join(nodes.select("node", "n_shingles"), "node")
+            .withColumn("reach", F.coalesce("reach", F.lit(0.0)))
+            .withColumn("least", F.col("n_shingles") * (1 - F.col("reach") - ROUNDING)))
+    held = write_and_read_back(held, "open-tokens")
+    other = held.select("token", *[F.col(c).alias(f"b_{c}") for c in ("node", "root", "room", "reach", "n_shingles", "least")])
     most, size, b_size = LIMIT + F.col("reach") + F.col("b_reach"), F.col("n_shingles"), F.col("b_n_shingles")
-    return (held.join(other, "token").where("node < b_node and root <> b_root")
+    return (held.join(other, "token").where("node < b_node and root <> b_root and least <= b_room and b_least <= room")
             .where(F.least(size, b_size) >= (1 - most - ROUNDING) * F.greatest(size, b_size))
             .select(F.col("node").alias("a"), F.col("b_node").alias("b"), most.alias("most")).distinct())
 

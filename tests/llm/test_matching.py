@@ -93,6 +93,16 @@ def test_texts_near_the_edge_of_a_large_group_are_told_apart(spark, seed):
     assert [(r.n_shingles, r.component_id) for r in found] == expected
 
 
+def test_texts_that_share_a_passage_are_linked_only_if_it_is_most_of_both(spark):
+    rng, passage = random.Random(8), prose(77, 60)
+    texts = [f"{prose(1000 + k, rng.randint(1, 30))} {passage} {prose(2000 + k, rng.randint(0, 3))}".strip()
+             for k in range(120)]
+    found = similar_groups(documents(spark, texts)).orderBy("doc_id").collect()
+    expected = linked_groups(texts)
+    assert 4 < len({g for _, g in expected}) < 115
+    assert [(r.n_shingles, r.component_id) for r in found] == expected
+
+
 def test_words_longer_than_a_part_differ():
     ones = [shingle_set("a" * n + " b") for n in (200_000, 200_001, 400_000)]
     assert len({int(x[0]) for x in ones}) == 3
