@@ -23,7 +23,7 @@ from orderlens.llm.common import fold_of, read_table
 ORDERS, BITS, DIMENSIONS = (4, 5), 18, 8
 #: Characters of a passage; passages start every half of it.
 PASSAGE = 40
-#: Training texts of each label, at most about, and the longest text that is learned from.
+#: Training texts of each label, at most about, and the characters that each of them may take on average.
 TRAINING_TEXTS, TRAINING_CHARACTERS = 2_500, 4_000
 THRESHOLD = 0.3
 #: An n-gram in fewer training texts keeps a zero vector.
@@ -102,18 +102,22 @@ def learn_toxicity(rows: pd.DataFrame, epochs: int = 12, rate: float = 3.0, seed
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> pd.DataFrame:
-    """About ``texts`` labelled texts of each label, of at most ``TRAINING_CHARACTERS`` characters.
+    """About ``texts`` labelled texts of each label, of ``TRAINING_CHARACTERS`` characters on average at most.
 
-    They are chosen by a hash of the document id.
+    They are chosen by a hash of the document id.  Texts of every length take part; if a label has
+    more characters than that, a longer text is chosen less often, in proportion to its length.
     """
     known = (labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-             .join(docs.where(F.length("text") <= TRAINING_CHARACTERS).select("doc_id", "text"), "doc_id"))
-    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = F.lit(0.0)
+             .join(docs.where("text is not null").select("doc_id", F.length("text").alias("size")), "doc_id"))
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    each = F.lit(0.0)  # characters that one text of the label may take
     for toxic in (0, 1):
-        share = F.when(F.col("toxic") == toxic, min(1.0, texts / sizes.get(toxic, 1))).otherwise(share)
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)
-    return known.where(chosen).select("doc_id", "text", "toxic").toPandas().sort_values("doc_id", ignore_index=True)
+        each = F.when(F.col("toxic") == toxic, texts * TRAINING_CHARACTERS / counts.get(toxic, 1)).otherwise(each)
+    share = each / F.greatest("size", F.lit(TRAINING_CHARACTERS))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("doc_id", "toxic").distinct()
+    # Some thousand ids at most, so only the chosen texts move.
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    return rows.select("doc_id", "text", "toxic").toPandas().sort_values("doc_id", ignore_index=True)
 
 
 def toxicity_of(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:

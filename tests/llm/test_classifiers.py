@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from orderlens.llm.language import document_languages, language_of, learn_languages
-from orderlens.llm.toxicity import document_toxicity, learn_toxicity, toxicity_of
+from orderlens.llm.toxicity import document_toxicity, learn_toxicity, toxicity_of, training_rows
 from tests.conftest import data_dir
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -45,6 +45,15 @@ def test_misspelt_words_are_caught_in_long_texts(spark):
     assert all(0 <= r.s <= 1 for r in documents(spark).select(toxicity_of(spark, F.col("text"), model).alias("s")).collect())
 
 
+def test_long_texts_are_learned_from(spark):
+    docs = documents(spark, ["a" * size for size in (10, 9_000, 50_000)] * 20 + [None])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    assert sorted(training_rows(docs, labels)["text"].str.len()) == sorted([10, 9_000, 50_000] * 20)
+    # With room for a twentieth of the characters, long texts are chosen less often than short ones.
+    assert training_rows(docs, labels, texts=10)["text"].str.len().sum() < 10 * 2 * 4_000 * 3
+    assert training_rows(docs.limit(0), labels).empty
+
+
 def test_a_single_label_gives_one_score_to_all():
     rows = toxic_sample().query("toxic == 0")
     model = learn_toxicity(rows)
