@@ -17,7 +17,6 @@ import string
 import unicodedata
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import Memo, chunks_of, read_table, tokenizer_file
+from orderlens.llm.common import Memo, chunks_of, keep, read_table, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -60,7 +59,8 @@ class TokenAutomaton:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.symbols = byte_symbols()
         self._compile(model["vocab"], [tuple(x) for x in model["merges"]])
-        self.word_ids = Memo(self._path, 100_000)
+        self.word_ids = Memo(self._path, 80_000)
+        self.chunk_ids = Memo(self.encode_chunk, 120_000)
 
     def _compile(self, vocab: dict[str, int], merges: list[tuple[str, str]]) -> None:
         """One gadget for each merge, kept as what it changes.
@@ -79,7 +79,7 @@ class TokenAutomaton:
             self.gadget[made] = (n, left, right)
             self.ids[u + v] = made
         self.longest = max(map(len, self.ids))
-        self.arcs = Memo(lambda pair: self._has_arc(pair >> 32, pair & 0xFFFFFFFF), 250_000)
+        self.arcs = Memo(lambda pair: self._has_arc(pair >> 32, pair & 0xFFFFFFFF), 150_000)
 
     def _has_arc(self, state: int, token: int) -> bool:
         """Whether the state reached by the token ``state`` has an arc for ``token``.
@@ -153,21 +153,20 @@ class TokenAutomaton:
         return word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode()])
 
 
-@lru_cache(maxsize=2)
 def automaton(spec: str) -> TokenAutomaton:
     """The automaton of a tokenizer file's text, built once in each Python process."""
-    return TokenAutomaton(spec)
+    return keep(spec, lambda: TokenAutomaton(spec))
 
 
-@lru_cache(maxsize=2)
 def id_bytes(spec: str) -> Memo:
-    """The ids of white-space-free runs as 32-bit numbers, kept in each Python process."""
-    return Memo(automaton(spec).encode_chunk, 250_000)
+    """The ids of white-space-free runs as 32-bit numbers, kept with the automaton."""
+    return automaton(spec).chunk_ids
 
 
 def release(spec: str) -> None:
     """Called at the end of a task: the Python process lives on and may do other work next."""
-    for memo in (id_bytes(spec), automaton(spec).word_ids, automaton(spec).arcs):
+    known = automaton(spec)
+    for memo in (known.chunk_ids, known.word_ids, known.arcs):
         memo.forget()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Hashable, Iterator
@@ -62,6 +63,24 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_BATCH_SETTING, before)
 
 
+_kept: dict[Hashable, object] = {}
+
+
+def keep(key: Hashable, make: Callable[[], object]) -> object:
+    """What ``make`` returns, kept in this Python process for later tasks that ask for the same key."""
+    if key not in _kept:
+        make_room()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def make_room() -> None:
+    """Drops what tasks of other work left in this Python process, which Spark uses again and again."""
+    if _kept:
+        _kept.clear()
+        gc.collect()
+
+
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     """The rows with the highest ``number``: as many as fit into ``most`` rows with all their ties."""
     sizes = counts.groupBy("number").count().toPandas().sort_values("number", ascending=False)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.chars import letter_codes, ngram_slots
-from orderlens.llm.common import fold_of, read_table
+from orderlens.llm.common import fold_of, make_room, read_table
 
 ORDERS, BITS = (1, 2, 3), 15
 UNDETERMINED = "und"
@@ -55,6 +55,7 @@ def learn_languages(docs: DataFrame, texts: int = TRAINING_TEXTS, smoothing: flo
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        make_room()
         found: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
@@ -87,6 +88,7 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
 
     @F.pandas_udf("lang_pred string, score double")
     def guess(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        make_room()
         known = sent.value
         for batch in batches:
             rows = []

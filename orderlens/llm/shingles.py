@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructType
 
-from orderlens.llm.common import most_frequent, read_table, small_batches
+from orderlens.llm.common import make_room, most_frequent, read_table, small_batches
 from orderlens.operators.sales import bounded_broadcast
 from orderlens.session import write_and_read_back
 
@@ -107,6 +107,7 @@ def frequent_shingles(docs: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarr
     width = -(-(1 << 32) // parts)
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        make_room()
         held, number = [], 0
         for batch in batches:
             for text in batch["text"]:
