@@ -19,22 +19,31 @@ def order_products(lines: DataFrame) -> DataFrame:
     return lines.where("quantity > 0").select("order_id", "product_id").distinct()
 
 
-def products_together(items: DataFrame, per_task: int = PRODUCTS_PER_TASK) -> DataFrame:
-    """Orders that hold both of two products, against what chance would give.
+def pair_counts(items: DataFrame, group: str = "order_id", per_task: int = PRODUCTS_PER_TASK) -> DataFrame:
+    """In how many groups two products meet: ``product_a < product_b, groups_both``.
 
-    ``items`` has each product of an order once.  The products of an order are dealt to
-    ``split`` groups; each group is paired with all products of the order in a task of its
-    own.  ``lift`` is 1 when two products meet as often as their own orders predict.
-    Output: ``product_a < product_b, orders_both, orders_a, orders_b, lift``.
+    ``items`` has each product of a group (an order, a customer) once.  The products of a group
+    are dealt to ``split`` parts; each part is paired with all products of the group in a task
+    of its own.
     """
-    splits = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / per_task).cast("int")
+    splits = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(group)) / per_task).cast("int")
     sized = items.withColumn("_splits", splits)
-    a = sized.select("order_id", F.col("product_id").alias("product_a"),
+    a = sized.select(group, F.col("product_id").alias("product_a"),
                      F.pmod(F.xxhash64("product_id"), F.col("_splits")).cast("int").alias("_split"))
-    b = sized.select("order_id", F.col("product_id").alias("product_b"),
+    b = sized.select(group, F.col("product_id").alias("product_b"),
                      F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)).alias("_split"))
-    both = (a.join(b, ["order_id", "_split"]).where("product_a < product_b")
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both")))
+    return (a.join(b, [group, "_split"]).where("product_a < product_b")
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("groups_both")))
+
+
+def products_together(items: DataFrame, per_task: int = PRODUCTS_PER_TASK) -> DataFrame:
+    """Orders that hold both of two products, against what chance would give.
+
+    ``items`` has each product of an order once.  ``lift`` is 1 when two products meet as often
+    as their own orders predict.
+    Output: ``product_a < product_b, orders_both, orders_a, orders_b, lift``.
+    """
+    both = pair_counts(items, per_task=per_task).withColumnRenamed("groups_both", "orders_both")
     # Products are few against pairs; Spark picks the joins from their size.
     single = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     one, two = (single.select(F.col("product_id").alias(f"product_{x}"), F.col("orders").alias(f"orders_{x}"))

@@ -1,10 +1,10 @@
-"""Jobs on single customers: who is likely to return, who is overdue, how long returning takes."""
+"""Jobs on single customers: who is likely to return, who is overdue, how long returning takes, what to offer."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import reorder, waiting
+from orderlens.operators import offers, reorder, waiting
 from orderlens.sources.tables import OrderTables
 
 # The month whose buyers are estimated, and the day on which silence is measured.
@@ -28,6 +28,12 @@ def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return waiting.waiting_times(OrderTables(spark, data_dir).shop_orders)
 
 
+def next_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each web user that customers with the same purchases buy most."""
+    t = OrderTables(spark, data_dir)
+    return offers.next_products(offers.bought_products(t.web_orders, t.web_order_lines))
+
+
 WIN_BACK_CUSTOMERS_SQL = """
 WITH orders AS (
     SELECT DISTINCT order_id, customer_id, order_date FROM shop_orders
@@ -64,3 +70,19 @@ SELECT start, CAST(days AS INT) AS days, at_risk, ordered,
        (SELECT 100 * product(1 - b.ordered / b.at_risk) FROM lengths b WHERE b.start = a.start AND b.days <= a.days) AS waiting_pct
 FROM lengths a
 """
+
+NEXT_PRODUCT_OFFERS_SQL = """
+WITH bought AS (
+    SELECT DISTINCT user_id, product_id FROM web_orders JOIN web_order_lines USING (order_id)
+    WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+alike AS (
+    SELECT a.user_id, b.user_id AS other, count(*) AS shared
+    FROM bought a JOIN bought b ON a.product_id = b.product_id AND a.user_id <> b.user_id GROUP BY ALL),
+scores AS (
+    SELECT alike.user_id, product_id, sum(shared) AS score
+    FROM alike JOIN bought ON bought.user_id = other
+    WHERE (alike.user_id, product_id) NOT IN (SELECT (user_id, product_id) FROM bought) GROUP BY ALL)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS INT) AS offer_rank,
+       product_id, CAST(score AS BIGINT) AS score
+FROM scores QUALIFY offer_rank <= 10
+"""

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import baskets, clean, sales, waiting
+from orderlens.operators import baskets, clean, offers, sales, waiting
 from orderlens.operators import trends as ops
 from orderlens.plans import customers, products, trends
 from orderlens.sources.tables import OrderTables
@@ -40,6 +40,19 @@ def test_pairs_of_a_very_large_order_are_all_counted(spark):
     assert tuple(found.where("product_a = 7 and product_b = 9").first()) == (7, 9, 1, 3, 1, 1 * 3 / 3)
 
 
+@pytest.mark.parametrize("sent_pairs", [0, 1_000])
+def test_offers_follow_shared_purchases(spark, sent_pairs):
+    rows = [(1, 10), (1, 11), (2, 10), (2, 11), (2, 12), (3, 10), (3, 13), (4, 99)]
+    orders = spark.createDataFrame([(u * 100 + p, u) for u, p in rows] * 2 + [(7, None)], "order_id long, user_id long")
+    lines = spark.createDataFrame([(u * 100 + p, p) for u, p in rows] * 3 + [(7, 12), (110, None)], "order_id long, product_id long")
+    bought = offers.bought_products(orders, lines)
+    # User 2 shares two products with user 1 and owns 12; user 3 shares one and owns 13; user 4 is alone.
+    found = sorted(map(tuple, offers.next_products(bought, sent_pairs=sent_pairs).collect()))
+    assert found == [(1, 1, 12, 2), (1, 2, 13, 1), (2, 1, 13, 1), (3, 1, 11, 2), (3, 2, 12, 1)]
+    assert offers.next_products(bought, most=1, sent_pairs=sent_pairs).count() == 3
+    assert offers.next_products(bought.limit(0), sent_pairs=sent_pairs).count() == 0
+
+
 def test_change_drivers_add_up(spark):
     orders = spark.createDataFrame([(1, D(1996, 5, 1)), (2, D(1997, 5, 1)), (3, D(1998, 1, 1))], "order_id long, order_date date")
     lines = spark.createDataFrame(
