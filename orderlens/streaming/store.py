@@ -15,7 +15,9 @@ Layout under ``root``::
 A commit records the batch id, the version folders that make up each table, and any
 small notes (such as the latest arrival time seen).  Tables are either replaced (one
 folder per version) or appended to (the table is the union of its parts; once it has
-``max_parts`` parts the next append rewrites them as one).
+``max_parts`` parts the next append rewrites them as one).  Upserted tables are stored in
+hash buckets of their keys (by default one for each shuffle partition), so that reading a few keys
+opens only their buckets.
 """
 
 from __future__ import annotations
@@ -24,19 +26,22 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Commit number of an upserted row version.
 SEQ = "_commit_seq"
+# Part and hash bucket of an upserted row, both named by its folders.
+PART, BUCKET = "_part", "_bucket"
 
 
 class TableStore:
     """A set of result tables committed together, batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, max_parts: int = 32):
+    def __init__(self, spark: SparkSession, root: str, max_parts: int = 32, buckets: int | None = None):
         self.spark = spark
         self.max_parts = max_parts
+        self.new_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.root = root.rstrip("/")
         self._last: dict | None = None
         self._loaded = False
@@ -52,6 +57,14 @@ class TableStore:
             self._loaded = True
         return self._last
 
+    @property
+    def buckets(self) -> int:
+        """Buckets of upserted tables; a store keeps the number that it began with."""
+        return (self.last_commit() or {}).get("buckets", self.new_buckets)
+
+    def _bucket(self, keys: Sequence[str]) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
+
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.commits_dir)
@@ -104,14 +117,29 @@ class TableStore:
                     only: DataFrame | None = None) -> DataFrame:
         """The newest version of every key of an upserted table (see :meth:`commit`).
 
-        ``only`` (a DataFrame of key values) limits the result to those keys; the rows of
-        other keys are dropped before versions are compared.
+        ``only`` (a DataFrame of key values) limits the result to those keys; only their
+        buckets are read.
         """
-        log = self.read(table, f"{schema}, {SEQ} bigint")
+        log = self._log(table, schema)
         if only is not None:
-            log = log.join(only.select(*keys).distinct(), list(keys), "left_semi")
+            only = only.select(*keys).distinct()
+            touched = [r[0] for r in only.select(self._bucket(keys)).distinct().collect()]
+            log = log.where(F.col(BUCKET).isin(touched)).join(only, list(keys), "left_semi")
+        return self._newest(log, keys).drop(SEQ, BUCKET)
+
+    def _log(self, table: str, schema: str) -> DataFrame:
+        """All stored versions of an upserted table's rows."""
+        parts = (self.last_commit() or {"tables": {}})["tables"].get(table, [])
+        schema = f"{schema}, {SEQ} bigint, {PART} string, {BUCKET} int"
+        if not parts:
+            return self.spark.createDataFrame([], schema).drop(PART)
+        base = f"{self.root}/{table}"
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{p}" for p in parts]).drop(PART)
+
+    @staticmethod
+    def _newest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
         newest = F.max(SEQ).over(Window.partitionBy(*keys))
-        return log.withColumn("_newest", newest).where(F.col(SEQ) == F.col("_newest")).drop(SEQ, "_newest")
+        return log.withColumn("_newest", newest).where(F.col(SEQ) == F.col("_newest")).drop("_newest")
 
     def commit(self, batch, replace: Mapping[str, DataFrame] | None = None,
                append: Mapping[str, DataFrame] | None = None, notes: Mapping | None = None,
@@ -145,17 +173,16 @@ class TableStore:
             tables[table] = parts + [name]
         for table, (df, keys) in (upsert or {}).items():
             parts = tables.get(table, [])
-            rows = df.withColumn(SEQ, F.lit(seq).cast("bigint"))
+            rows = df.withColumn(SEQ, F.lit(seq).cast("bigint")).withColumn(BUCKET, self._bucket(keys))
             if len(parts) >= self.max_parts:
                 # Compact: keep only the newest version of each key, plus the new rows.
                 schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
-                log = self.read(table, f"{schema}, {SEQ} bigint")
-                newest = F.max(SEQ).over(Window.partitionBy(*keys))
-                current = log.withColumn("_newest", newest).where(F.col(SEQ) == F.col("_newest")).drop("_newest")
+                current = self._newest(self._log(table, schema), keys)
                 current = current.join(df.select(*keys).distinct(), list(keys), "left_anti")
                 rows, parts = current.unionByName(rows), []
-            rows.write.mode("errorifexists").parquet(f"{self.root}/{table}/{name}")
-            tables[table] = parts + [name]
+            part = f"{PART}={name}"
+            rows.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.root}/{table}/{part}")
+            tables[table] = parts + [part]
         self._publish({"seq": seq, "batch": batch, "tables": tables, "notes": dict(notes or {})})
         return True
 
@@ -199,5 +226,6 @@ class TableStore:
         self._publish({"seq": last["seq"] + 1, "batch": batch, "tables": last["tables"] | parts, "notes": dict(notes or {})})
 
     def _publish(self, marker: dict) -> None:
+        marker = marker | {"buckets": self.buckets}
         self._write_marker(marker)
         self._last, self._loaded = marker, True

@@ -151,9 +151,8 @@ def start_order_gaps_stream(orders_stream: DataFrame, store_root: str, checkpoin
     copy count) and one row per user-day with the day's first order (by time, then id)
     and the user's previous order day.  A batch recomputes the day rows only of the
     users it touches, from their stored days plus the new ones, and upserts just those
-    users' rows, so a late row gets its gap and the day after it gets a new one.  The
-    work per batch grows with the days of the touched users, not with their orders or
-    with all users.
+    users' rows, so a late row gets its gap and the day after it gets a new one.  Of the
+    stored days, a batch reads the hash buckets that its users fall into.
     """
     spark = orders_stream.sparkSession
 
@@ -247,15 +246,25 @@ def read_rfm_metrics(spark, store_root: str, as_of) -> DataFrame:
 
 # --- de-duplication -------------------------------------------------------------------
 
+ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_dedup_stream(orders_stream: DataFrame, sink: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Pass each distinct row on once, dropping later arrivals of an identical row.
+                       available_now: bool = True, key: str = "order_id") -> StreamingQuery:
+    """Pass each order row on once, dropping later arrivals of the same ``key``.
 
-    The seen rows live in Spark's state store, spread over tasks by row hash; the file
-    sink records committed batches in its own log, so a restart emits no row twice.
+    Deliveries are repeated as whole rows, so the key is all that has to be remembered.  The
+    seen keys lie in a state store on disk (RocksDB), spread over tasks by hash, and take no
+    executor heap however long the stream runs.  The file sink records committed batches in
+    its own log, so a restart emits no row twice.
     """
-    deduped = orders_stream.dropDuplicates(orders_stream.columns)
-    writer = (deduped.writeStream.format("parquet").option("path", sink)
+    conf, setting = orders_stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(setting)
+    writer = (orders_stream.dropDuplicates([key]).writeStream.format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    conf.set(setting, ON_DISK_STATE)
+    try:
+        return writer.start()  # the query keeps the settings that it starts with
+    finally:
+        conf.set(setting, before)

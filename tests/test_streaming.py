@@ -173,6 +173,9 @@ def test_dedup_stream_emits_each_row_once_across_restarts(spark, tmp_path):
     web.start_dedup_stream(read_arrivals(spark, src, "web_orders"), sink, ckpt).awaitTermination()
     ids = sorted(r.order_id for r in spark.read.schema(SCHEMAS["web_orders"]).parquet(sink).collect())
     assert ids == [1, 2, 3]
+    # Keys lie on disk in RocksDB's own files; the session's setting is as before.
+    assert any(name.endswith(".zip") for _, _, names in os.walk(f"{ckpt}/state") for name in names)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_store_compacts_appended_parts(spark, tmp_path):
@@ -194,6 +197,20 @@ def test_store_upserts_keep_the_newest_version_per_key(spark, tmp_path):
     assert got == [(1, 12), (2, 21), (2, 22), (3, 30)]
 
 
+def test_store_reads_only_the_buckets_of_the_asked_keys(spark, tmp_path):
+    schema, root = "k int, v int", str(tmp_path / "store")
+    for batch in range(3):
+        rows = spark.range(200).selectExpr("cast(id as int) k", f"cast(id * 10 + {batch} as int) v")
+        TableStore(spark, root, buckets=32).commit(batch, upsert={"t": (rows, ["k"])})
+    # The store keeps its 32 buckets, whatever later sessions would choose.
+    store = TableStore(spark, root, buckets=5)
+    found = store.read_latest("t", schema, ["k"], only=spark.createDataFrame([(7,), (7,), (900,)], "k int"))
+    assert [tuple(r) for r in found.collect()] == [(7, 72)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [_bucket" in plan or "PartitionFilters: [isnotnull(_bucket" in plan
+    assert store.read_latest("t", schema, ["k"], only=spark.createDataFrame([], "k int")).count() == 0
+
+
 def test_daily_and_rfm_streams_resume_without_double_counting(spark, tmp_path):
     first = [web_order(1, 7, T(2016, 5, 1, 10), T(2016, 5, 1, 10)),
              web_order(2, 8, T(2016, 5, 2, 10), T(2016, 5, 2, 11))]
