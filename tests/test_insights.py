@@ -53,6 +53,20 @@ def test_offers_follow_shared_purchases(spark, sent_pairs):
     assert offers.next_products(bought.limit(0), sent_pairs=sent_pairs).count() == 0
 
 
+def test_offers_are_the_same_however_the_work_is_dealt(spark):
+    rows = [(u, p) for u in range(40) for p in range(30) if (u * 7 + p * p) % 5 < 2 or u == 3 and p != 4]
+    bought = spark.createDataFrame(rows, "user_id long, product_id long")
+    own = {u: {p for v, p in rows if v == u} for u in range(40)}
+    expected = []
+    for u, mine in own.items():
+        scores = {p: sum(len(mine & other) for other in own.values() if p in other) for p in set(range(30)) - mine}
+        best = sorted((-score, p) for p, score in scores.items() if score)[:10]
+        expected += [(u, k, p, -score) for k, (score, p) in enumerate(best, 1)]
+    for pairs, purchases in (10**6, 10**6), (200, 100):
+        found = offers.next_products(bought, sent_pairs=pairs, sent_purchases=purchases).collect()
+        assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_change_drivers_add_up(spark):
     orders = spark.createDataFrame([(1, D(1996, 5, 1)), (2, D(1997, 5, 1)), (3, D(1998, 1, 1))], "order_id long, order_date date")
     lines = spark.createDataFrame(
