@@ -238,19 +238,22 @@ def days_to_second_order(orders: DataFrame, key: str = "customer_id", date: str
 
 def repeat_customer_share(rows: DataFrame, by: str, key: str = "customer_id",
                           order_id: str = "order_id", date: str = "order_date",
-                          min_orders: int = 2) -> DataFrame:
+                          min_orders: int = 2, tasks: int | None = None) -> DataFrame:
     """Per group: buying customers, repeat customers, their share and mean cycle.
 
     ``rows`` are order rows already joined to the grouping attribute ``by`` (a brand, a
     category).  Rows without a customer are dropped.  A customer is a repeat customer of
     a group with ``min_orders`` or more distinct orders in it; the cycle is
-    ``(last - first) div (orders - 1)``.
+    ``(last - first) div (orders - 1)``.  ``tasks`` is the number of tasks that customers are
+    dealt to; by default the session's number of shuffle partitions.
     Output: ``<by>, customers, repeat_customers, repeat_pct, avg_cycle``.
     """
     if min_orders < 2:
         raise ValueError("min_orders must be at least 2")
     per_order = (rows.where(F.col(key).isNotNull())
                  .groupBy(by, key, order_id).agg(F.min(date).alias("_d")))
+    if tasks is not None:
+        per_order = per_order.select(by, key, "_d").repartition(tasks, by, key)
     per_customer = (per_order.groupBy(by, key)
                     .agg(F.count(F.lit(1)).alias("_n"), F.min("_d").alias("_first"),
                          F.max("_d").alias("_last")))

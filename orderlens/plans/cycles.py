@@ -16,6 +16,7 @@ from orderlens.operators import cycles, retention
 from orderlens.operators.approx import counted_quantiles
 from orderlens.operators.chart_data import histogram
 from orderlens.operators.sales import DIMENSION_BROADCAST_ROWS, bounded_broadcast, category_lookup
+from orderlens.session import deal, tasks_for
 from orderlens.sources.client import preview
 from orderlens.sources.tables import OrderTables, scan_shop_orders
 
@@ -100,7 +101,7 @@ def web_order_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(gaps, "days_since_prev_order", GAP_BINS, "gaps")
 
 
-def _orders_with_attribute(t: OrderTables, lookup: DataFrame, attribute: str) -> DataFrame:
+def _orders_with_attribute(t: OrderTables, lookup: DataFrame, attribute: str, tasks: int | None) -> DataFrame:
     """Shop order rows paired with each distinct ``attribute`` of their lines' products.
 
     The product lookup is broadcast when bounded, so lines never shuffle by product id (a
@@ -108,9 +109,9 @@ def _orders_with_attribute(t: OrderTables, lookup: DataFrame, attribute: str) ->
     once; the per-order distinct attributes, the join with the order headers and the
     per-(attribute, customer, order) grouping that follows all reuse that partitioning.
     """
-    lines = (t.order_lines.select("order_id", "product_id")
-             .join(bounded_broadcast(lookup, DIMENSION_BROADCAST_ROWS), "product_id")
-             .repartition("order_id")
+    lines = t.order_lines.select("order_id", "product_id").join(
+        bounded_broadcast(lookup, DIMENSION_BROADCAST_ROWS), "product_id")
+    lines = (deal(lines, tasks, "order_id")
              .groupBy("order_id", attribute).agg(F.count(F.lit(1)).alias("_lines")))
     heads = t.shop_orders.select("order_id", "customer_id", "order_date")
     return heads.join(lines, "order_id")
@@ -119,7 +120,7 @@ def _orders_with_attribute(t: OrderTables, lookup: DataFrame, attribute: str) ->
 def repeat_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product brand: buying customers, repeat customers, their share and mean cycle."""
     t = OrderTables(spark, data_dir)
-    rows = _orders_with_attribute(t, t.products.select("product_id", "brand"), "brand")
+    rows = _orders_with_attribute(t, t.products.select("product_id", "brand"), "brand", None)
     return cycles.repeat_customer_share(rows, by="brand")
 
 
@@ -127,8 +128,9 @@ def repeat_customer_share_by_category(spark: SparkSession, data_dir: str) -> Dat
     """Per product category: buying customers, repeat customers, their share and mean cycle."""
     t = OrderTables(spark, data_dir)
     lookup = category_lookup(t.products, t.categories).select("product_id", "category_name")
-    rows = _orders_with_attribute(t, lookup, "category_name")
-    return cycles.repeat_customer_share(rows, by="category_name")
+    tasks = tasks_for(t.order_lines)
+    rows = _orders_with_attribute(t, lookup, "category_name", tasks)
+    return cycles.repeat_customer_share(rows, by="category_name", tasks=tasks)
 
 
 def _bins_sql(values_sql: str, column: str, nbins: int) -> str:

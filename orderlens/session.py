@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows that one task groups in memory.
+ROWS_PER_TASK = 1_000_000
+
 
 def build_session(master: str | None = None, app_name: str = "orderlens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -54,6 +57,20 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int | None:
+    """Tasks to deal ``rows`` to, so that none holds many more than ``rows_per_task`` of them.
+
+    None as long as the session's number of shuffle partitions does: then Spark may also choose fewer.
+    """
+    tasks = -(-rows.count() // rows_per_task)
+    return tasks if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def deal(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` in one task, in ``tasks`` tasks (see :func:`tasks_for`)."""
+    return df.repartition(*keys) if tasks is None else df.repartition(tasks, *keys)
+
+
 def write_and_read_back(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder below ``spark.checkpoint.dir`` and read it back.
 

@@ -2,8 +2,10 @@ import datetime as dt
 
 import pytest
 
+from orderlens import session
 from orderlens.operators import cycles
 from orderlens.plans import cycles as jobs
+from orderlens.sources.tables import OrderTables
 from tests.conftest import assert_matches_sql, assert_rows_equal, data_dir
 
 D = dt.date
@@ -163,3 +165,13 @@ def test_days_to_second_order_edge_rows(spark):
     got = {r.customer_id: r.days_to_second_order
            for r in cycles.days_to_second_order(orders_frame(spark, EDGE_ORDERS)).collect()}
     assert got == {"c1": 3, "c3": 0, "c4": 20, None: 1}
+
+
+@pytest.mark.parametrize("name", ["repeat_customer_share_by_category"])
+def test_many_lines_are_dealt_to_more_tasks(spark, monkeypatch, name):
+    monkeypatch.setattr(jobs, "tasks_for", lambda rows: session.tasks_for(rows, 100))
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    tasks = -(-OrderTables(spark, data_dir("sf0.001")).order_lines.count() // 100)
+    # Both the lines of an order and the orders of a customer.
+    assert df._jdf.queryExecution().executedPlan().toString().count(f", {tasks}), REPARTITION_BY_NUM") >= 2
+    assert_matches_sql(df, getattr(jobs, f"{name.upper()}_SQL"), data_dir("sf0.001"))
