@@ -120,8 +120,9 @@ def _orders_with_attribute(t: OrderTables, lookup: DataFrame, attribute: str, ta
 def repeat_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product brand: buying customers, repeat customers, their share and mean cycle."""
     t = OrderTables(spark, data_dir)
-    rows = _orders_with_attribute(t, t.products.select("product_id", "brand"), "brand", None)
-    return cycles.repeat_customer_share(rows, by="brand")
+    tasks = tasks_for(t.order_lines)
+    rows = _orders_with_attribute(t, t.products.select("product_id", "brand"), "brand", tasks)
+    return cycles.repeat_customer_share(rows, by="brand", tasks=tasks)
 
 
 def repeat_customer_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,7 +167,7 @@ def test_days_to_second_order_edge_rows(spark):
     assert got == {"c1": 3, "c3": 0, "c4": 20, None: 1}
 
 
-@pytest.mark.parametrize("name", ["repeat_customer_share_by_category"])
+@pytest.mark.parametrize("name", ["repeat_customer_share", "repeat_customer_share_by_category"])
 def test_many_lines_are_dealt_to_more_tasks(spark, monkeypatch, name):
     monkeypatch.setattr(jobs, "tasks_for", lambda rows: session.tasks_for(rows, 100))
     df = getattr(jobs, name)(spark, data_dir("sf0.001"))
