@@ -15,6 +15,7 @@ from orderlens.functions.numbers import percent
 from orderlens.operators import cycles
 from orderlens.operators.approx import approx_group_quantiles
 from orderlens.operators.sales import MONEY, category_lines
+from orderlens.session import deal, tasks_for
 from orderlens.sources.tables import OrderTables, scan_shop_orders
 
 # Cutoff and closed range of the filter jobs.
@@ -95,11 +96,12 @@ def agg_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = OrderTables(spark, data_dir)
     # Partitioned by order id once: the per-(order, product) totals and the join with the
-    # order headers then need no further shuffle of line data.
-    per_order = (t.order_lines.select("order_id", "product_id", "amount").repartition("order_id")
+    # order headers then need no further shuffle of line data.  More lines take more tasks.
+    tasks = tasks_for(t.order_lines)
+    per_order = (deal(t.order_lines.select("order_id", "product_id", "amount"), tasks, "order_id")
                  .groupBy("order_id", "product_id")
                  .agg(F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_amount")))
-    heads = t.shop_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_copies"))
+    heads = deal(t.shop_orders.select("order_id"), tasks, "order_id").groupBy("order_id").agg(F.count(F.lit(1)).alias("_copies"))
     joined = per_order.join(heads, "order_id")
     return joined.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("orders"),

@@ -1,6 +1,8 @@
 import pytest
 
+from orderlens import session
 from orderlens.plans import basics as jobs
+from orderlens.sources.tables import OrderTables
 from tests.conftest import assert_matches_sql, data_dir
 
 
@@ -55,3 +57,11 @@ def test_shipping_delay_quantiles_within_rank_error(spark, folder):
         for q, v in ((0.5, got[month].median_ship_days), (0.9, got[month].p90_ship_days)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - q * n) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_distinct_orders_of_many_lines_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "tasks_for", lambda rows: session.tasks_for(rows, 100))
+    df = jobs.agg_count_distinct(spark, data_dir("sf0.001"))
+    tasks = -(-OrderTables(spark, data_dir("sf0.001")).order_lines.count() // 100)
+    assert f", {tasks}), REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
+    assert_matches_sql(df, jobs.AGG_COUNT_DISTINCT_SQL, data_dir("sf0.001"))
