@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructType
 
@@ -302,6 +302,23 @@ def compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
         .select(*pairs.columns, "_found.*").where(F.col("linked") | (F.col("distance") <= F.col("most") + ROUNDING)), "compared-pairs")
 
 
+def _closer_ties(ties: DataFrame) -> DataFrame:
+    """One round of both steps of :func:`components`.
+
+    A tie makes its two new rows at once: a union would plan and run all joins before it twice.
+    """
+    def tie(node: str, root: str) -> Column:
+        return F.struct(F.col(node).alias("node"), F.col(root).alias("root"))
+
+    both = ties.select(F.inline(F.array(tie("node", "root"), tie("root", "node"))))
+    least = both.groupBy("node").agg(F.min("root").alias("least"))
+    least = least.select("node", F.least("node", "least").alias("least"))
+    larger = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root")).distinct()
+    low = larger.groupBy("node").agg(F.min("root").alias("least"))
+    return (larger.join(low, "node").select(F.inline(F.array(tie("node", "least"), tie("root", "least"))))
+            .where("node > root").distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """node, root: the least node that links ``a, b`` lead to, for every linked node.
 
@@ -311,17 +328,7 @@ def components(links: DataFrame) -> DataFrame:
     ties = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
     before = None
     while True:
-        both = ties.unionByName(ties.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.min("root").alias("least"))
-        least = least.select("node", F.least("node", "least").alias("least"))
-        larger = (both.where("root > node").join(least, "node")
-                  .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
-        low = larger.groupBy("node").agg(F.min("root").alias("least"))
-        ties = larger.join(low, "node")
-        ties = write_and_read_back(
-            ties.select("node", F.col("least").alias("root"))
-            .unionByName(ties.where("root > least").select(F.col("root").alias("node"), F.col("least").alias("root")))
-            .distinct(), "ties")
+        ties = write_and_read_back(_closer_ties(ties), "ties")
         now = ties.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == before:
             return ties

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.fingerprints import fingerprint_pairs
 from orderlens.llm.neighbours import top_products, whole_vector
-from orderlens.llm.shingles import shingle_set, similar_groups
+from orderlens.llm.shingles import _closer_ties, components, shingle_set, similar_groups
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -128,3 +128,18 @@ def test_fingerprints_of_texts_without_spaces(spark):
     texts = ["".join(chr(rng.choice(letters)) for _ in range(600)) for letters in scripts for _ in range(3)]
     found = fingerprint_pairs(documents(spark, texts)).collect()
     assert all(r.near_edited > 0.3 > r.near_next for r in found)
+
+
+def test_groups_of_linked_sets_have_their_least_node(spark):
+    chain = [(k, k + 1) for k in range(20)]
+    star = [(100, k) for k in range(90, 99)]
+    links = spark.createDataFrame(chain + star + [(50, 51), (51, 50), (-3, 50)], "a long, b long")
+    found = dict(tuple(r) for r in components(links).collect())
+    assert found == {k: 0 for k in range(1, 21)} | {k: 90 for k in [*range(91, 99), 100]} | {50: -3, 51: -3}
+
+
+def test_a_round_of_grouping_plans_each_join_once(spark):
+    ties = spark.createDataFrame([(2, 1), (3, 2)], "node long, root long")
+    plan = _closer_ties(ties)._jdf.queryExecution().optimizedPlan().toString()
+    # The second join needs the result of the first on both sides.
+    assert plan.count("Join Inner") == 3
