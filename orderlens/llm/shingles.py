@@ -8,7 +8,8 @@ candidates only of documents that consist of little else; ties are broken by a h
 own in each order.
 
 Documents with equal sets are one node from the start.  The nodes that share a token are
-first compared with one of them, which becomes the home of those similar to it.  From then on
+first compared with one of them, which becomes the home of those similar to it: the one with the
+smallest share of rarer tokens, so that edited copies meet the text that they were made from.  From then on
 groups are compared, not members: the distance of two sets (one less their Jaccard index)
 obeys the triangle inequality, so if two homes are further apart than the limit and the
 distances of their farthest members together, no two members are linked.  Only for homes that
@@ -186,35 +187,36 @@ def describe(docs: DataFrame, frequent) -> DataFrame:
 
 
 def shared_tokens(docs: DataFrame, frequent, parts: int) -> DataFrame:
-    """token, node, room: the first tokens of each set that another set has among its first too.
+    """token, node, room, ahead: the first tokens of each set that another set has among its first too.
 
-    ``room`` is the size of the largest set that can be similar if it shares no earlier token.
+    ``room`` is the size of the largest set that can be similar if it shares no earlier token,
+    ``ahead`` the part of the set, in thousandths, that comes before the token.
     Rare tokens are dealt out by token, so that those of a single set can be left out there.
     Frequent ones are dealt out by set and all kept, so no task gets all sets that share one.
     """
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, often, nodes, rooms, number = [], [], [], [], 0
+        held, number = [], 0
         for text in (text for batch in batches for text in batch["text"]):
             own = shingle_set(text)
             if len(own):
                 first, logs = _first_tokens(own, 0, frequent.value)
-                tokens.append(first), often.append(logs), nodes.append(np.full(len(first), _node(own)))
-                rooms.append(_room(len(own), np.arange(len(first))))
+                before = np.arange(len(first))
+                held.append((first, logs > 0, np.full(len(first), _node(own)), _room(len(own), before).astype(np.int32),
+                             (1000 * before // len(own)).astype(np.int16)))
                 number += len(first)
             if number > HELD_TOKENS // 2:
-                yield dealt(tokens, often, nodes, rooms)
-                tokens, often, nodes, rooms, number = [], [], [], [], 0
-        if tokens:
-            yield dealt(tokens, often, nodes, rooms)
-
-    def dealt(tokens: list, often: list, nodes: list, rooms: list) -> pd.DataFrame:
-        token, common, node = np.concatenate(tokens), np.concatenate(often) > 0, np.concatenate(nodes)
-        room = np.concatenate(rooms).astype(np.int32)
+                yield dealt(held)
+                held, number = [], 0
+        if held:
+            yield dealt(held)
+
+    def dealt(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        token, common, node, room, ahead = map(np.concatenate, zip(*held))
         by = np.where(common, node.astype(np.uint64), token)
         part = ((by >> np.uint64(8)) % np.uint64(parts)).astype(np.int64) * 2 + common
         order = np.argsort(part, kind="stable")
-        token, node, room, part = token[order], node[order], room[order], part[order]
+        token, node, room, ahead, part = (x[order] for x in (token, node, room, ahead, part))
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         ends = [*starts[1:], len(part)]
         return pd.DataFrame({
@@ -222,7 +224,8 @@ def shared_tokens(docs: DataFrame, frequent, parts: int) -> DataFrame:
             "tokens": [(token[a:b] >> np.uint64(24)).astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
                        for a, b in zip(starts, ends)],
             "nodes": [node[a:b].tobytes() for a, b in zip(starts, ends)],
-            "rooms": [room[a:b].tobytes() for a, b in zip(starts, ends)]})
+            "rooms": [room[a:b].tobytes() for a, b in zip(starts, ends)],
+            "aheads": [ahead[a:b].tobytes() for a, b in zip(starts, ends)]})
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         tables = []
@@ -230,12 +233,14 @@ def shared_tokens(docs: DataFrame, frequent, parts: int) -> DataFrame:
             short = np.frombuffer(b"".join(own["tokens"]), np.uint8).reshape(-1, 5)
             token = np.pad(short, ((0, 0), (0, 3))).view(np.int64).ravel()
             table = pd.DataFrame({"token": token, "node": np.frombuffer(b"".join(own["nodes"]), np.int64),
-                                  "room": np.frombuffer(b"".join(own["rooms"]), np.int32)})
+                                  "room": np.frombuffer(b"".join(own["rooms"]), np.int32),
+                                  "ahead": np.frombuffer(b"".join(own["aheads"]), np.int16)})
             tables.append(table if common else table[table.duplicated("token", keep=False)])
         return pd.concat(tables)
 
-    return (docs.select("text").mapInPandas(gather, "part int, common boolean, tokens binary, nodes binary, rooms binary")
-            .groupBy("part").applyInPandas(match, "token long, node long, room int"))
+    kinds = "part int, common boolean, tokens binary, nodes binary, rooms binary, aheads binary"
+    return (docs.select("text").mapInPandas(gather, kinds)
+            .groupBy("part").applyInPandas(match, "token long, node long, room int, ahead short"))
 
 
 @F.pandas_udf(BooleanType())
@@ -413,9 +418,10 @@ def _grouped(docs: DataFrame) -> DataFrame:
             F.first("second").alias("second"), F.first("third").alias("third")), "nodes")
     shared = write_and_read_back(shared_tokens(docs, frequent, parts).distinct(), "shared-tokens")
 
-    # Compare the sets that share a token with the least of them.
-    pivots = shared.groupBy("token").agg(F.min("node").alias("a"), F.count("*").alias("number")).where("number > 1")
-    stars = (shared.join(pivots, "token").where("node > a")
+    # Compare the sets that share a token with the one that has the least before it.
+    pivots = (shared.groupBy("token").agg(F.min(F.struct("ahead", "node"))["node"].alias("a"), F.count("*").alias("number"))
+              .where("number > 1"))
+    stars = (shared.join(pivots, "token").where("node <> a")
              .select("a", F.col("node").alias("b"), F.lit(LIMIT).alias("most")).distinct())
     near = compared(stars, nodes, docs).where("linked")
     links = near.select("a", "b")
