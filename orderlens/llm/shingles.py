@@ -376,16 +376,26 @@ def close_homes(shared: DataFrame, homes: DataFrame, reaches: DataFrame, roots:
             .select(F.col("node").alias("a"), F.col("b_node").alias("b"), most.alias("most")).distinct())
 
 
-def member_links(close: DataFrame, homes: DataFrame, reaches: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def member_links(close: DataFrame, shared: DataFrame, homes: DataFrame, reaches: DataFrame, roots: DataFrame,
+                 nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Links ``a, b`` between members of homes that are close but not linked themselves.
 
-    Members are first compared with the other home.  Only those near enough to reach one of its
+    Members that share a first token with the other home's members, with room for them there, are
+    first compared with that home.  Only those near enough to reach one of its
     members are compared with these, which in turn must be near enough to the first home.
     """
     ends = [close.select(F.col(x).alias("home"), F.col(y).alias("b")) for x, y in ("ab", "ba")]
-    toward = (ends[0].unionByName(ends[1]).join(homes.select(F.col("node").alias("member"), F.col("home").alias("of")), F.col("home") == F.col("of"), "left")
+    ends = ends[0].unionByName(ends[1])
+    held = (shared.join(nodes.select("node", "n_shingles"), "node").join(homes.select("node", "home"), "node", "left")
+            .withColumn("home", F.coalesce("home", "node")).join(ends.select("home").distinct(), "home", "left_semi")
+            .join(roots.withColumnRenamed("node", "home"), "home", "left").withColumn("root", F.coalesce("root", "home")))
+    held = write_and_read_back(held, "member-tokens")
+    others = held.groupBy("token", F.col("home").alias("b"), F.col("root").alias("b_root")).agg(
+        F.max("room").alias("b_room"), F.min("n_shingles").alias("b_least"))
+    toward = (held.join(others, "token").where("root <> b_root and n_shingles <= b_room and b_least <= room")
+              .select(F.col("node").alias("a"), "b", "home").distinct().join(ends, ["home", "b"], "left_semi")
               .join(reaches.withColumnRenamed("node", "to"), F.col("b") == F.col("to"), "left")
-              .select(F.coalesce("member", "home").alias("a"), "b", "home", (LIMIT + F.coalesce("reach", F.lit(0.0))).alias("most")))
+              .select("a", "b", "home", (LIMIT + F.coalesce("reach", F.lit(0.0))).alias("most")))
     near = compared(toward, nodes, docs)
     found = near.where("linked").select("a", "b")
     joined = near.where("linked").select(F.least("home", "b").alias("low"), F.greatest("home", "b").alias("high")).distinct()
@@ -440,7 +450,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
             close.where("not linked").join(of[0], "a", "left").join(of[1], "b", "left")
             .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"), "close-homes")
         if not apart.isEmpty():
-            roots = components(links.unionByName(member_links(apart, homes, reaches, nodes, docs)))
+            roots = components(links.unionByName(member_links(apart, open_tokens, homes, reaches, roots, nodes, docs)))
 
     placed = (described.select("doc_id", "node", "n_shingles").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
