@@ -8,6 +8,7 @@ import re
 from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +80,7 @@ def make_room() -> None:
     if _kept:
         _kept.clear()
         gc.collect()
+    pa.default_memory_pool().release_unused()
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:

@@ -16,12 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.bpe import VOCABULARY, encode_text, id_bytes, release
+from orderlens.llm.bpe import VOCABULARY
 from orderlens.llm.common import read_table, tokenizer_file
+from orderlens.llm.merging import encode_texts
 from orderlens.session import write_and_read_back
 
 SEQUENCE_TOKENS = 2048
@@ -135,19 +137,18 @@ def cut_into_pieces(docs: DataFrame, spec: str, capacity: int) -> DataFrame:
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, task = id_bytes(spec), TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
         end, seen = np.array([END_OF_DOCUMENT], "<u4").tobytes(), [0] * (capacity + 1)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode_text(text, table) + end
+            for doc_id, ids in zip(batch["doc_id"], encode_texts(pa.array(batch["text"], pa.string()), spec)):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     size = len(part) // 4
                     rows.append((doc_id, piece, start // 4, size, zlib.crc32(part), task, seen[size]))
                     seen[size] += 1
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "seen"])
-        release(spec)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(

@@ -8,12 +8,14 @@ import zlib
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm.bpe import VOCABULARY, automaton, code_digests, decode, encode
 from orderlens.llm.common import Memo, tokenizer_file
+from orderlens.llm.merging import LONGEST_RUN, WordMerger, encode_texts
 from orderlens.llm.packing import PackingPlan, pack_documents
 from tests.llm.rows import documents, odd_texts
 
@@ -49,6 +51,25 @@ def test_words_of_any_characters_are_encoded_like_the_library(tokenizer):
         assert array("I", encoder.encode_chunk(chunk)).tolist() == tokenizer.encode(chunk, add_special_tokens=False).ids, ascii(chunk)
 
 
+def test_texts_encoded_together_are_encoded_like_the_library(tokenizer):
+    rng = random.Random(7)
+    letters = ["a", "B", "é", "e\u0301", "Σ", "İ", "日", "x", "'s", "'", ".", "<", "5", "½", "ʰ", "🤗", " ", "\n", "\u3000", "\x1c"]
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 30))) for _ in range(5_000)]
+    texts += ["", "  ", "<|endoftext|> a<|endoftext|>b", "aaaa " + "ab" * LONGEST_RUN]
+    for some in (texts, [x.replace("\x1c", "") for x in texts]):
+        found = encode_texts(pa.array(some), tokenizer_file(None, VOCABULARY))
+        for ids, text in zip(found, some, strict=True):
+            assert array("I", ids).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_each_word_is_merged_once_for_all_texts_that_hold_it(monkeypatch):
+    merged, merge = [], WordMerger.encode_runs
+    monkeypatch.setattr(WordMerger, "encode_runs", lambda self, runs: merged.extend(runs) or merge(self, runs))
+    texts = pa.array(["one two", None, "two three"] * 100)
+    assert len(list(encode_texts(texts, tokenizer_file(None, VOCABULARY)))) == 300
+    assert sorted(merged) == ["", "one", "three", "two"]
+
+
 def test_memo_keeps_answers_right_while_it_forgets():
     memo = Memo(lambda x: x * 2, size=3)
     assert [memo[k % 7] for k in range(50)] == [k % 7 * 2 for k in range(50)]
