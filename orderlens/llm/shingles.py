@@ -40,9 +40,9 @@ ORDERS = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x
 #: Greatest distance of linked sets, and what rounding may add to a distance.
 LIMIT, ROUNDING = 1 - SIMILARITY / 100, 1e-9
 #: Tokens that a task holds before it passes them on.
-HELD_TOKENS = 1_000_000
+HELD_TOKENS = 500_000
 #: Characters of text whose tokens are matched together.
-MATCHED_CHARACTERS = 1 << 23
+MATCHED_CHARACTERS = 1 << 22
 #: Documents whose ids are sent to all tasks to fetch their texts again; more are joined.
 SENT_IDS = 1_000_000
 
@@ -172,6 +172,7 @@ def describe(docs: DataFrame, frequent) -> DataFrame:
     """doc_id, node, n_shingles and, for the orders after the first, short hashes of the first tokens."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        make_room()
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -196,6 +197,7 @@ def shared_tokens(docs: DataFrame, frequent, parts: int) -> DataFrame:
     """
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        make_room()
         held, number = [], 0
         for text in (text for batch in batches for text in batch["text"]):
             own = shingle_set(text)
